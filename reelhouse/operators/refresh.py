@@ -1,0 +1,58 @@
+"""Incremental refresh of the fact table with newly arrived events.
+
+Only the (movie, month) pairs the new events touch are recomputed, from all
+of their events old and new; every other fact row is kept as it is and new
+pairs are inserted. The touched pairs are few compared with the history, so
+the history is narrowed to them with a semi-join before it is aggregated;
+when the event history is stored partitioned by month, the touched months
+also prune the scan.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelhouse.functions import month_key, month_start
+from reelhouse.operators import activity
+
+
+def touched_keys(new_ratings: DataFrame, new_tags: DataFrame) -> DataFrame:
+    """Distinct (movie_key, month_key) of the new events."""
+    r = new_ratings.select(F.col("movieId").alias("movie_key"), month_key(month_start("timestamp")).alias("month_key"))
+    t = new_tags.select(F.col("movieId").alias("movie_key"), month_key(month_start("timestamp")).alias("month_key"))
+    return r.unionByName(t).distinct()
+
+
+def _events_of(events: DataFrame, keys: DataFrame) -> DataFrame:
+    keyed = events.withColumn("movie_key", F.col("movieId")).withColumn(
+        "month_key", month_key(month_start("timestamp"))
+    )
+    return keyed.join(keys, ["movie_key", "month_key"], "left_semi").drop("movie_key", "month_key")
+
+
+def refresh_fact(
+    fact: DataFrame,
+    all_ratings: DataFrame,
+    all_tags: DataFrame,
+    new_ratings: DataFrame,
+    new_tags: DataFrame,
+) -> DataFrame:
+    """Upsert the fact by (movie_key, month_key) with the new events.
+
+    ``all_ratings`` and ``all_tags`` hold the whole history including the new
+    events; only their rows of touched pairs are read back into the plan.
+    """
+    keys = touched_keys(new_ratings, new_tags)
+    recomputed = activity.fact_movie_month(_events_of(all_ratings, keys), _events_of(all_tags, keys))
+    kept = fact.join(keys, ["movie_key", "month_key"], "left_anti")
+    return kept.unionByName(recomputed.select(*fact.columns))
+
+
+def refresh_dim_date(dim_date: DataFrame, new_ratings: DataFrame, new_tags: DataFrame) -> DataFrame:
+    """The month dimension with the new events' unseen months inserted."""
+    months = new_ratings.select(month_start("timestamp").alias("month_start")).unionByName(
+        new_tags.select(month_start("timestamp").alias("month_start"))
+    )
+    added = activity.dim_date_from_months(months).join(dim_date.select("month_key"), "month_key", "left_anti")
+    return dim_date.unionByName(added.select(*dim_date.columns))
