@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.operators import activity, catalog, publish, quality
+from reelhouse.plans import sql_rules
 from reelhouse.sources.tables import Inputs
 
 
@@ -93,3 +94,117 @@ def validate_model(spark: SparkSession, root: str) -> DataFrame:
     return quality.validate_model(
         dim_movie_base(spark, root), dim_date(spark, root), fact_movie_month(spark, root)
     )
+
+
+# -- reference SQL (DuckDB, over views named after the input tables) --------
+
+_R = sql_rules
+
+RATINGS_MONTHLY_SQL = f"""
+SELECT CAST(movieId AS BIGINT) AS movieId, {_R.month_start('"timestamp"')} AS month_start,
+       CAST(count(*) AS BIGINT) AS rating_count,
+       {_R.round_rating(f"avg({_R.nan_null('rating')})")} AS avg_rating
+FROM ratings GROUP BY 1, 2
+"""
+
+TAGS_MONTHLY_SQL = f"""
+SELECT CAST(movieId AS BIGINT) AS movieId, {_R.month_start('"timestamp"')} AS month_start,
+       CAST(count(*) AS BIGINT) AS tag_count
+FROM tags GROUP BY 1, 2
+"""
+
+MONTHLY_ACTIVITY_SQL = f"""
+WITH {_R.MONTHLY_ACTIVITY_CTE}
+SELECT movieId, month_start, rating_count, avg_rating, tag_count FROM activity
+"""
+
+FACT_MOVIE_MONTH_SQL = f"""
+WITH {_R.MONTHLY_ACTIVITY_CTE}
+SELECT movie_key, month_key, rating_count, avg_rating, tag_count FROM fact
+"""
+
+DIM_DATE_SQL = f"""
+WITH {_R.MONTHLY_ACTIVITY_CTE}
+SELECT {_R.month_key('month_start')} AS month_key, month_start,
+       CAST(year(month_start) AS BIGINT) AS year, CAST(month(month_start) AS BIGINT) AS month_number,
+       strftime(month_start, '%B') AS month_name, 'Q' || CAST(quarter(month_start) AS VARCHAR) AS quarter,
+       strftime(month_start, '%Y-%m') AS year_month,
+       CAST(year(month_start) - year(month_start) % 10 AS BIGINT) AS decade
+FROM (SELECT DISTINCT month_start FROM activity)
+"""
+
+DIM_MOVIE_BASE_SQL = f"""
+WITH {_R.DIM_MOVIE_BASE_CTE}
+SELECT * FROM dim_movie
+"""
+
+DISTINCT_MOVIES_SQL = """
+SELECT DISTINCT CAST(movieId AS BIGINT) AS movieId, title, genres FROM movies
+"""
+
+MONTHLY_STAGING_SQL = f"""
+WITH {_R.MONTHLY_ACTIVITY_CTE}, {_R.DIM_MOVIE_BASE_CTE}
+SELECT a.movieId AS movie_key, a.month_start, a.rating_count, a.avg_rating, a.tag_count,
+       d.title, d.genres, d.primary_genre, d.release_year, d.imdbId, d.tmdbId
+FROM activity a LEFT JOIN dim_movie d ON a.movieId = d.movie_key
+"""
+
+MOVIE_ACTIVITY_STATS_SQL = f"""
+WITH {_R.MONTHLY_ACTIVITY_CTE}, {_R.STATS_CTE}
+SELECT * FROM stats
+"""
+
+WAREHOUSE_ROW_COUNTS_SQL = f"""
+WITH {_R.MONTHLY_ACTIVITY_CTE}, {_R.DIM_MOVIE_BASE_CTE}
+SELECT (SELECT CAST(count(*) AS BIGINT) FROM dim_movie) AS movie_rows,
+       (SELECT CAST(count(DISTINCT month_start) AS BIGINT) FROM activity) AS date_rows,
+       (SELECT CAST(count(*) AS BIGINT) FROM fact) AS fact_rows
+"""
+
+GRAIN_CHECK_SQL = f"""
+WITH {_R.MONTHLY_ACTIVITY_CTE}, {_R.DIM_MOVIE_BASE_CTE}
+SELECT CAST((SELECT count(*) FROM fact) - (SELECT count(*) FROM (SELECT DISTINCT movie_key, month_key FROM fact)) AS BIGINT)
+         AS duplicate_grain_rows,
+       (SELECT CAST(count(*) AS BIGINT) FROM fact WHERE movie_key IS NULL) AS null_movie_keys,
+       (SELECT CAST(count(*) AS BIGINT) FROM fact WHERE month_key IS NULL) AS null_month_keys,
+       (SELECT CAST(count(*) AS BIGINT) FROM dim_movie) AS movie_rows,
+       (SELECT CAST(count(DISTINCT month_start) AS BIGINT) FROM activity) AS date_rows,
+       (SELECT CAST(count(*) AS BIGINT) FROM fact) AS fact_rows
+"""
+
+ORPHAN_FACTS_SQL = f"""
+WITH {_R.MONTHLY_ACTIVITY_CTE}, {_R.DIM_MOVIE_BASE_CTE},
+flags AS (
+  SELECT f.*,
+         f.movie_key IS NULL OR f.movie_key NOT IN (SELECT movie_key FROM dim_movie WHERE movie_key IS NOT NULL)
+           AS orphan_movie,
+         f.month_key IS NULL OR f.month_key NOT IN (SELECT {_R.month_key('month_start')} FROM activity)
+           AS orphan_month
+  FROM fact f
+)
+SELECT * FROM flags WHERE orphan_movie OR orphan_month
+"""
+
+VALIDATE_MODEL_SQL = f"""
+WITH {_R.MONTHLY_ACTIVITY_CTE}, {_R.DIM_MOVIE_BASE_CTE},
+months AS (SELECT DISTINCT {_R.month_key('month_start')} AS month_key FROM activity)
+SELECT
+  CAST((SELECT count(*) FROM fact) - (SELECT count(*) FROM (SELECT DISTINCT movie_key, month_key FROM fact)) AS BIGINT)
+    AS duplicate_grain_rows,
+  CAST(count_if(movie_key IS NULL) AS BIGINT) AS null_movie_keys,
+  CAST(count_if(month_key IS NULL) AS BIGINT) AS null_month_keys,
+  CAST(count_if(movie_key IS NULL OR movie_key NOT IN (SELECT movie_key FROM dim_movie WHERE movie_key IS NOT NULL)) AS BIGINT)
+    AS orphan_movie_keys,
+  CAST(count_if(month_key IS NULL OR month_key NOT IN (SELECT month_key FROM months)) AS BIGINT) AS orphan_month_keys,
+  CAST(count_if(rating_count < 0) AS BIGINT) AS negative_rating_counts,
+  CAST(count_if(tag_count < 0) AS BIGINT) AS negative_tag_counts,
+  CAST(count_if(avg_rating < 0.5) AS BIGINT) AS ratings_below_min,
+  CAST(count_if(avg_rating > 5.0) AS BIGINT) AS ratings_above_max,
+  (SELECT CAST(count_if(title IS NULL OR title = '') AS BIGINT) FROM dim_movie) AS missing_titles,
+  (SELECT CAST(count_if(primary_genre IS NULL OR primary_genre = '') AS BIGINT) FROM dim_movie)
+    AS missing_primary_genres,
+  (SELECT CAST(count(*) AS BIGINT) FROM dim_movie) AS movie_rows,
+  (SELECT CAST(count(*) AS BIGINT) FROM months) AS date_rows,
+  CAST(count(*) AS BIGINT) AS fact_rows
+FROM fact
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.operators import details, quality
-from reelhouse.plans import base
+from reelhouse.plans import base, sql_rules
 from reelhouse.sources.tables import Inputs
 
 
@@ -82,3 +82,18 @@ def tmdb_coverage(spark: SparkSession, root: str) -> DataFrame:
 def first_list_names(spark: SparkSession, root: str) -> DataFrame:
     """Stripped first production company of each current cached document."""
     return details.first_company(_current(spark, root))
+
+
+# -- reference SQL (DuckDB, over views named after the input tables) --------
+
+_R = sql_rules
+
+CLEAN_TMDB_IDS_SQL = f"""
+WITH {_R.DIM_MOVIE_BASE_CTE}
+SELECT * FROM dim_movie WHERE tmdbId IS NOT NULL
+"""
+
+DISTINCT_TMDB_IDS_SQL = f"""
+WITH {_R.DIM_MOVIE_BASE_CTE}
+SELECT DISTINCT tmdbId AS tmdb_id FROM dim_movie WHERE tmdbId IS NOT NULL
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.operators import catalog, quality
-from reelhouse.plans import base
+from reelhouse.plans import base, sql_rules
 from reelhouse.sources.tables import Inputs
 
 
@@ -46,3 +46,49 @@ def effective_genres(spark: SparkSession, root: str) -> DataFrame:
 def imdb_coverage(spark: SparkSession, root: str) -> DataFrame:
     """How much of the movie dimension the title database matched."""
     return quality.imdb_coverage(enrich_imdb(spark, root))
+
+
+# -- reference SQL (DuckDB, over views named after the input tables) --------
+
+_R = sql_rules
+
+IMDB_BASICS_SQL = f"""
+WITH {_R.IMDB_CTE.split('iratings AS')[0].rstrip().rstrip(',')}
+SELECT * FROM basics
+"""
+
+IMDB_RATINGS_SQL = f"""
+SELECT {_R.null_sentinel('tconst')} AS imdb_tconst,
+       {_R.safe_double(_R.null_sentinel('averageRating'))} AS imdb_avg_rating,
+       {_R.safe_int(_R.null_sentinel('numVotes'))} AS imdb_num_votes
+FROM title_ratings
+"""
+
+IMDB_DIRECTORS_SQL = f"""
+WITH crew AS (
+  SELECT {_R.null_sentinel('tconst')} AS imdb_tconst, {_R.first_value('directors')} AS director_ids FROM title_crew
+),
+names AS (
+  SELECT {_R.null_sentinel('nconst')} AS director_ids, {_R.null_sentinel('primaryName')} AS director_name
+  FROM name_basics WHERE {_R.null_sentinel('nconst')} IS NOT NULL
+)
+SELECT c.imdb_tconst, c.director_ids, n.director_name FROM crew c LEFT JOIN names n ON c.director_ids = n.director_ids
+"""
+
+ENRICH_IMDB_SQL = f"""
+WITH {_R.DIM_MOVIE_BASE_CTE}, {_R.IMDB_CTE}
+SELECT * FROM enriched
+"""
+
+IMDB_COVERAGE_SQL = f"""
+WITH {_R.DIM_MOVIE_BASE_CTE}, {_R.IMDB_CTE}
+SELECT CAST(count(*) AS BIGINT) AS movie_rows,
+       CAST(count(title_type) AS BIGINT) AS basics_matched,
+       count(title_type) / NULLIF(count(*), 0)::DOUBLE AS basics_share,
+       CAST(count(imdb_avg_rating) AS BIGINT) AS ratings_matched,
+       count(imdb_avg_rating) / NULLIF(count(*), 0)::DOUBLE AS ratings_share,
+       CAST(count(director_name) AS BIGINT) AS directors_matched,
+       count(director_name) / NULLIF(count(*), 0)::DOUBLE AS directors_share,
+       CAST(count_if(title_type IS NOT NULL AND title_type <> 'movie') AS BIGINT) AS non_movie_matches
+FROM enriched
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators import activity, pruning, publish, quality
-from reelhouse.plans import base, imdb
+from reelhouse.plans import base, imdb, sql_rules
 
 # Release-year threshold of the optional year filter.
 MIN_RELEASE_YEAR = 2000
@@ -73,3 +73,61 @@ def prune_dim_date_for(spark: SparkSession, root: str, kept_movie_keys: DataFram
     fact = base.fact_movie_month(spark, root)
     pruned = fact.join(kept_movie_keys.select("movie_key").where(F.col("movie_key").isNotNull()), "movie_key", "left_semi")
     return pruning.prune_dim_date(base.dim_date(spark, root), pruned)
+
+
+# -- reference SQL (DuckDB, over views named after the input tables) --------
+
+_R = sql_rules
+
+MOVIES_WITH_ACTIVITY_SQL = f"""
+WITH {_R.MONTHLY_ACTIVITY_CTE}, {_R.DIM_MOVIE_BASE_CTE}, {_R.STATS_CTE}
+SELECT d.*, CAST(coalesce(s.total_ratings, 0) AS BIGINT) AS total_ratings,
+       CAST(coalesce(s.total_tags, 0) AS BIGINT) AS total_tags,
+       CAST(coalesce(s.active_months, 0) AS BIGINT) AS active_months, s.avg_monthly_rating
+FROM dim_movie d LEFT JOIN stats s ON d.movie_key = s.movie_key
+"""
+
+_KEPT_CTE = f"""
+{_R.MONTHLY_ACTIVITY_CTE}, {_R.DIM_MOVIE_BASE_CTE}, {_R.STATS_CTE}, {_R.IMDB_CTE},
+kept AS (
+  SELECT e.*, CAST(coalesce(s.total_ratings, 0) AS BIGINT) AS total_ratings,
+         CAST(coalesce(s.total_tags, 0) AS BIGINT) AS total_tags,
+         CAST(coalesce(s.active_months, 0) AS BIGINT) AS active_months, s.avg_monthly_rating
+  FROM enriched e LEFT JOIN stats s ON e.movie_key = s.movie_key
+  WHERE coalesce(s.total_ratings, 0) >= 20 AND coalesce(s.active_months, 0) >= 2
+    AND (e.title_type IS NULL OR e.title_type = 'movie')
+)"""
+
+FILTER_ACTIVE_MOVIES_SQL = f"""
+WITH {_KEPT_CTE}
+SELECT movie_key, title_type, total_ratings, total_tags, active_months, avg_monthly_rating FROM kept
+"""
+
+FILTER_RELEASE_YEAR_SQL = f"""
+WITH {_R.DIM_MOVIE_BASE_CTE}, {_R.IMDB_CTE}
+SELECT movie_key, release_year FROM enriched WHERE coalesce(release_year, 0) >= {MIN_RELEASE_YEAR}
+"""
+
+FINALIZE_DIM_MOVIE_SQL = f"""
+WITH {_KEPT_CTE}
+SELECT * EXCLUDE (total_ratings, total_tags, active_months, avg_monthly_rating) FROM kept
+"""
+
+PRUNE_FACT_SQL = f"""
+WITH {_R.MONTHLY_ACTIVITY_CTE}, {_R.DIM_MOVIE_BASE_CTE}, {_R.STATS_CTE}
+SELECT * FROM fact WHERE movie_key IN (
+  SELECT d.movie_key FROM dim_movie d JOIN stats s ON d.movie_key = s.movie_key
+  WHERE s.total_ratings >= 20 AND s.active_months >= 2
+)
+"""
+
+FILTER_SUMMARY_SQL = f"""
+WITH {_KEPT_CTE}
+SELECT (SELECT CAST(count(*) AS BIGINT) FROM enriched) AS movies_before,
+       (SELECT CAST(count(*) AS BIGINT) FROM kept) AS movies_after,
+       (SELECT CAST(count(*) AS BIGINT) FROM enriched) - (SELECT CAST(count(*) AS BIGINT) FROM kept) AS movies_removed,
+       (SELECT CAST(count(*) AS BIGINT) FROM fact) AS facts_before,
+       (SELECT CAST(count(*) AS BIGINT) FROM fact WHERE movie_key IN (SELECT movie_key FROM kept)) AS facts_after,
+       (SELECT CAST(count(*) AS BIGINT) FROM fact)
+         - (SELECT CAST(count(*) AS BIGINT) FROM fact WHERE movie_key IN (SELECT movie_key FROM kept)) AS facts_removed
+"""
