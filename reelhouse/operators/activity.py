@@ -145,6 +145,21 @@ def dim_date(activity: DataFrame) -> DataFrame:
     return dim_date_from_months(activity)
 
 
+def dim_date_from_fact(fact: DataFrame) -> DataFrame:
+    """Month dimension over the month keys a fact table uses.
+
+    Built from the fact itself, so when both come from the same logs in one
+    query, Spark computes the monthly aggregation once and reuses it.
+    """
+    keys = fact.select("month_key").where(F.col("month_key").isNotNull()).distinct()
+    months = keys.select(
+        F.make_date(
+            (F.col("month_key") / 100).cast("int"), F.pmod(F.col("month_key"), F.lit(100)).cast("int"), F.lit(1)
+        ).alias("month_start")
+    )
+    return dim_date_from_months(months)
+
+
 def movie_activity_stats(fact: DataFrame) -> DataFrame:
     """Whole-history totals per movie from a fact table.
 

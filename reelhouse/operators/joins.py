@@ -1,4 +1,4 @@
-"""Join helpers that keep null keys out of shuffle partitions."""
+"""Join helpers that keep null keys out of a single shuffle partition."""
 
 from __future__ import annotations
 
@@ -7,26 +7,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_SALT = "_null_key_salt"
+
 
 def left_join_skipping_null_keys(
     left: DataFrame, right: DataFrame | Sequence[DataFrame], key: str
 ) -> DataFrame:
-    """``left`` left-joined to one or more tables on ``key``; null keys bypass.
+    """``left`` left-joined to one or more tables on ``key``, null keys spread.
 
-    A null key never matches, yet every null-key row would hash to the same
-    shuffle partition and form one oversized task. Those rows are split off
-    once, given null right-hand columns and unioned back. Several right-hand
-    tables are joined in sequence on the same key, so the left side is
-    partitioned once for all of them.
+    A null key never matches, yet all null-key rows hash to the same shuffle
+    partition and would form one oversized task. The join therefore also
+    matches on a salt column: 0 on every right-hand row and on left rows with
+    a key, and a hash of the whole row for left rows without one. Rows with a
+    key join exactly as before; null-key rows are spread over all partitions
+    and come out with null right-hand columns. The salt is deterministic, so a
+    retried task routes every row the same way. Several right-hand tables are
+    joined in sequence on the same (key, salt) pair, so the left side is
+    shuffled once for all of them.
     """
     rights = [right] if isinstance(right, DataFrame) else list(right)
-    matched = left.where(F.col(key).isNotNull())
-    extra: list[tuple[str, str]] = []
-    for r in rights:
-        matched = matched.join(r, key, "left")
-        extra.extend((c, t) for c, t in r.dtypes if c != key)
-    unmatched = left.where(F.col(key).isNull()).select(
-        *left.columns, *[F.lit(None).cast(t).alias(c) for c, t in extra]
+    salted = left.withColumn(
+        _SALT, F.when(F.col(key).isNull(), F.xxhash64(*[F.col(c) for c in left.columns])).otherwise(F.lit(0).cast("long"))
     )
-    names = [*left.columns, *[c for c, _ in extra]]
-    return matched.select(*names).unionByName(unmatched)
+    extra: list[str] = []
+    for r in rights:
+        # Derived from the key rather than a literal, so the optimizer keeps
+        # the salt in the join's partitioning instead of folding it away.
+        right_salt = F.when(F.col(key).isNull(), F.lit(-1)).otherwise(F.lit(0)).cast("long")
+        salted = salted.join(r.withColumn(_SALT, right_salt), [key, _SALT], "left")
+        extra.extend(c for c in r.columns if c != key)
+    return salted.select(*left.columns, *extra)

@@ -37,7 +37,7 @@ def fact_movie_month(spark: SparkSession, root: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
     """The month dimension over months with any activity."""
-    return activity.dim_date(monthly_activity(spark, root))
+    return activity.dim_date_from_fact(fact_movie_month(spark, root))
 
 
 def dim_movie_base(spark: SparkSession, root: str) -> DataFrame:
