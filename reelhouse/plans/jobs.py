@@ -169,6 +169,7 @@ class WarehouseBuild:
         fetch: Callable[[int], tuple[int | None, str | None]] | None = None,
         fetch_partitions: int = 1,
         force_refresh: bool = False,
+        pause_seconds: float = details.PAUSE_SECONDS,
     ) -> StageResult:
         """Detail columns for the movie dimension, stored documents first.
 
@@ -193,7 +194,7 @@ class WarehouseBuild:
                 have = details.upsert_detail_cache(stored, so_far).select("tmdb_id")
                 misses = wanted.join(have, "tmdb_id", "left_anti")
             batch = self.path("tmdb", f"fetches/batch={uuid.uuid4().hex[:12]}")
-            store.write_parquet(details.fetch_details(misses, fetch, fetch_partitions), batch)
+            store.write_parquet(details.fetch_details(misses, fetch, fetch_partitions, pause_seconds), batch)
             log = log.unionByName(self.spark.read.parquet(batch))
         answers = details.answers_from_log(log).join(wanted, "tmdb_id", "left_semi")
         cache = self.write("tmdb", "cache", details.upsert_detail_cache(stored, answers))
