@@ -79,6 +79,16 @@ def tmdb_coverage(spark: SparkSession, root: str) -> DataFrame:
     return quality.tmdb_coverage(enrich_tmdb(spark, root))
 
 
+def unresolved_detail_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Needed detail ids with neither a usable stored document nor an answer.
+
+    These are the ids a later run must look up again; the detail columns of
+    their movies stay null until then.
+    """
+    resolved = upsert_detail_cache(spark, root).select("tmdb_id")
+    return distinct_tmdb_ids(spark, root).join(resolved, "tmdb_id", "left_anti")
+
+
 def first_list_names(spark: SparkSession, root: str) -> DataFrame:
     """Stripped first production company of each current cached document."""
     return details.first_company(_current(spark, root))
