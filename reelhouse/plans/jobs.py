@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -106,6 +107,22 @@ class WarehouseBuild:
             store.write_parquet(out, target)
         return self.read(stage, table)
 
+    def write_all(self, stage: str, tables: dict[str, tuple[DataFrame, list[str] | None]]) -> dict[str, DataFrame]:
+        """Write independent tables of a stage as concurrent Spark jobs.
+
+        Small stage tables leave most executor slots idle when written one
+        after another; submitting them together lets the scheduler overlap them.
+        """
+        with ThreadPoolExecutor(max_workers=max(len(tables), 1)) as pool:
+            futures = {name: pool.submit(self.write, stage, name, df, order) for name, (df, order) in tables.items()}
+            return {name: f.result() for name, f in futures.items()}
+
+    def reports(self, stage: str, named: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write several one-row reports concurrently."""
+        with ThreadPoolExecutor(max_workers=max(len(named), 1)) as pool:
+            futures = {name: pool.submit(self.report, stage, name, df) for name, df in named.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     def report(self, stage: str, name: str, df: DataFrame) -> DataFrame:
         """Write a one-row report as JSON and return it."""
         target = self.path("reports", f"{stage}_{name}")
@@ -117,16 +134,23 @@ class WarehouseBuild:
 
     def base(self, inputs: RawInputs) -> StageResult:
         """Activity, both dimensions, the fact and monthly staging."""
-        act = self.write("base", "activity", activity.monthly_activity(inputs.ratings, inputs.tags))
-        dim_movie = self.write("base", "dim_movie", catalog.dim_movie_base(inputs.movies, inputs.links))
-        dim_date = self.write("base", "dim_date", activity.dim_date(act))
-        fact = self.write("base", "fact_movie_month", activity.fact_from_activity(act))
-        staging = self.write(
+        first = self.write_all(
+            "base",
+            {
+                "activity": (activity.monthly_activity(inputs.ratings, inputs.tags), None),
+                "dim_movie": (catalog.dim_movie_base(inputs.movies, inputs.links), None),
+            },
+        )
+        act, dim_movie = first["activity"], first["dim_movie"]
+        rest = self.write_all(
             "base",
-            "monthly_staging",
-            activity.monthly_staging(act, dim_movie),
-            publish.PUBLISHED_ORDER["monthly_staging"],
+            {
+                "dim_date": (activity.dim_date(act), None),
+                "fact_movie_month": (activity.fact_from_activity(act), None),
+                "monthly_staging": (activity.monthly_staging(act, dim_movie), publish.PUBLISHED_ORDER["monthly_staging"]),
+            },
         )
+        dim_date, fact, staging = rest["dim_date"], rest["fact_movie_month"], rest["monthly_staging"]
         counts = self.report("base", "warehouse_row_counts", quality.warehouse_row_counts(dim_movie, dim_date, fact))
         return StageResult(
             {"dim_movie": dim_movie, "dim_date": dim_date, "fact_movie_month": fact, "monthly_staging": staging},
@@ -153,10 +177,13 @@ class WarehouseBuild:
         kept_dim = self.write("prune", "dim_movie", pruning.finalize_dim_movie(kept), ["movie_key"])
         kept_fact = self.write("prune", "fact_movie_month", pruning.prune_fact(fact, kept_dim))
         kept_dates = self.write("prune", "dim_date", pruning.prune_dim_date(dim_date, kept_fact), ["month_key"])
-        reports = {
-            "filter_summary": self.report("prune", "filter_summary", quality.filter_summary(dim_movie, fact, kept_dim, kept_fact)),
-            "grain_check": self.report("prune", "grain_check", quality.grain_check(kept_dim, kept_dates, kept_fact)),
-        }
+        reports = self.reports(
+            "prune",
+            {
+                "filter_summary": quality.filter_summary(dim_movie, fact, kept_dim, kept_fact),
+                "grain_check": quality.grain_check(kept_dim, kept_dates, kept_fact),
+            },
+        )
         return StageResult(
             {"dim_movie": kept_dim, "fact_movie_month": kept_fact, "dim_date": kept_dates, "movie_activity_stats": stats},
             reports,
@@ -198,10 +225,14 @@ class WarehouseBuild:
             log = log.unionByName(self.spark.read.parquet(batch))
         answers = details.answers_from_log(log).join(wanted, "tmdb_id", "left_semi")
         cache = self.write("tmdb", "cache", details.upsert_detail_cache(stored, answers))
-        unresolved = self.write("tmdb", "unresolved_ids", wanted.join(cache.select("tmdb_id"), "tmdb_id", "left_anti"))
-        docs = self.write(
-            "tmdb", "tmdb_movies", details.flatten_cache(cache.join(wanted, "tmdb_id", "left_semi"))
+        side = self.write_all(
+            "tmdb",
+            {
+                "unresolved_ids": (wanted.join(cache.select("tmdb_id"), "tmdb_id", "left_anti"), None),
+                "tmdb_movies": (details.flatten_cache(cache.join(wanted, "tmdb_id", "left_semi")), None),
+            },
         )
+        unresolved, docs = side["unresolved_ids"], side["tmdb_movies"]
         enriched = self.write("tmdb", "dim_movie", details.enrich_tmdb(dim_movie, docs))
         return StageResult(
             {"dim_movie": enriched, "cache": cache, "tmdb_movies": docs, "unresolved_ids": unresolved},
@@ -226,13 +257,24 @@ class WarehouseBuild:
 
     def publish(self, dim_movie: DataFrame, dim_date: DataFrame, fact: DataFrame, single_file: bool = False) -> StageResult:
         """Final tables as Parquet and as sorted delimited text, then validation."""
-        final_movie = self.write("publish", "dim_movie", publish.final_dim_movie(dim_movie))
-        final_date = self.write("publish", "dim_date", publish.final_dim_date(dim_date))
-        final_fact = self.write("publish", "fact_movie_month", publish.final_fact(fact))
-        for name, df in (("dim_movie", final_movie), ("dim_date", final_date), ("fact_movie_month", final_fact)):
+        final = self.write_all(
+            "publish",
+            {
+                "dim_movie": (publish.final_dim_movie(dim_movie), None),
+                "dim_date": (publish.final_dim_date(dim_date), None),
+                "fact_movie_month": (publish.final_fact(fact), None),
+            },
+        )
+        final_movie, final_date, final_fact = final["dim_movie"], final["dim_date"], final["fact_movie_month"]
+
+        def export(name: str, df: DataFrame) -> None:
             target = self.path("export", name)
             if not (self.resume and store.is_complete(self.spark, target)):
                 store.write_csv(publish.ordered_export(df, publish.PUBLISHED_ORDER[name]), target, single_file)
+
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            for f in [pool.submit(export, name, df) for name, df in final.items()]:
+                f.result()
         checks = self.report("publish", "validate_model", quality.validate_model(final_movie, final_date, final_fact))
         return StageResult(
             {"dim_movie": final_movie, "dim_date": final_date, "fact_movie_month": final_fact},
