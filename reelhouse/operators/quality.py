@@ -2,7 +2,8 @@
 
 Reports never fail a run; they return numbers. Reports that span several
 tables tag each table's rows with 0/1 markers, union them and aggregate once,
-so every table is scanned a single time and no join between tables is needed.
+so every table is scanned a single time; only the orphan checks join, and
+then against distinct dimension keys.
 Shares are unrounded and null when the denominator is 0.
 """
 
@@ -227,29 +228,34 @@ def validate_model(dim_movie: DataFrame, dim_date: DataFrame, fact: DataFrame) -
 
     Grain surplus, null keys, orphans, negative counts, monthly means outside
     0.5 to 5.0 (a null mean passes), missing titles and primary genres.
-    """
-    flagged = _fact_with_dimension_flags(
-        fact.select("movie_key", "month_key", "rating_count", "avg_rating", "tag_count"),
-        dim_movie,
-        dim_date,
-    )
 
+    The fact is read once: it is first reduced per (movie_key, month_key) to
+    its copies and per-check counts (a partial aggregate, at most one row per
+    key pair), and only those rows meet the distinct dimension keys.
+    """
     def ind(cond):
         return F.when(cond, 1).otherwise(0)
 
-    fact_part = flagged.select(
-        F.lit(1).alias("fact_rows"),
-        ind(F.col("movie_key").isNull()).alias("null_movie_keys"),
-        ind(F.col("month_key").isNull()).alias("null_month_keys"),
-        ind(F.col("orphan_movie")).alias("orphan_movie_keys"),
-        ind(F.col("orphan_month")).alias("orphan_month_keys"),
-        ind(F.col("rating_count") < 0).alias("negative_rating_counts"),
-        ind(F.col("tag_count") < 0).alias("negative_tag_counts"),
-        ind(F.col("avg_rating") < F.lit(0.5)).alias("ratings_below_min"),
-        ind(F.col("avg_rating") > F.lit(5.0)).alias("ratings_above_max"),
+    per_key = fact.groupBy("movie_key", "month_key").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.sum(ind(F.col("rating_count") < 0)).alias("neg_r"),
+        F.sum(ind(F.col("tag_count") < 0)).alias("neg_t"),
+        F.sum(ind(F.col("avg_rating") < F.lit(0.5))).alias("below"),
+        F.sum(ind(F.col("avg_rating") > F.lit(5.0))).alias("above"),
     )
-    grain_part = _grain_per_key(fact.select("movie_key", "month_key")).select(
-        (F.col("copies") - 1).alias("duplicate_grain_rows")
+    flagged = _fact_with_dimension_flags(per_key, dim_movie, dim_date)
+    copies = F.col("copies")
+    fact_part = flagged.select(
+        copies.alias("fact_rows"),
+        (copies - 1).alias("duplicate_grain_rows"),
+        F.when(F.col("movie_key").isNull(), copies).otherwise(0).alias("null_movie_keys"),
+        F.when(F.col("month_key").isNull(), copies).otherwise(0).alias("null_month_keys"),
+        F.when(F.col("orphan_movie"), copies).otherwise(0).alias("orphan_movie_keys"),
+        F.when(F.col("orphan_month"), copies).otherwise(0).alias("orphan_month_keys"),
+        F.col("neg_r").alias("negative_rating_counts"),
+        F.col("neg_t").alias("negative_tag_counts"),
+        F.col("below").alias("ratings_below_min"),
+        F.col("above").alias("ratings_above_max"),
     )
 
     def blank(c: str):
@@ -263,4 +269,4 @@ def validate_model(dim_movie: DataFrame, dim_date: DataFrame, fact: DataFrame) -
         blank("primary_genre").alias("missing_primary_genres"),
     )
     date_part = dim_date.select(F.lit(1).alias("date_rows"))
-    return _tally([fact_part, grain_part, movie_part, date_part], VALIDATION_COLUMNS)
+    return _tally([fact_part, movie_part, date_part], VALIDATION_COLUMNS)
