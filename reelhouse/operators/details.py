@@ -181,16 +181,34 @@ def details_to_fetch(needed: DataFrame, defaults: DataFrame, force_refresh: bool
 
 
 def _stamp(body: str, tmdb_id: str, status: str):
-    """The JSON object ``body`` with ``tmdb_id`` and ``fetch_status`` set."""
-    as_map = F.try_variant_get(F.try_parse_json(F.col(body)), "$", "map<string,variant>")
+    """The JSON object ``body`` with ``tmdb_id`` and ``fetch_status`` set.
+
+    When the body has neither key, both are appended to its text, so every
+    other value keeps its exact spelling (``8.0`` stays ``8.0``). Otherwise
+    the object is rebuilt without the old keys and with the new ones.
+    Null unless ``body`` is a JSON object.
+    """
+    text = F.col(body)
+    parsed = F.when(text.rlike(_JSON_OBJECT), F.try_parse_json(text))
+    stamp = F.concat(
+        F.lit('"tmdb_id":'), F.col(tmdb_id).cast("string"), F.lit(',"fetch_status":'), F.lit(json.dumps(status))
+    )
+    appended = F.when(text.rlike(r"^[ \t\r\n]*\{[ \t\r\n]*\}[ \t\r\n]*$"), F.concat(F.lit("{"), stamp, F.lit("}"))).otherwise(
+        F.regexp_replace(text, r"\}[ \t\r\n]*$", F.concat(F.lit(","), stamp, F.lit("}")))
+    )
+    as_map = F.try_variant_get(parsed, "$", "map<string,variant>")
     kept = F.map_filter(as_map, lambda k, v: ~k.isin("tmdb_id", "fetch_status"))
-    stamp = F.create_map(
+    new_keys = F.create_map(
         F.lit("tmdb_id"),
         F.parse_json(F.col(tmdb_id).cast("string")),
         F.lit("fetch_status"),
         F.parse_json(F.lit(json.dumps(status))),
     )
-    return F.when(as_map.isNotNull(), F.to_json(F.map_concat(kept, stamp)))
+    has_keys = (
+        F.try_variant_get(parsed, "$.tmdb_id", "variant").isNotNull()
+        | F.try_variant_get(parsed, "$.fetch_status", "variant").isNotNull()
+    )
+    return F.when(parsed.isNotNull(), F.when(has_keys, F.to_json(F.map_concat(kept, new_keys))).otherwise(appended))
 
 
 def answers_from_log(fetches: DataFrame) -> DataFrame:

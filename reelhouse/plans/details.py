@@ -107,3 +107,72 @@ DISTINCT_TMDB_IDS_SQL = f"""
 WITH {_R.DIM_MOVIE_BASE_CTE}
 SELECT DISTINCT tmdbId AS tmdb_id FROM dim_movie WHERE tmdbId IS NOT NULL
 """
+
+DETAIL_DEFAULTS_SQL = f"""
+WITH {_R.CACHE_CTE}
+SELECT cache_id, tmdb_id, fetch_status FROM defaults
+"""
+
+FLATTEN_DETAILS_SQL = f"""
+WITH {_R.CACHE_CTE}
+SELECT {_R.flatten('payload', 'cache_id', 'cache_id')} FROM docs
+"""
+
+DETAILS_TO_FETCH_SQL = f"""
+WITH {_R.DIM_MOVIE_BASE_CTE}, {_R.CACHE_CTE},
+needed AS (SELECT DISTINCT tmdbId AS tmdb_id FROM dim_movie WHERE tmdbId IS NOT NULL)
+SELECT tmdb_id, tmdb_id NOT IN (SELECT cache_id FROM defaults) AS is_miss FROM needed
+"""
+
+LOOKUP_DETAILS_SQL = f"""
+WITH {_R.DIM_MOVIE_BASE_CTE}, {_R.CACHE_CTE},
+needed AS (SELECT DISTINCT tmdbId AS tmdb_id FROM dim_movie WHERE tmdbId IS NOT NULL),
+misses AS (SELECT tmdb_id FROM needed WHERE tmdb_id NOT IN (SELECT cache_id FROM defaults))
+SELECT tmdb_id, fetch_status, answered_at, document FROM answers WHERE tmdb_id IN (SELECT tmdb_id FROM misses)
+"""
+
+UPSERT_DETAIL_CACHE_SQL = f"""
+WITH {_R.CACHE_CTE}
+SELECT * FROM upserted
+"""
+
+REFRESH_DETAILS_SQL = f"""
+WITH {_R.DIM_MOVIE_BASE_CTE}, {_R.CACHE_CTE},
+needed AS (SELECT DISTINCT tmdbId AS tmdb_id FROM dim_movie WHERE tmdbId IS NOT NULL)
+SELECT * FROM upserted WHERE tmdb_id IN (SELECT tmdb_id FROM needed)
+"""
+
+_ENRICHED_TMDB_CTE = f"""
+{_R.DIM_MOVIE_BASE_CTE}, {_R.CACHE_CTE},
+flat AS (SELECT {_R.flatten('document', 'tmdb_id AS detail_key', 'tmdb_id')} FROM upserted WHERE {_R.is_object('document')}),
+enriched_tmdb AS (
+  SELECT d.movie_key, d.movie_id, d.title, d.genres, d.primary_genre,
+         coalesce(d.release_year, year(TRY_CAST(TRY_STRPTIME(f.tmdb_release_date, '%Y-%m-%d') AS DATE))) AS release_year,
+         d.imdbId, d.tmdbId, f.* EXCLUDE (detail_key)
+  FROM dim_movie d LEFT JOIN flat f ON d.tmdbId = f.detail_key
+)"""
+
+ENRICH_TMDB_SQL = f"""
+WITH {_ENRICHED_TMDB_CTE}
+SELECT * FROM enriched_tmdb
+"""
+
+TMDB_COVERAGE_SQL = f"""
+WITH {_ENRICHED_TMDB_CTE}
+SELECT CAST(count(*) AS BIGINT) AS movie_rows,
+       CAST(count_if(tmdb_fetch_status = 'ok') AS BIGINT) AS details_matched,
+       count_if(tmdb_fetch_status = 'ok') / NULLIF(count(*), 0)::DOUBLE AS details_share,
+       CAST(count(tmdb_original_language) AS BIGINT) AS with_language,
+       count(tmdb_original_language) / NULLIF(count(*), 0)::DOUBLE AS language_share,
+       CAST(count(tmdb_primary_company) AS BIGINT) AS with_company,
+       count(tmdb_primary_company) / NULLIF(count(*), 0)::DOUBLE AS company_share,
+       CAST(count_if(tmdb_fetch_status = 'not_found') AS BIGINT) AS not_found,
+       count_if(tmdb_fetch_status = 'not_found') / NULLIF(count(*), 0)::DOUBLE AS not_found_share
+FROM enriched_tmdb
+"""
+
+UNRESOLVED_DETAIL_IDS_SQL = f"""
+WITH {_R.DIM_MOVIE_BASE_CTE}, {_R.CACHE_CTE}
+SELECT DISTINCT tmdbId AS tmdb_id FROM dim_movie
+WHERE tmdbId IS NOT NULL AND tmdbId NOT IN (SELECT tmdb_id FROM upserted)
+"""

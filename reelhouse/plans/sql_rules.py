@@ -158,3 +158,73 @@ enriched AS (
   LEFT JOIN crew c ON d.imdb_tconst = c.imdb_tconst
   LEFT JOIN names n ON c.director_ids = n.director_ids
 )"""
+
+
+def is_object(j: str) -> str:
+    return f"(CASE WHEN json_valid({j}) THEN json_type({j}) = 'OBJECT' ELSE false END)"
+
+
+def doc_str(doc: str, path: str) -> str:
+    return f"json_extract_string({doc}, '{path}')"
+
+
+def flatten(doc: str, key: str, default_id: str) -> str:
+    """The thirteen detail columns of a JSON document column."""
+    return f"""
+    {key},
+    CASE WHEN json_exists({doc}, '$.tmdb_id') THEN {safe_int(doc_str(doc, '$.tmdb_id'))} ELSE {default_id} END AS tmdb_id,
+    CASE WHEN json_exists({doc}, '$.fetch_status') THEN {doc_str(doc, '$.fetch_status')} ELSE 'ok' END AS tmdb_fetch_status,
+    {doc_str(doc, '$.title')} AS tmdb_title,
+    {doc_str(doc, '$.release_date')} AS tmdb_release_date,
+    {doc_str(doc, '$.original_language')} AS tmdb_original_language,
+    {safe_double(doc_str(doc, '$.popularity'))} AS tmdb_popularity,
+    {safe_int(doc_str(doc, '$.budget'))} AS tmdb_budget,
+    {safe_int(doc_str(doc, '$.revenue'))} AS tmdb_revenue,
+    {doc_str(doc, '$.status')} AS tmdb_status,
+    {safe_double(doc_str(doc, '$.vote_average'))} AS tmdb_vote_average,
+    {safe_int(doc_str(doc, '$.vote_count'))} AS tmdb_vote_count,
+    {doc_str(doc, '$.production_companies[0].name')} AS tmdb_primary_company,
+    {doc_str(doc, '$.production_countries[0].name')} AS tmdb_primary_country"""
+
+
+CACHE_CTE = f"""
+current_files AS (
+  SELECT CAST(regexp_extract(file_name, '^([0-9]+)', 1) AS BIGINT) AS cache_id, payload, modified_at
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY modified_at DESC, payload DESC) AS rn
+    FROM detail_cache WHERE regexp_matches(file_name, '^[0-9]+\\.json$')
+  ) WHERE rn = 1
+),
+docs AS (SELECT * FROM current_files WHERE {is_object('payload')}),
+defaults AS (
+  SELECT cache_id,
+         CASE WHEN json_exists(payload, '$.tmdb_id') THEN {safe_int(doc_str('payload', '$.tmdb_id'))} ELSE cache_id END
+           AS tmdb_id,
+         CASE WHEN json_exists(payload, '$.fetch_status') THEN {doc_str('payload', '$.fetch_status')} ELSE 'ok' END
+           AS fetch_status,
+         payload, modified_at
+  FROM docs
+),
+answers AS (
+  SELECT tmdb_id, fetch_status, fetched_at AS answered_at, document FROM (
+    SELECT *, row_number() OVER (PARTITION BY tmdb_id ORDER BY fetched_at DESC, fetch_status DESC, document DESC) AS rn
+    FROM (
+      SELECT tmdb_id, fetched_at, 'ok' AS fetch_status,
+             json_merge_patch(body, json_object('tmdb_id', tmdb_id, 'fetch_status', 'ok')) AS document
+      FROM detail_fetches WHERE http_status = 200 AND {is_object('body')}
+      UNION ALL
+      SELECT tmdb_id, fetched_at, 'not_found', json_object('tmdb_id', tmdb_id, 'fetch_status', 'not_found')
+      FROM detail_fetches WHERE http_status = 404
+    ) WHERE tmdb_id IS NOT NULL
+  ) WHERE rn = 1
+),
+upserted AS (
+  SELECT tmdb_id, fetch_status, stored_at, source, document FROM (
+    SELECT *, row_number() OVER (PARTITION BY tmdb_id ORDER BY stored_at DESC, rnk DESC) AS rn FROM (
+      SELECT cache_id AS tmdb_id, fetch_status, modified_at AS stored_at, 'cache' AS source, payload AS document, 0 AS rnk
+      FROM defaults
+      UNION ALL
+      SELECT tmdb_id, fetch_status, answered_at, 'lookup', document, 1 FROM answers
+    )
+  ) WHERE rn = 1
+)"""

@@ -55,8 +55,33 @@ def _key(row):
     return tuple((0, "") if x is None else (1, str(x) if not isinstance(x, (int, float)) else f"{x:.6f}") for x in row)
 
 
-def assert_same_rows(spark_df, expected: pd.DataFrame, rel: float = 1e-9):
+def _json_cells(df: pd.DataFrame, columns) -> pd.DataFrame:
+    import json
+
+    out = df.copy()
+    for c in columns:
+        out[c] = out[c].map(lambda v: None if v is None else json.dumps(json.loads(v), sort_keys=True))
+    return out
+
+
+def _epoch_micros(spark_df, expected: pd.DataFrame):
+    """Timestamps on both sides as UTC epoch microseconds (zone independent)."""
+    from pyspark.sql import functions as F
+
+    stamps = [c for c, t in spark_df.dtypes if t.startswith("timestamp")]
+    spark_df = spark_df.select(*[F.unix_micros(c).alias(c) if c in stamps else F.col(c) for c in spark_df.columns])
+    expected = expected.copy()
+    for c in stamps:
+        col = pd.to_datetime(expected[c], utc=True)
+        expected[c] = [None if pd.isna(v) else int(v.value // 1000) for v in col]
+    return spark_df, expected
+
+
+def assert_same_rows(spark_df, expected: pd.DataFrame, rel: float = 1e-9, json_columns=()):
+    spark_df, expected = _epoch_micros(spark_df, expected)
     got = spark_df.toPandas()
+    if json_columns:
+        got, expected = _json_cells(got, json_columns), _json_cells(expected, json_columns)
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
     assert len(got) == len(expected), (len(got), len(expected))
     a = sorted((tuple(_norm(v) for v in r) for r in got.itertuples(index=False)), key=_key)

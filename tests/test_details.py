@@ -128,3 +128,21 @@ def test_detail_stage_looks_up_only_misses_and_not_again(spark, tmp_path):
     rerun.tmdb(dim, inputs, fetch=fake_service, fetch_partitions=2, pause_seconds=0.0)
     fetched = spark.read.parquet(build.path("tmdb", "fetches"))
     assert sorted(r.tmdb_id for r in fetched.collect()) == [30, 31]
+
+
+def test_stamping_keeps_the_answer_text(spark):
+    log = fetch_rows(
+        spark,
+        [
+            (5, T1, 200, '{"id": 5, "vote_average": 8.0, "title": "Ünï \\"q\\""}'),
+            (6, T1, 200, "{ }"),
+            (7, T1, 200, '{"tmdb_id": "old", "fetch_status": "stale", "x": 1}'),
+            (8, T1, 200, "[1, 2]"),
+        ],
+    )
+    got = {r.tmdb_id: r.document for r in details.answers_from_log(log).collect()}
+    assert '"vote_average": 8.0' in got[5]
+    assert json.loads(got[5]) == {"id": 5, "vote_average": 8.0, "title": 'Ünï "q"', "tmdb_id": 5, "fetch_status": "ok"}
+    assert json.loads(got[6]) == {"tmdb_id": 6, "fetch_status": "ok"}
+    assert json.loads(got[7]) == {"x": 1, "tmdb_id": 7, "fetch_status": "ok"}
+    assert 8 not in got
