@@ -92,3 +92,17 @@ SELECT CAST(count(*) AS BIGINT) AS movie_rows,
        CAST(count_if(title_type IS NOT NULL AND title_type <> 'movie') AS BIGINT) AS non_movie_matches
 FROM enriched
 """
+
+RELEASE_YEAR_FALLBACK_SQL = f"""
+WITH {_R.DIM_MOVIE_BASE_CTE}, {_R.IMDB_CTE}
+SELECT e.movie_key, e.title, e.imdbId, {_R.title_year('e.title')} AS title_year, e.imdb_start_year,
+       coalesce({_R.title_year('e.title')}, e.imdb_start_year) AS release_year,
+       CASE WHEN {_R.title_year('e.title')} IS NOT NULL THEN 'title'
+            WHEN e.imdb_start_year IS NOT NULL THEN 'imdb' END AS year_source
+FROM enriched e
+"""
+
+EFFECTIVE_GENRES_SQL = f"""
+WITH {_R.DIM_MOVIE_BASE_CTE}, {_R.IMDB_CTE}
+SELECT movie_key, genres, imdb_genres, effective_genres, primary_genre FROM enriched
+"""

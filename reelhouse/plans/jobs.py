@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from reelhouse.operators import activity, catalog, details, pruning, publish, quality
 from reelhouse.sources import warehouse as store
 from reelhouse.sources.tables import Inputs
+from reelhouse.plans import sql_rules
 
 STAGES = ("base", "imdb", "prune", "tmdb", "publish")
 
@@ -453,3 +454,71 @@ def write_warehouse(spark: SparkSession, root: str, single_file: bool = False) -
         counts.append(spark.read.options(**store.CSV_READ_OPTIONS).csv(target).select(F.lit(name).alias("table_name")))
     unioned = counts[0].unionByName(counts[1]).unionByName(counts[2])
     return unioned.groupBy("table_name").agg(F.count(F.lit(1)).cast("long").alias("rows"))
+
+
+# -- reference SQL (DuckDB, over views named after the input tables) --------
+
+_R = sql_rules
+_ALL = f"{_R.MONTHLY_ACTIVITY_CTE}, {_R.DIM_MOVIE_BASE_CTE}, {_R.STATS_CTE}"
+_FULL = f"{_ALL}, {_R.IMDB_CTE}, {_R.KEPT_ENRICHED_CTE}, {_R.CACHE_CTE}, {_R.FLAT_CTE}, {_R.FULL_TMDB_CTE}"
+_FULL_DIM = _R.final_movie_select(
+    "kept_tmdb", _R.IMDB_FINAL_COLUMNS + _R.DETAIL_FINAL_COLUMNS, _R.STRING_COLUMNS
+)
+
+JOB_BASE_WAREHOUSE_SQL = f"""
+WITH {_R.MONTHLY_ACTIVITY_CTE}
+SELECT * FROM fact
+"""
+
+JOB_IMDB_SQL = f"""
+WITH {_R.DIM_MOVIE_BASE_CTE}, {_R.IMDB_CTE}
+SELECT * FROM enriched
+"""
+
+JOB_PRUNE_SQL = f"""
+WITH {_ALL}, {_R.IMDB_CTE}, {_R.KEPT_ENRICHED_CTE}
+SELECT * FROM pruned_fact
+"""
+
+JOB_MINIMAL_WAREHOUSE_SQL = f"""
+WITH {_ALL}, {_R.KEPT_BASE_CTE}
+{_R.final_movie_select("kept_base", _R.BASE_FINAL_COLUMNS, _R.STRING_COLUMNS)}
+"""
+
+JOB_FULL_WAREHOUSE_SQL = f"""
+WITH {_FULL}
+{_FULL_DIM}
+"""
+
+JOB_TMDB_SQL = f"""
+WITH {_FULL}
+SELECT movie_key, tmdbId, release_year, tmdb_id, tmdb_fetch_status, {", ".join(_R.DETAIL_FINAL_COLUMNS)}
+FROM kept_tmdb
+"""
+
+JOB_PUBLISH_SQL = f"""
+WITH {_FULL}, final_dim AS ({_FULL_DIM})
+SELECT
+  CAST(0 AS BIGINT) AS duplicate_grain_rows,
+  CAST(count_if(movie_key IS NULL) AS BIGINT) AS null_movie_keys,
+  CAST(count_if(month_key IS NULL) AS BIGINT) AS null_month_keys,
+  CAST(count_if(movie_key IS NULL OR movie_key NOT IN (SELECT movie_key FROM final_dim)) AS BIGINT) AS orphan_movie_keys,
+  CAST(count_if(month_key IS NULL OR month_key NOT IN (SELECT month_key FROM pruned_months)) AS BIGINT) AS orphan_month_keys,
+  CAST(count_if(rating_count < 0) AS BIGINT) AS negative_rating_counts,
+  CAST(count_if(tag_count < 0) AS BIGINT) AS negative_tag_counts,
+  CAST(count_if(avg_rating < 0.5) AS BIGINT) AS ratings_below_min,
+  CAST(count_if(avg_rating > 5.0) AS BIGINT) AS ratings_above_max,
+  (SELECT CAST(count_if(title IS NULL OR title = '') AS BIGINT) FROM final_dim) AS missing_titles,
+  (SELECT CAST(count_if(primary_genre IS NULL OR primary_genre = '') AS BIGINT) FROM final_dim) AS missing_primary_genres,
+  (SELECT CAST(count(*) AS BIGINT) FROM final_dim) AS movie_rows,
+  (SELECT CAST(count(*) AS BIGINT) FROM pruned_months) AS date_rows,
+  CAST(count(*) AS BIGINT) AS fact_rows
+FROM pruned_fact
+"""
+
+WRITE_WAREHOUSE_SQL = f"""
+WITH {_R.MONTHLY_ACTIVITY_CTE}, {_R.DIM_MOVIE_BASE_CTE}
+SELECT 'dim_movie' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM dim_movie
+UNION ALL SELECT 'dim_date', CAST(count(DISTINCT month_start) AS BIGINT) FROM activity
+UNION ALL SELECT 'fact_movie_month', CAST(count(*) AS BIGINT) FROM fact
+"""

@@ -53,3 +53,8 @@ SELECT * FROM fact WHERE movie_key IN (
   WHERE s.total_ratings >= 20 AND s.active_months >= 2
 )
 """
+
+FINAL_DIM_MOVIE_SQL = f"""
+WITH {_R.MONTHLY_ACTIVITY_CTE}, {_R.DIM_MOVIE_BASE_CTE}, {_R.STATS_CTE}, {_R.IMDB_CTE}, {_R.KEPT_ENRICHED_CTE}
+{_R.final_movie_select("kept", _R.IMDB_FINAL_COLUMNS, _R.STRING_COLUMNS)}
+"""

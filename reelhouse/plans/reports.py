@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelhouse.operators import reports
 from reelhouse.plans.jobs import RawInputs, WarehouseBuild
 from reelhouse.session import fresh_dir
+from reelhouse.plans import sql_rules
 
 
 def _published(spark: SparkSession, root: str, label: str, **kw) -> tuple[DataFrame, DataFrame]:
@@ -37,3 +38,57 @@ def activity_by_release_year(spark: SparkSession, root: str) -> DataFrame:
     """Activity per release year over the minimal warehouse."""
     dim, fact = _published(spark, root, "release-year", with_imdb=False, with_tmdb=False)
     return reports.activity_by_release_year(dim, fact)
+
+
+# -- reference SQL (DuckDB, over views named after the input tables) --------
+
+_R = sql_rules
+_ALL = f"{_R.MONTHLY_ACTIVITY_CTE}, {_R.DIM_MOVIE_BASE_CTE}, {_R.STATS_CTE}"
+_MIN_DIM = _R.final_movie_select("kept_base", _R.BASE_FINAL_COLUMNS, _R.STRING_COLUMNS)
+_IMDB_DIM = _R.final_movie_select("kept", _R.IMDB_FINAL_COLUMNS, _R.STRING_COLUMNS)
+_FULL_DIM = _R.final_movie_select("kept_tmdb", _R.IMDB_FINAL_COLUMNS + _R.DETAIL_FINAL_COLUMNS, _R.STRING_COLUMNS)
+
+POPULARITY_BY_GENRE_MONTH_SQL = f"""
+WITH {_ALL}, {_R.KEPT_BASE_CTE}, final_dim AS ({_MIN_DIM})
+SELECT d.primary_genre, f.month_key, CAST(count(DISTINCT f.movie_key) AS BIGINT) AS movies,
+       CAST(coalesce(sum(f.rating_count), 0) AS BIGINT) AS ratings,
+       CAST(coalesce(sum(f.tag_count), 0) AS BIGINT) AS tags,
+       CAST(sum({_R.scaled('f.avg_rating')}) AS DOUBLE) / NULLIF(count(f.avg_rating), 0) / 10000.0 AS mean_monthly_rating
+FROM pruned_base_fact f JOIN final_dim d ON f.movie_key = d.movie_key
+GROUP BY d.primary_genre, f.month_key
+"""
+
+ACTIVITY_BY_RELEASE_YEAR_SQL = f"""
+WITH {_ALL}, {_R.KEPT_BASE_CTE}, final_dim AS ({_MIN_DIM}),
+totals AS (SELECT movie_key, sum(rating_count) AS r, sum(tag_count) AS t FROM pruned_base_fact GROUP BY movie_key),
+per_year AS (
+  SELECT d.release_year, CAST(count(*) AS BIGINT) AS movies, CAST(coalesce(sum(t.r), 0) AS BIGINT) AS ratings,
+         CAST(coalesce(sum(t.t), 0) AS BIGINT) AS tags
+  FROM final_dim d LEFT JOIN totals t ON d.movie_key = t.movie_key GROUP BY d.release_year
+),
+months AS (
+  SELECT d.release_year, CAST(count(DISTINCT f.month_key) AS BIGINT) AS active_months
+  FROM pruned_base_fact f JOIN final_dim d ON f.movie_key = d.movie_key GROUP BY d.release_year
+)
+SELECT p.release_year, p.movies, p.ratings, p.tags, CAST(coalesce(m.active_months, 0) AS BIGINT) AS active_months
+FROM per_year p LEFT JOIN months m ON p.release_year IS NOT DISTINCT FROM m.release_year
+"""
+
+ENGAGEMENT_BY_DIRECTOR_SQL = f"""
+WITH {_ALL}, {_R.IMDB_CTE}, {_R.KEPT_ENRICHED_CTE}, final_dim AS ({_IMDB_DIM}),
+totals AS (SELECT movie_key, sum(rating_count) AS r, sum(tag_count) AS t FROM pruned_fact GROUP BY movie_key)
+SELECT d.director_name, CAST(count(*) AS BIGINT) AS movies, CAST(coalesce(sum(t.r), 0) AS BIGINT) AS ratings,
+       CAST(coalesce(sum(t.t), 0) AS BIGINT) AS tags, avg(d.imdb_avg_rating) AS mean_imdb_rating
+FROM final_dim d LEFT JOIN totals t ON d.movie_key = t.movie_key
+GROUP BY d.director_name
+"""
+
+RECEPTION_BY_LANGUAGE_SQL = f"""
+WITH {_ALL}, {_R.IMDB_CTE}, {_R.KEPT_ENRICHED_CTE}, {_R.CACHE_CTE}, {_R.FLAT_CTE}, {_R.FULL_TMDB_CTE},
+final_dim AS ({_FULL_DIM}),
+totals AS (SELECT movie_key, sum(rating_count) AS r FROM pruned_fact GROUP BY movie_key)
+SELECT d.tmdb_original_language, CAST(count(*) AS BIGINT) AS movies, CAST(coalesce(sum(t.r), 0) AS BIGINT) AS ratings,
+       avg(d.tmdb_vote_average) AS mean_vote_average, avg(d.imdb_avg_rating) AS mean_imdb_rating
+FROM final_dim d LEFT JOIN totals t ON d.movie_key = t.movie_key
+GROUP BY d.tmdb_original_language
+"""

@@ -228,3 +228,61 @@ upserted AS (
     )
   ) WHERE rn = 1
 )"""
+
+
+def final_movie_select(src: str, columns: list[str], string_columns: set[str]) -> str:
+    """One row per movie_key of ``src``: empty text null, smallest other columns win."""
+    cols = ", ".join(f"NULLIF({c}, '') AS {c}" if c in string_columns else c for c in columns)
+    order = ", ".join(f"{c} ASC NULLS LAST" for c in columns if c != "movie_key")
+    return f"""
+    SELECT * EXCLUDE (rn) FROM (
+      SELECT *, row_number() OVER (PARTITION BY movie_key ORDER BY {order}) AS rn
+      FROM (SELECT {cols} FROM {src})
+    ) WHERE rn = 1"""
+
+
+KEPT_BASE_CTE = """
+kept_base AS (
+  SELECT d.* FROM dim_movie d JOIN stats s ON d.movie_key = s.movie_key
+  WHERE s.total_ratings >= 20 AND s.active_months >= 2
+),
+pruned_base_fact AS (SELECT * FROM fact WHERE movie_key IN (SELECT movie_key FROM kept_base))"""
+
+KEPT_ENRICHED_CTE = """
+kept AS (
+  SELECT e.* FROM enriched e JOIN stats s ON e.movie_key = s.movie_key
+  WHERE s.total_ratings >= 20 AND s.active_months >= 2 AND (e.title_type IS NULL OR e.title_type = 'movie')
+),
+pruned_fact AS (SELECT * FROM fact WHERE movie_key IN (SELECT movie_key FROM kept)),
+pruned_months AS (SELECT DISTINCT month_key FROM pruned_fact WHERE month_key IS NOT NULL)"""
+
+BASE_FINAL_COLUMNS = ["movie_key", "movie_id", "title", "primary_genre", "genres", "release_year", "imdbId", "tmdbId"]
+IMDB_FINAL_COLUMNS = BASE_FINAL_COLUMNS[:7] + [
+    "imdb_tconst", "tmdbId", "title_type", "is_adult", "runtime_minutes", "imdb_start_year", "imdb_genres",
+    "imdb_avg_rating", "imdb_num_votes", "director_name", "effective_genres",
+]
+DETAIL_FINAL_COLUMNS = [
+    "tmdb_title", "tmdb_release_date", "tmdb_original_language", "tmdb_popularity", "tmdb_budget", "tmdb_revenue",
+    "tmdb_status", "tmdb_vote_average", "tmdb_vote_count", "tmdb_primary_company", "tmdb_primary_country",
+]
+STRING_COLUMNS = {
+    "title", "primary_genre", "genres", "imdb_tconst", "title_type", "imdb_genres", "director_name",
+    "effective_genres", "tmdb_title", "tmdb_release_date", "tmdb_original_language", "tmdb_status",
+    "tmdb_primary_company", "tmdb_primary_country",
+}
+
+# Detail enrichment of the pruned, title-database enriched movies.
+FULL_TMDB_CTE = """
+wanted AS (SELECT DISTINCT tmdbId AS tmdb_id FROM kept WHERE tmdbId IS NOT NULL),
+kept_flat AS (
+  SELECT * FROM flat WHERE detail_key IN (SELECT tmdb_id FROM wanted)
+),
+kept_tmdb AS (
+  SELECT k.* EXCLUDE (release_year),
+         coalesce(k.release_year, year(TRY_CAST(TRY_STRPTIME(f.tmdb_release_date, '%Y-%m-%d') AS DATE))) AS release_year,
+         f.* EXCLUDE (detail_key)
+  FROM kept k LEFT JOIN kept_flat f ON k.tmdbId = f.detail_key
+)"""
+
+FLAT_CTE = f"""
+flat AS (SELECT {flatten('document', 'tmdb_id AS detail_key', 'tmdb_id')} FROM upserted WHERE {is_object('document')})"""
