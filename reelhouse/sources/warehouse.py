@@ -1,9 +1,10 @@
 """Writing and reloading warehouse tables.
 
 Between jobs tables are Parquet. Exports for BI tools are delimited text
-with a header, no index column, null as an empty field, quotes doubled and
-values untrimmed; reading such an export back with the same conventions gives
-the same rows, except that empty text becomes null.
+with a header, no index column, null as an empty field, empty text as a
+quoted empty field, quotes doubled and values untrimmed; reloading such an
+export gives the same rows (a reader that does not tell the two empty forms
+apart sees empty text as null).
 
 Every write replaces earlier output at its target. A completed write leaves
 a ``_SUCCESS`` marker, which is how a restarted job recognises finished
@@ -27,6 +28,10 @@ CSV_WRITE_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
 }
 CSV_READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "inferSchema": False}
+# Reloading keeps empty text apart from null: with a null marker that never
+# occurs in exports, only an empty unquoted field is null and a quoted ""
+# stays an empty string.
+_RELOAD_OPTIONS = {**CSV_READ_OPTIONS, "nullValue": "\u0001"}
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
@@ -50,16 +55,17 @@ def _typed(c: str, typ: str):
         return safe_double(c)
     if typ == "date":
         return F.try_to_date(F.col(c), "yyyy-MM-dd")
-    return F.nullif(F.col(c), F.lit(""))
+    return F.col(c)
 
 
 def read_csv_table(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame:
     """Reload an export: columns bound by header name and given their types.
 
-    Integers written as decimals (``1037.0``) read as integers. Columns of
-    ``types`` absent from the file are skipped; extra file columns are ignored.
+    Integers written as decimals (``1037.0``) read as integers; text comes
+    back unchanged, empty text included. Columns of ``types`` absent from the
+    file are skipped; extra file columns are ignored.
     """
-    raw = spark.read.options(**CSV_READ_OPTIONS).csv(path)
+    raw = spark.read.options(**_RELOAD_OPTIONS).csv(path)
     present = [c for c in types if c in raw.columns]
     return raw.select(*[_typed(c, types[c]).alias(c) for c in present])
 

@@ -82,7 +82,7 @@ def test_export_and_reload_accept_decimal_integers(spark, tmp_path):
     assert len([f for f in os.listdir(out) if f.endswith(".csv")]) == 1
     types = {c: schemas.DIM_MOVIE_TYPES[c] for c in schemas.DIM_MOVIE_BASE_COLUMNS}
     row = store.read_csv_table(spark, out, types).first()
-    assert tuple(row) == (1, 1, 'Harbor, The "x" (1995)', None, "Drama", 1995, 862, None)
+    assert tuple(row) == (1, 1, 'Harbor, The "x" (1995)', "", "Drama", 1995, 862, None)
     assert store.is_complete(spark, out)
     assert not store.is_complete(spark, str(tmp_path / "missing"))
 
