@@ -42,18 +42,18 @@ def build_session(
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for intermediate tables.
 
-    It is the session's checkpoint directory. When none is configured (a local
-    run), one is created under the machine's temporary folder and registered,
-    so later calls and ``DataFrame.checkpoint`` use the same place.
+    It is the session's checkpoint directory (``spark.checkpoint.dir``). Only
+    a local-mode session without one gets a folder under the machine's
+    temporary directory; on a cluster a machine-local folder would not be
+    visible to the executors, so the setting is required there.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    try:
-        current = spark.conf.get("spark.checkpoint.dir")
-    except Exception:
-        current = None
+    current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on storage shared by the cluster")
         current = tempfile.mkdtemp(prefix="reelhouse-ckpt-")
     spark.sparkContext.setCheckpointDir(current)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
