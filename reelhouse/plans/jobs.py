@@ -198,13 +198,16 @@ class WarehouseBuild:
         fetch_partitions: int = 1,
         force_refresh: bool = False,
         pause_seconds: float = details.PAUSE_SECONDS,
+        fetch_chunks: int = 1,
     ) -> StageResult:
         """Detail columns for the movie dimension, stored documents first.
 
         Answers already in the lookup log count as received; ids still
         without a usable document are looked up with ``fetch`` when one is
-        given (every wanted id with ``force_refresh``), and each batch of new
-        answers is written before it is used. The merged cache is written as
+        given (every wanted id with ``force_refresh``), in ``fetch_chunks``
+        chunks; each chunk of answers is written before it is used, and a
+        rerun reads the stored chunks first, so no answered id is looked up
+        twice. The merged cache is written as
         this build's cache table.
         """
         wanted = self.write("tmdb", "wanted_ids", details.distinct_tmdb_ids(dim_movie))
@@ -221,9 +224,14 @@ class WarehouseBuild:
                 so_far = details.answers_from_log(log).join(wanted, "tmdb_id", "left_semi")
                 have = details.upsert_detail_cache(stored, so_far).select("tmdb_id")
                 misses = wanted.join(have, "tmdb_id", "left_anti")
-            batch = self.path("tmdb", f"fetches/batch={uuid.uuid4().hex[:12]}")
-            store.write_parquet(details.fetch_details(misses, fetch, fetch_partitions, pause_seconds), batch)
-            log = log.unionByName(self.spark.read.parquet(batch))
+            misses = self.write("tmdb", f"pending-{uuid.uuid4().hex[:12]}", misses)
+            for chunk in range(fetch_chunks):
+                # Each chunk of ids is looked up and stored as its own batch, so
+                # a stop during lookups loses at most the chunk in flight.
+                part = misses.where(F.pmod(F.xxhash64("tmdb_id"), F.lit(fetch_chunks)) == chunk)
+                batch = self.path("tmdb", f"fetches/batch={uuid.uuid4().hex[:12]}")
+                store.write_parquet(details.fetch_details(part, fetch, fetch_partitions, pause_seconds), batch)
+                log = log.unionByName(self.spark.read.parquet(batch))
         answers = details.answers_from_log(log).join(wanted, "tmdb_id", "left_semi")
         cache = self.write("tmdb", "cache", details.upsert_detail_cache(stored, answers))
         side = self.write_all(

@@ -146,3 +146,30 @@ def test_stamping_keeps_the_answer_text(spark):
     assert json.loads(got[6]) == {"tmdb_id": 6, "fetch_status": "ok"}
     assert json.loads(got[7]) == {"x": 1, "tmdb_id": 7, "fetch_status": "ok"}
     assert 8 not in got
+
+
+def test_stop_during_lookups_keeps_stored_chunks(spark, tmp_path):
+    """A service that fails midway stops the stage; the rerun fetches only the rest."""
+    ids = list(range(100, 140, 2))
+    dim = spark.createDataFrame([(i, None, t) for i, t in enumerate(ids)], "movie_key bigint, release_year bigint, tmdbId bigint")
+    inputs = jobs.RawInputs(ratings=None, tags=None, movies=None, links=None,
+                            detail_cache=cache_rows(spark, []), detail_fetches=fetch_rows(spark, []))
+    out = str(tmp_path / "out")
+    first_chunk = {r.tmdb_id for r in dim.selectExpr("tmdbId AS tmdb_id").where("pmod(xxhash64(tmdb_id), 4) = 0").collect()}
+
+    def failing(tmdb_id):
+        if tmdb_id not in first_chunk:
+            raise RuntimeError("service went away")
+        return fake_service(tmdb_id)
+
+    build = jobs.WarehouseBuild(spark, out, resume=True)
+    try:
+        build.tmdb(dim, inputs, fetch=failing, pause_seconds=0.0, fetch_chunks=4)
+    except Exception:
+        pass
+    stored = spark.read.parquet(build.path("tmdb", "fetches"))
+    assert {r.tmdb_id for r in stored.collect()} == first_chunk
+    result = jobs.WarehouseBuild(spark, out, resume=True).tmdb(dim, inputs, fetch=fake_service, pause_seconds=0.0, fetch_chunks=4)
+    fetched = [r.tmdb_id for r in spark.read.parquet(build.path("tmdb", "fetches")).collect()]
+    assert sorted(fetched) == sorted(ids)
+    assert result.tables["dim_movie"].where("tmdb_title IS NOT NULL").count() == len(ids)
