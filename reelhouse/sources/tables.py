@@ -38,18 +38,27 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def _typed(name: str, c: str, typ: str):
+    """A column cast to its declared type; a required field that is null raises."""
+    v = F.col(c).cast(typ)
+    if c in schemas.REQUIRED_LONGS.get(name, ()):
+        return F.when(v.isNull(), F.raise_error(F.lit(f"{name}: missing {c}"))).otherwise(v)
+    return v
+
+
 def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
     """Read one input table with its declared column types.
 
-    ``columns`` narrows the selection further; unknown tables are returned as
-    stored.
+    Columns are bound by name; a null id or timestamp in the activity logs,
+    catalogue or links fails the read. ``columns`` narrows the selection
+    further; unknown tables are returned as stored.
     """
     df = spark.read.parquet(table_path(root, name))
     types = INPUT_TYPES.get(name)
     if types is None:
         return df.select(*columns) if columns else df
     wanted = columns or list(types)
-    return df.select(*[F.col(c).cast(types[c]).alias(c) for c in wanted])
+    return df.select(*[_typed(name, c, types[c]).alias(c) for c in wanted])
 
 
 @dataclass(frozen=True)

@@ -173,3 +173,19 @@ def test_stop_during_lookups_keeps_stored_chunks(spark, tmp_path):
     fetched = [r.tmdb_id for r in spark.read.parquet(build.path("tmdb", "fetches")).collect()]
     assert sorted(fetched) == sorted(ids)
     assert result.tables["dim_movie"].where("tmdb_title IS NOT NULL").count() == len(ids)
+
+
+def test_forced_refresh_looks_every_wanted_id_up_and_newer_answers_win(spark, tmp_path):
+    dim = spark.createDataFrame([(1, None, 9), (2, None, 11)], "movie_key bigint, release_year bigint, tmdbId bigint")
+    inputs = jobs.RawInputs(ratings=None, tags=None, movies=None, links=None,
+                            detail_cache=cache_rows(spark, DOCS), detail_fetches=fetch_rows(spark, []))
+
+    def renamed(tmdb_id):
+        return 200, json.dumps({"id": tmdb_id, "title": f"Fresh {tmdb_id}"})
+
+    build = jobs.WarehouseBuild(spark, str(tmp_path / "out"), resume=False)
+    out = build.tmdb(dim, inputs, fetch=renamed, pause_seconds=0.0, force_refresh=True)
+    titles = {r.movie_key: (r.tmdb_title, r.tmdb_fetch_status) for r in out.tables["dim_movie"].collect()}
+    assert titles == {1: ("Fresh 9", "ok"), 2: ("Fresh 11", "ok")}
+    cache = {r.tmdb_id: r.source for r in out.tables["cache"].collect()}
+    assert cache[9] == "lookup" and cache[11] == "lookup" and cache[10] == "cache"

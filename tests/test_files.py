@@ -93,3 +93,13 @@ def test_ingest_writes_one_typed_table_per_source(spark, tmp_path):
     counts = {r.source: r.rows for r in ingest.ingest_raw(spark, {"ratings": r, "movies": m}, str(tmp_path / "typed")).collect()}
     assert counts == {"ratings": 2, "movies": 1}
     assert spark.read.parquet(str(tmp_path / "typed" / "ratings")).schema["movieId"].dataType.simpleString() == "bigint"
+
+
+def test_typed_tables_fail_on_a_missing_required_field(spark, tmp_path):
+    from reelhouse.sources.tables import read_table
+
+    spark.createDataFrame([(1, None, 3.0, 10)], "userId bigint, movieId bigint, rating double, timestamp bigint").write.parquet(
+        str(tmp_path / "ratings.parquet")
+    )
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        read_table(spark, str(tmp_path), "ratings").collect()
