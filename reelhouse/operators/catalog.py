@@ -38,8 +38,16 @@ def dim_movie_base(movies: DataFrame, links: DataFrame) -> DataFrame:
     Every pairing is kept, so a movie with two different links gives two rows;
     rows equal in all eight columns appear once. Links of movies absent from
     the catalogue are not used.
+
+    Copies are removed from both sides *before* the join (an aggregate with
+    map-side partial aggregation), so repeated rows never multiply each other
+    in the join. All eight output columns are functions of a distinct
+    catalogue row and a distinct typed link row, so the joined rows are
+    already distinct.
     """
-    joined = movies.join(typed_links(links), "movieId", "left")
+    catalogue = movies.select("movieId", "title", "genres").distinct()
+    typed = typed_links(links).distinct()
+    joined = catalogue.join(typed, "movieId", "left")
     return joined.select(
         F.col("movieId").alias("movie_key"),
         F.col("movieId").alias("movie_id"),
@@ -49,7 +57,7 @@ def dim_movie_base(movies: DataFrame, links: DataFrame) -> DataFrame:
         title_year("title").alias("release_year"),
         "imdbId",
         "tmdbId",
-    ).distinct()
+    )
 
 
 def clear_sentinels(df: DataFrame) -> DataFrame:
