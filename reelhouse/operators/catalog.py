@@ -60,11 +60,6 @@ def dim_movie_base(movies: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def clear_sentinels(df: DataFrame) -> DataFrame:
-    """Every cell that is exactly the title-database missing marker → null."""
-    return df.select(*[null_sentinel(c).alias(c) if t == "string" else F.col(c) for c, t in df.dtypes])
-
-
 def imdb_basics(title_basics: DataFrame) -> DataFrame:
     """Movie titles of the basics extract with year, runtime and adult typed.
 

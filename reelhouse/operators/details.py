@@ -31,8 +31,6 @@ from reelhouse.operators.joins import left_join_skipping_null_keys
 
 # A cache file is named by its lookup id: digits and exactly ".json".
 CACHE_FILE_PATTERN = r"^[0-9]+\.json$"
-# Answers that carry a document; every other status is an error.
-ANSWER_STATUSES = (200, 404)
 # Pause after each remote lookup, as a whole-job rate (5 lookups per second).
 PAUSE_SECONDS = 0.20
 
@@ -98,10 +96,9 @@ def detail_defaults(current: DataFrame) -> DataFrame:
     )
 
 
-def flatten_document(doc: str, key: str, tmdb_id, fetch_status) -> list:
+def flatten_document(doc: str, tmdb_id, fetch_status) -> list:
     """The thirteen detail columns of a parsed document column ``doc``."""
     return [
-        F.col(key).alias(key) if key else None,
         tmdb_id.alias("tmdb_id"),
         fetch_status.alias("tmdb_fetch_status"),
         _get(doc, "$.title").alias("tmdb_title"),
@@ -131,7 +128,7 @@ def flatten_details(current: DataFrame) -> DataFrame:
     status = F.when(_has_key("doc", "fetch_status"), _get("doc", "$.fetch_status")).otherwise(
         F.lit("ok")
     )
-    return docs.select(*flatten_document("doc", "cache_id", tmdb_id, status))
+    return docs.select("cache_id", *flatten_document("doc", tmdb_id, status))
 
 
 def first_list_name(doc: str, list_key: str):
@@ -352,8 +349,7 @@ def flatten_cache(cache: DataFrame) -> DataFrame:
     status = F.when(_has_key("doc", "fetch_status"), _get("doc", "$.fetch_status")).otherwise(
         F.lit("ok")
     )
-    cols = flatten_document("doc", None, tmdb_id, status)[1:]
-    return docs.select(F.col("tmdb_id").alias("detail_key"), *cols)
+    return docs.select(F.col("tmdb_id").alias("detail_key"), *flatten_document("doc", tmdb_id, status))
 
 
 def enrich_tmdb(dim_movie: DataFrame, documents: DataFrame) -> DataFrame:

@@ -34,9 +34,6 @@ from reelhouse.sources import warehouse as store
 from reelhouse.sources.tables import Inputs
 from reelhouse.plans import sql_rules
 
-STAGES = ("base", "imdb", "prune", "tmdb", "publish")
-
-
 @dataclass(frozen=True)
 class RawInputs:
     """Raw inputs of a build. The title-database and detail inputs are optional."""
@@ -94,9 +91,6 @@ class WarehouseBuild:
     def path(self, stage: str, table: str) -> str:
         return f"{self.out_root}/{stage}/{table}"
 
-    def complete(self, stage: str, tables: list[str]) -> bool:
-        return all(store.is_complete(self.spark, self.path(stage, t)) for t in tables)
-
     def read(self, stage: str, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(stage, table))
 
@@ -207,8 +201,7 @@ class WarehouseBuild:
         given (every wanted id with ``force_refresh``), in ``fetch_chunks``
         chunks; each chunk of answers is written before it is used, and a
         rerun reads the stored chunks first, so no answered id is looked up
-        twice. The merged cache is written as
-        this build's cache table.
+        twice. The merged cache is written as this build's cache table.
         """
         wanted = self.write("tmdb", "wanted_ids", details.distinct_tmdb_ids(dim_movie))
         stored = cache_rows_as_defaults(inputs.detail_cache)
@@ -249,6 +242,7 @@ class WarehouseBuild:
         )
 
     def _stored_fetches(self) -> DataFrame | None:
+        """Lookup answers stored by earlier runs of this build (complete batches only)."""
         root = self.path("tmdb", "fetches")
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(root)

@@ -103,3 +103,12 @@ def test_typed_tables_fail_on_a_missing_required_field(spark, tmp_path):
     )
     with pytest.raises((PySparkException, Py4JJavaError)):
         read_table(spark, str(tmp_path), "ratings").collect()
+
+
+def test_detail_folder_as_stored_versions(spark, tmp_path):
+    d = str(tmp_path / "cache_folder")
+    write(f"{d}/5.json", '{"title": "Five"}')
+    write(f"{d}/5.json.tmp", "{")
+    rows = detail_files.read_detail_folder_as_cache_rows(spark, d).collect()
+    assert [(r.file_name, r.payload) for r in rows] == [("5.json", '{"title": "Five"}')]
+    assert rows[0].modified_at is not None
