@@ -9,7 +9,7 @@ still sends at most one partial row per month from each map task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse import schemas
@@ -188,3 +188,29 @@ def movie_activity_stats(fact: DataFrame) -> DataFrame:
         F.count("month_key").cast("long").alias("active_months"),
         (F.try_divide(F.sum("k"), F.sum("n")) / F.lit(10000.0)).alias("avg_monthly_rating"),
     )
+
+
+def monthly_rating_trend(fact: DataFrame) -> DataFrame:
+    """Month-over-month change of each movie's ratings between rated months.
+
+    For every month with ratings, the previous month with ratings of the same
+    movie, the gap in calendar months, and the change of rating_count and
+    avg_rating; the first rated month has nulls. The window is partitioned by
+    movie and a movie has at most one fact row per calendar month, so no
+    window partition grows with the data.
+    """
+    rated = fact.where((F.col("rating_count") > 0) & F.col("movie_key").isNotNull() & F.col("month_key").isNotNull())
+    w = Window.partitionBy("movie_key").orderBy("month_key")
+    prev_key = F.lag("month_key").over(w)
+    months = (F.floor(F.col("month_key") / 100) * 12 + F.pmod(F.col("month_key"), F.lit(100))).cast("long")
+    prev_months = (F.floor(prev_key / 100) * 12 + F.pmod(prev_key, F.lit(100))).cast("long")
+    return rated.select(
+        "movie_key",
+        "month_key",
+        prev_key.alias("prev_month_key"),
+        (months - prev_months).alias("months_gap"),
+        "rating_count",
+        (F.col("rating_count") - F.lag("rating_count").over(w)).alias("rating_count_change"),
+        "avg_rating",
+        (F.col("avg_rating") - F.lag("avg_rating").over(w)).alias("avg_rating_change"),
+    )

@@ -242,6 +242,38 @@ def answers_from_log(fetches: DataFrame) -> DataFrame:
     )
 
 
+def retry_candidates(fetches: DataFrame) -> DataFrame:
+    """Ids whose lookups failed and that have no usable answer since.
+
+    A failure is a time out (null status) or any status other than a 200 with
+    a JSON-object body or a 404. Per id: the number of failed attempts, the
+    time and status (null for a time out) of the latest failure; ids answered
+    at or after their latest failure are not listed. One aggregation per id,
+    with map-side partial aggregation.
+    """
+    usable = ((F.col("http_status") == 200) & _doc("body").isNotNull()) | (F.col("http_status") == 404)
+    marked = fetches.select(
+        "tmdb_id",
+        "fetched_at",
+        F.coalesce(F.col("http_status"), F.lit(-1)).alias("status"),
+        F.coalesce(usable, F.lit(False)).alias("usable"),
+    ).where(F.col("tmdb_id").isNotNull())
+    per_id = marked.groupBy("tmdb_id").agg(
+        F.count_if(~F.col("usable")).alias("failed_attempts"),
+        F.max(F.when(~F.col("usable"), F.struct("fetched_at", "status"))).alias("last_failure"),
+        F.max(F.when(F.col("usable"), F.col("fetched_at"))).alias("last_answer_at"),
+    )
+    return per_id.where(
+        F.col("last_failure").isNotNull()
+        & (F.col("last_answer_at").isNull() | (F.col("last_answer_at") < F.col("last_failure.fetched_at")))
+    ).select(
+        "tmdb_id",
+        F.col("failed_attempts").cast("long").alias("failed_attempts"),
+        F.col("last_failure.fetched_at").alias("last_failure_at"),
+        F.nullif(F.col("last_failure.status"), F.lit(-1)).alias("last_failure_status"),
+    )
+
+
 def lookup_misses(misses: DataFrame, answers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Answers for the missed ids, and the missed ids left unresolved."""
     ids = misses.select("tmdb_id").distinct()

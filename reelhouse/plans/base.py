@@ -96,6 +96,11 @@ def validate_model(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def monthly_rating_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Month-over-month rating changes of every movie in the base fact."""
+    return activity.monthly_rating_trend(fact_movie_month(spark, root))
+
+
 # -- reference SQL (DuckDB, over views named after the input tables) --------
 
 _R = sql_rules
@@ -208,3 +213,20 @@ SELECT
   CAST(count(*) AS BIGINT) AS fact_rows
 FROM fact
 """
+
+MONTHLY_RATING_TREND_SQL = f"""
+WITH {_R.MONTHLY_ACTIVITY_CTE},
+rated AS (
+  SELECT *, CAST(floor(month_key / 100) * 12 + month_key % 100 AS BIGINT) AS months
+  FROM fact WHERE rating_count > 0 AND movie_key IS NOT NULL AND month_key IS NOT NULL
+)
+SELECT movie_key, month_key,
+       lag(month_key) OVER w AS prev_month_key,
+       months - lag(months) OVER w AS months_gap,
+       rating_count,
+       rating_count - lag(rating_count) OVER w AS rating_count_change,
+       avg_rating,
+       avg_rating - lag(avg_rating) OVER w AS avg_rating_change
+FROM rated
+WINDOW w AS (PARTITION BY movie_key ORDER BY month_key)
+"""

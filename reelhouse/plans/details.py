@@ -89,6 +89,11 @@ def unresolved_detail_ids(spark: SparkSession, root: str) -> DataFrame:
     return distinct_tmdb_ids(spark, root).join(resolved, "tmdb_id", "left_anti")
 
 
+def retry_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Ids whose lookups failed and that no later answer resolved."""
+    return details.retry_candidates(Inputs(spark, root).detail_fetches)
+
+
 def first_list_names(spark: SparkSession, root: str) -> DataFrame:
     """Stripped first production company of each current cached document."""
     return details.first_company(_current(spark, root))
@@ -176,3 +181,22 @@ WITH {_R.DIM_MOVIE_BASE_CTE}, {_R.CACHE_CTE}
 SELECT DISTINCT tmdbId AS tmdb_id FROM dim_movie
 WHERE tmdbId IS NOT NULL AND tmdbId NOT IN (SELECT tmdb_id FROM upserted)
 """
+
+RETRY_CANDIDATES_SQL = f"""
+WITH marked AS (
+  SELECT tmdb_id, fetched_at, coalesce(http_status, -1) AS status,
+         coalesce((http_status = 200 AND {_R.is_object('body')}) OR http_status = 404, false) AS usable
+  FROM detail_fetches WHERE tmdb_id IS NOT NULL
+),
+per_id AS (
+  SELECT tmdb_id, count_if(NOT usable) AS failed_attempts,
+         max(CASE WHEN NOT usable THEN fetched_at END) AS last_failure_at,
+         max(CASE WHEN usable THEN fetched_at END) AS last_answer_at
+  FROM marked GROUP BY tmdb_id
+)
+SELECT p.tmdb_id, CAST(p.failed_attempts AS BIGINT) AS failed_attempts, p.last_failure_at,
+       (SELECT NULLIF(max(m.status), -1) FROM marked m
+        WHERE m.tmdb_id = p.tmdb_id AND NOT m.usable AND m.fetched_at = p.last_failure_at) AS last_failure_status
+FROM per_id p
+WHERE p.last_failure_at IS NOT NULL AND (p.last_answer_at IS NULL OR p.last_answer_at < p.last_failure_at)
+"""

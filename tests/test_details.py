@@ -189,3 +189,19 @@ def test_forced_refresh_looks_every_wanted_id_up_and_newer_answers_win(spark, tm
     assert titles == {1: ("Fresh 9", "ok"), 2: ("Fresh 11", "ok")}
     cache = {r.tmdb_id: r.source for r in out.tables["cache"].collect()}
     assert cache[9] == "lookup" and cache[11] == "lookup" and cache[10] == "cache"
+
+
+def test_retry_candidates(spark):
+    later = T1 + dt.timedelta(days=1)
+    log = fetch_rows(
+        spark,
+        [
+            (1, T1, 500, "<html/>"), (1, later, 200, '{"id": 1}'),
+            (2, T1, 200, '{"id": 2}'), (2, later, 503, "<html/>"),
+            (3, T1, None, None), (3, later, None, None),
+            (4, T1, 200, '{"id": 4, "ti'),
+            (5, T1, 404, '{"success": false}'),
+        ],
+    )
+    got = {r.tmdb_id: (r.failed_attempts, r.last_failure_status) for r in details.retry_candidates(log).collect()}
+    assert got == {2: (1, 503), 3: (2, None), 4: (1, 200)}
