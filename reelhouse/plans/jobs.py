@@ -375,6 +375,34 @@ def build_warehouse(
 
 
 
+def refresh_published(
+    spark: SparkSession,
+    fact: DataFrame,
+    dim_date: DataFrame,
+    all_ratings: DataFrame,
+    all_tags: DataFrame,
+    new_ratings: DataFrame,
+    new_tags: DataFrame,
+    out_root: str,
+) -> dict[str, DataFrame]:
+    """Upsert newly arrived events into a fact and month dimension.
+
+    Touched (movie, month) pairs are recomputed from all their events, other
+    fact rows are kept, unseen months are added to the month dimension. Both
+    tables are written as new versions under ``out_root`` (never over the
+    inputs) and returned read back.
+    """
+    from reelhouse.operators import refresh
+
+    out = out_root.rstrip("/")
+    store.write_parquet(refresh.refresh_fact(fact, all_ratings, all_tags, new_ratings, new_tags), f"{out}/fact_movie_month")
+    store.write_parquet(refresh.refresh_dim_date(dim_date, new_ratings, new_tags), f"{out}/dim_date")
+    return {
+        "fact_movie_month": spark.read.parquet(f"{out}/fact_movie_month"),
+        "dim_date": spark.read.parquet(f"{out}/dim_date"),
+    }
+
+
 # -- table-level entry points ----------------------------------------------
 # Each builds into a fresh folder under the session's shared directory and
 # returns the stage's main table read back from what was written.
