@@ -54,3 +54,23 @@ def test_dedupe_keeps_the_smallest_row_per_key(spark, rows):
         if row[0] not in expected or order(row) < order((row[0], *expected[row[0]])):
             expected[row[0]] = row[1:]
     assert got == expected
+
+
+@SETTINGS
+@given(st.lists(RATING, max_size=60), st.lists(st.tuples(MOVIES, st.sampled_from(["A (1999)", "B", None])), max_size=8),
+       st.integers(1, 4), st.integers(1, 3))
+def test_pruning_leaves_no_orphans(spark, rating_rows, movie_rows, min_ratings, min_months):
+    from reelhouse.operators import pruning
+
+    ratings = spark.createDataFrame(rating_rows, schemas.RATINGS)
+    fact = activity.fact_movie_month(ratings, spark.createDataFrame([], schemas.TAGS))
+    dim = spark.createDataFrame(movie_rows, "movie_key bigint, title string")
+    dates = activity.dim_date_from_fact(fact)
+    kept = pruning.filter_active_movies(
+        pruning.movies_with_activity(dim, activity.movie_activity_stats(fact)), min_ratings, min_months
+    )
+    pruned = pruning.prune_fact(fact, kept)
+    kept_dates = pruning.prune_dim_date(dates, pruned)
+    checks = quality.validate_model(pruning.finalize_dim_movie(kept), kept_dates, pruned).first()
+    assert (checks.orphan_movie_keys, checks.orphan_month_keys, checks.duplicate_grain_rows) == (0, 0, 0)
+    assert checks.date_rows == len({r.month_key for r in pruned.collect()})
