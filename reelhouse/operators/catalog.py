@@ -105,8 +105,9 @@ def person_names(name_basics: DataFrame) -> DataFrame:
 def imdb_directors(title_crew: DataFrame, name_basics: DataFrame) -> DataFrame:
     """Per title: first director id and that person's name.
 
-    Titles without a director bypass the shuffle; a director of very many
-    titles is a skewed key that adaptive execution splits.
+    Titles without a director are spread over all partitions by the null-key
+    salt; a director of very many titles is a skewed key that adaptive
+    execution splits.
     """
     crew = crew_first_directors(title_crew)
     named = left_join_skipping_null_keys(crew, person_names(name_basics), "director_ids")
