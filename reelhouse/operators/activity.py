@@ -167,13 +167,13 @@ def movie_activity_stats(fact: DataFrame) -> DataFrame:
     ``avg_monthly_rating`` is the unweighted mean of the monthly means, taken
     over their exact ten-thousandths so the sum is order independent.
 
-    A movie has at most one fact row per month, so hash-partitioning the fact
-    by movie alone is skew-free. Both aggregations below (first collapsing
-    any repeated (movie, month) rows, then per movie) reuse that one exchange.
+    The first aggregation collapses repeated (movie, month) rows with
+    map-side partial aggregation, so even a fact with one row copied a great
+    many times sends few rows per key pair; after it a movie has at most one
+    row per calendar month, so the per-movie aggregation is skew-free too.
     """
     per_month = (
         fact.where(F.col("movie_key").isNotNull())
-        .repartition("movie_key")
         .groupBy("movie_key", "month_key")
         .agg(
             F.sum("rating_count").alias("r"),
