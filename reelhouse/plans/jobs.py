@@ -295,6 +295,7 @@ class WarehouseBuild:
         fetch: Callable[[int], tuple[int | None, str | None]] | None = None,
         fetch_partitions: int = 1,
         stop_after: str | None = None,
+        fetch_chunks: int = 1,
     ) -> dict[str, StageResult]:
         """Run the stages in order; ``stop_after`` ends the build after a stage."""
         results: dict[str, StageResult] = {}
@@ -314,7 +315,7 @@ class WarehouseBuild:
         if stop_after == "prune":
             return results
         if with_tmdb:
-            results["tmdb"] = self.tmdb(dim_movie, inputs, fetch, fetch_partitions)
+            results["tmdb"] = self.tmdb(dim_movie, inputs, fetch, fetch_partitions, fetch_chunks=fetch_chunks)
             dim_movie = results["tmdb"].tables["dim_movie"]
         if stop_after == "tmdb":
             return results
@@ -367,10 +368,11 @@ def build_warehouse(
     fetch_partitions: int = 1,
     resume: bool = True,
     stop_after: str | None = None,
+    fetch_chunks: int = 1,
 ) -> dict[str, StageResult]:
     """One entry point for the whole build: inputs, output root, thresholds."""
     return WarehouseBuild(spark, out_root, resume).run(
-        inputs, thresholds, with_imdb, with_tmdb, fetch, fetch_partitions, stop_after
+        inputs, thresholds, with_imdb, with_tmdb, fetch, fetch_partitions, stop_after, fetch_chunks
     )
 
 
