@@ -29,6 +29,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse import schemas
 from reelhouse.operators import activity, catalog, details, pruning, publish, quality
 from reelhouse.sources import warehouse as store
 from reelhouse.sources.tables import Inputs
@@ -439,13 +440,7 @@ def job_tmdb(spark: SparkSession, root: str) -> DataFrame:
     """Detail columns for the pruned movie dimension."""
     b = _fresh_build(spark, "tmdb")
     dim = b.run(RawInputs.from_tables(spark, root), stop_after="tmdb")["tmdb"].tables["dim_movie"]
-    return dim.select("movie_key", "tmdbId", "release_year", *details_columns())
-
-
-def details_columns() -> list[str]:
-    from reelhouse import schemas
-
-    return list(schemas.DETAIL_COLUMNS)
+    return dim.select("movie_key", "tmdbId", "release_year", *schemas.DETAIL_COLUMNS)
 
 
 def job_publish(spark: SparkSession, root: str) -> DataFrame:
