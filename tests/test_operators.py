@@ -177,3 +177,18 @@ def test_final_fact_counts_from_text(spark):
     got = sorted(publish.final_fact(fact).collect(), key=lambda r: str(r.movie_key))
     assert tuple(got[0]) == (1, 200101, 2, 3.5, 0)
     assert tuple(got[1]) == (None, 200101, 0, None, 4)
+
+
+def test_hot_key_join_equals_plain_join(spark):
+    from reelhouse.operators import joins
+
+    # Made-up crew rows: one person directs most titles, some titles have none.
+    left = spark.createDataFrame(
+        [(f"tt{i}", "nm1" if i % 5 else ("nm2" if i % 10 else None)) for i in range(200)],
+        "imdb_tconst string, director_ids string",
+    )
+    right = spark.createDataFrame([("nm1", "Ann"), ("nm2", "Bo"), ("nm3", "Cy")], "director_ids string, director_name string")
+    spread = joins.left_join_spreading_hot_keys(left, right, "director_ids", min_rows=50, buckets=4)
+    plain = left.join(right, "director_ids", "left").select(*left.columns, "director_name")
+    assert sorted(spread.collect()) == sorted(plain.collect())
+    assert [r.director_ids for r in joins.hot_keys(left, "director_ids", 50).collect()] == ["nm1"]
