@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.llm.tables import number_rows, text_of
+from reelhouse.llm.tables import number_rows, stored, text_of
 
 #: One shingle hash in so many is kept.
 SCALE = 8
@@ -45,33 +45,30 @@ def sketch_text(sketch: Column) -> Column:
     return F.concat_ws("", F.transform(sketch, lambda h: F.lpad(F.hex(h.bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")))
 
 
-def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", scale: int = SCALE) -> DataFrame:
-    """(row, doc_id, text, sketch, next) of a stored table, where ``next`` has the following text and its sketch.
+def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(row, doc_id, text, next_text) of a stored table: each text with the following one by ascending id.
 
-    Texts follow each other by ascending id, and the first follows the last.
-    Ids that repeat are taken in table order, null ids come first, and a null
-    text is empty. Ids are integers; they are ordered within ranges of
-    ``ID_RANGE``, and each range passes its first text to the range before it.
+    The first text follows the last. Ids that repeat are taken in table order,
+    null ids come first, and a null text is empty. Ids are integers; they are
+    ordered within ranges of ``ID_RANGE``, and each range passes its first text
+    to the range before it.
     """
     texts = number_rows(
         docs.select(docs[id_col].cast("long").alias("doc_id"), text_of(docs, text_col).alias("text")), "row"
     ).withColumn("range", F.coalesce(F.floor(F.col("doc_id") / ID_RANGE), F.lit(-(1 << 62))))
-    heads = texts.groupBy("range").agg(F.min(F.struct("doc_id", "row")).alias("head"))
+    heads = stored(
+        texts.groupBy("range").agg(F.min(F.struct("doc_id", "row", "text"))["text"].alias("head_text")), "heads"
+    )
     # One row for every range of ids, without text.
     order = Window.orderBy("range")
     everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    heads = heads.select(
-        F.col("head.row").alias("row"),
-        F.coalesce(F.lag("range").over(order), F.last("range").over(everything)).alias("range"),
-    )
-    heads = with_sketch(texts.select("row", "text").join(heads, "row"), "text", "sketch", scale)
-    both = F.struct("text", "sketch")
-    following = F.lead(both).over(Window.partitionBy("range").orderBy("doc_id", "row"))
+    before = heads.select("range", F.coalesce(F.lag("range").over(order), F.last("range").over(everything)).alias("before"))
+    heads = heads.join(before, "range").select(F.col("before").alias("range"), "head_text")
+    following = F.lead("text").over(Window.partitionBy("range").orderBy("doc_id", "row"))
     return (
-        with_sketch(texts, "text", "sketch", scale)
-        .withColumn("following", following)
-        .join(heads.select("range", both.alias("head")), "range")
-        .select("row", "doc_id", "text", "sketch", F.coalesce("following", "head").alias("next"))
+        texts.withColumn("following", following)
+        .join(heads, "range")
+        .select("row", "doc_id", "text", F.coalesce("following", "head_text").alias("next_text"))
     )
 
 

@@ -40,9 +40,10 @@ def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
 def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """How close each document's fingerprint stays to a half replaced copy, and to the next document."""
     pairs = fingerprints.with_next(_read(spark, root, "documents")).withColumn(
-        "edited", fingerprints.edited_copy(F.col("text"), F.col("next.text"))
+        "edited", fingerprints.edited_copy(F.col("text"), F.col("next_text"))
     )
-    pairs = fingerprints.with_sketch(pairs, "edited", "edited_sketch")
+    for text, sketch in (("text", "sketch"), ("edited", "edited_sketch"), ("next_text", "next_sketch")):
+        pairs = fingerprints.with_sketch(pairs, text, sketch)
     return pairs.select(
         "doc_id",
         F.char_length("text").cast("long").alias("n_chars"),
@@ -50,7 +51,7 @@ def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
         fingerprints.sketch_text(F.col("sketch")).alias("fingerprint"),
         fingerprints.sketch_text(F.col("edited_sketch")).alias("edited_fingerprint"),
         fingerprints.containment(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
-        fingerprints.containment(F.col("sketch"), F.col("next.sketch")).alias("near_next"),
+        fingerprints.containment(F.col("sketch"), F.col("next_sketch")).alias("near_next"),
     )
 
 
