@@ -86,8 +86,12 @@ def exact_copies(
     for more in whole[1:]:
         named = named.unionByName(more)
     named = read.select("row", "doc_id", "text_sha256").join(named, "row")
-    groups = named.groupBy("step", "name").agg(
-        F.max(F.struct("doc_id", "row")).alias("last"), F.count(F.lit(1)).alias("group_size")
+    # A stored table leaves the rows of a very large group free to be joined by several tasks.
+    groups = stored(
+        named.groupBy("step", "name").agg(
+            F.max(F.struct("doc_id", "row")).alias("last"), F.count(F.lit(1)).alias("group_size")
+        ),
+        "groups",
     )
     return named.join(groups, ["step", "name"]).select(
         "row",

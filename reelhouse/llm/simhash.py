@@ -200,7 +200,8 @@ def near_copies(
         "root", F.coalesce("root", "fingerprint")
     )
     smallest = rooted.groupBy("root").agg(F.min("first").alias("smallest"))
-    return read.join(rooted.join(smallest, "root").select("fingerprint", "smallest"), "fingerprint").select(
+    found = stored(rooted.join(smallest, "root").select("fingerprint", "smallest"), "groups")
+    return read.join(found, "fingerprint").select(
         "row",
         "doc_id",
         "fingerprint",
