@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import exact, fingerprints, mixing, packing, shards, simhash, toxicity
+from reelhouse.llm import exact, fingerprints, mixing, packing, shards, simhash, toxicity, webpages
 from reelhouse.llm.tables import number_rows
 from reelhouse.sources.tables import table_path
 
@@ -84,3 +84,11 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return packing.packed_documents(_read(spark, root, "documents"), model).select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
     )
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    text = F.col("main_text")
+    return webpages.extract(_read(spark, root, "pages")).select(
+        "page_id", "url", text.alias("text"), F.char_length(text).cast("long").alias("n_chars")
+    )
