@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import exact, fingerprints, mixing, packing, shards, simhash, toxicity, webpages
+from reelhouse.llm import exact, fingerprints, mixing, packing, passages, shards, simhash, toxicity, webpages
 from reelhouse.llm.tables import number_rows
 from reelhouse.sources.tables import table_path
 
@@ -92,3 +92,15 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     return webpages.extract(_read(spark, root, "pages")).select(
         "page_id", "url", text.alias("text"), F.char_length(text).cast("long").alias("n_chars")
     )
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur twice."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, x: total + x["end"] - x["first"])
+    return passages.without_repeated_passages(_read(spark, root, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
