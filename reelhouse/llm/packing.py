@@ -46,7 +46,7 @@ class WordIds(dict):
         self.merges = tiktoken.Encoding("words", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
 
     def __missing__(self, word: str) -> bytes:
-        plain = unicodedata.is_normalized("NFC", word)
+        plain = unicodedata.is_normalized("NFC", word) and word == word.lower()
         if plain and word.isalpha():
             ids = self.merges.encode_ordinary(word + "\0")
         elif plain and (parts := LETTERS_AND_SIGNS.fullmatch(word)):

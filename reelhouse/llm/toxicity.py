@@ -22,6 +22,8 @@ SAMPLE_ROWS = 20_000
 #: An entry occurs in at least this share of the toxic documents, and so many times as often there as elsewhere.
 MIN_SHARE, MIN_RATIO = 0.01, 20
 SHORTEST, LONGEST = 3, 12
+#: Entries within this distance of a document's heaviest one count as needed there.
+NEARLY = 1.5
 
 #: Letters of other scripts, digits and signs that are written for a Latin letter.
 LOOKALIKES = {
@@ -86,14 +88,15 @@ class Lexicon:
             self._automaton.append(both)
         return self._automaton[0]
 
-    def heaviest(self, text: str) -> str | None:
-        """The entry of the largest weight in the text."""
+    def heaviest(self, text: str) -> list[str]:
+        """The entries in the text that weigh about as much as the heaviest one there."""
         folded = fold(text)
-        found = [(x, end) for end, x in self._matcher().iter(folded) if x > 0]
-        if not found:
-            return None
-        word = folded[folded.rfind(" ", 0, max(found)[1]) + 1 :]
-        return next((w for w in self.weights if word.startswith(w)), None)
+        found = {}
+        for end, x in self._matcher().iter(folded):
+            if x > 0:
+                word = folded[folded.rfind(" ", 0, end) + 1 :].split(" ", 1)[0]
+                found.update((w, x) for n in range(len(word) + 1) if self.weights.get(w := word[:n]) == x)
+        return [w for w, x in found.items() if x >= max(found.values()) - NEARLY]
 
     def evidence(self, text: str) -> float:
         """Weights of all entries found, less those in exception phrases, by the root of the length in words."""
@@ -132,8 +135,8 @@ def learn_lexicon(
     At most ``sample_rows`` labels are used, chosen by a hash of their id.
     Entries are beginnings of words that occur far more often in toxic than in
     other documents, weighted by the log of that ratio; of those that begin
-    alike the heaviest stays, and those that are no toxic document's heaviest
-    go. The cut lies midway between the toxic and the other documents, where
+    alike the heaviest stays, and those that are far lighter than another one in
+    every toxic document go. The cut lies midway between the toxic and the other documents, where
     fewest fall on the wrong side. Equal texts count once, null labels and ids
     not at all. Without toxic or without other documents the lexicon is empty
     and every score 0.
@@ -180,8 +183,8 @@ def learn_lexicon(
         if not any(x.start.startswith(w) or w.startswith(x.start) for w in weights):
             weights[x.start] = x.weight
     first = Lexicon(weights, tuple(exceptions))
-    heaviest = pandas_udf(lambda texts: pd.Series([first.heaviest(t) for t in texts], dtype="object"), "string")
-    needed = {x[0] for x in sample.where("toxic = 1").select(heaviest("text")).distinct().collect()}
+    heaviest = pandas_udf(lambda texts: pd.Series([first.heaviest(t) for t in texts], dtype="object"), "array<string>")
+    needed = {x[0] for x in sample.where("toxic = 1").select(F.explode(heaviest("text"))).distinct().collect()}
     lexicon = Lexicon({w: x for w, x in weights.items() if w in needed}, tuple(exceptions))
     evidence = pandas_udf(lambda texts: pd.Series([lexicon.evidence(t) for t in texts], dtype="float64"), "double")
     seen = sorted(map(tuple, sample.select(evidence("text"), "toxic").collect()))
