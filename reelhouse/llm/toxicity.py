@@ -179,7 +179,7 @@ def learn_lexicon(
         .collect()
     )
     weights: dict[str, float] = {}
-    for x in sorted(found, key=lambda x: (-x.weight, -len(x.start), x.start)):
+    for x in sorted(found, key=lambda x: (-round(x.weight, 1), -len(x.start), x.start)):
         if not any(x.start.startswith(w) or w.startswith(x.start) for w in weights):
             weights[x.start] = x.weight
     first = Lexicon(weights, tuple(exceptions))
