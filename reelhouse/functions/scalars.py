@@ -72,11 +72,9 @@ def primary_genre(genres: Column | str) -> Column:
 def title_year(title: Column | str) -> Column:
     """Year written as ``(YYYY)`` at the very end of a title, else null.
 
-    The title is not trimmed, so a trailing space or carriage return means no
-    year. ``(?d)`` lets ``$`` treat only a line feed as a line end, so a final
-    carriage return is text after the year.
+    The title is not trimmed, so a trailing space or line end means no year.
     """
-    found = F.regexp_extract(_col(title), r"(?d)\(([0-9]{4})\)$", 1)
+    found = F.regexp_extract(_col(title), r"\(([0-9]{4})\)\z", 1)
     return F.nullif(found, F.lit("")).try_cast("long")
 
 
@@ -86,15 +84,19 @@ def safe_int(value: Column | str) -> Column:
     Whole numbers written as decimals or in exponent form are accepted
     (``'862.0'``, ``'1e3'``); fractions, junk and values beyond 64 bits give null.
     """
-    c = _col(value)
-    d = c.cast("string").try_cast("decimal(38,18)")
-    return F.when(d == F.floor(d), d.try_cast("long"))
+    text = _col(value).cast("string")
+    # Decimals keep 18 places, so a smaller fraction must show in the text.
+    whole = text.rlike(r"^\s*[+-]?([0-9]+(\.0*)?|[0-9]*\.?[0-9]*[eE]\+?[0-9]+)\s*$")
+    d = text.try_cast("decimal(38,18)")
+    return F.when(whole & (d == F.floor(d)), d.try_cast("long"))
 
 
 def safe_double(value: Column | str) -> Column:
     """Nullable double from text or numbers; junk and NaN become null."""
-    v = _col(value).cast("string").try_cast("double")
-    return F.nanvl(v, F.lit(None).cast("double"))
+    text = _col(value).cast("string")
+    # Type suffixes and hexadecimal forms belong to program code, not to data.
+    code = text.rlike(r"(?i)^\s*[+-]?0x|[0-9.][df]\s*$")
+    return F.nanvl(F.when(~code, text.try_cast("double")), F.lit(None).cast("double"))
 
 
 def imdb_tconst(number: Column | str) -> Column:

@@ -15,7 +15,7 @@ from reelhouse.functions import (
     safe_int,
     title_year,
 )
-from reelhouse.operators.joins import left_join_skipping_null_keys, left_join_spreading_hot_keys
+from reelhouse.operators.joins import left_join_skipping_null_keys, left_join_spreading_keys
 
 
 def distinct_movies(movies: DataFrame) -> DataFrame:
@@ -110,7 +110,7 @@ def imdb_directors(title_crew: DataFrame, name_basics: DataFrame) -> DataFrame:
     tasks by the hot-key salt.
     """
     crew = crew_first_directors(title_crew)
-    named = left_join_spreading_hot_keys(crew, person_names(name_basics), "director_ids")
+    named = left_join_spreading_keys(crew, person_names(name_basics), "director_ids")
     return named.select("imdb_tconst", "director_ids", "director_name")
 
 
@@ -154,7 +154,7 @@ def enrich_imdb(
     names = person_names(name_basics).join(people, "director_ids", "left_semi")
 
     joined = left_join_skipping_null_keys(base, [basics, ratings, crew], "imdb_tconst")
-    joined = left_join_spreading_hot_keys(joined, names, "director_ids")
+    joined = left_join_spreading_keys(joined, names, "director_ids")
 
     if original_year:
         joined = joined.withColumn("release_year", F.coalesce("release_year", "imdb_start_year"))

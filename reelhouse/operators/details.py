@@ -208,6 +208,13 @@ def _stamp(body: str, tmdb_id: str, status: str):
     return F.when(parsed.isNotNull(), F.when(has_keys, F.to_json(F.map_concat(kept, new_keys))).otherwise(appended))
 
 
+def latest_responses(fetches: DataFrame) -> DataFrame:
+    """The latest 200 or 404 row per id of a log of lookups: what the service says now, usable or not."""
+    said = fetches.where(F.col("http_status").isin(200, 404))
+    latest = said.groupBy("tmdb_id").agg(F.max(F.struct("fetched_at", "http_status", "body")).alias("last"))
+    return latest.select("tmdb_id", "last.*")
+
+
 def answers_from_log(fetches: DataFrame) -> DataFrame:
     """The latest usable answer per id from a log of lookups.
 

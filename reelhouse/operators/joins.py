@@ -39,49 +39,21 @@ def left_join_skipping_null_keys(
     return salted.select(*left.columns, *extra)
 
 
-# A key with at least this many left-hand rows is spread over several tasks.
-HOT_KEY_ROWS = 1_000_000
-# Number of tasks a hot key's rows are spread over.
-HOT_KEY_BUCKETS = 32
+#: Number of tasks that the rows of one key are spread over.
+KEY_BUCKETS = 8
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Non-null keys with at least ``min_rows`` rows.
+def left_join_spreading_keys(left: DataFrame, right: DataFrame, key: str, buckets: int = KEY_BUCKETS) -> DataFrame:
+    """``left`` left-joined to a narrow ``right`` on ``key``, every key's rows over several tasks.
 
-    An aggregate with map-side partial aggregation. There can be at most
-    ``rows / min_rows`` such keys, which bounds the size of the result.
+    Left rows get a bucket from a hash of the row, and the right-hand table is
+    repeated once per bucket, so a key that holds a large share of all rows is
+    joined by ``buckets`` tasks. Null keys, which never match, are spread over
+    all tasks.
     """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    return counts.where(F.col("_rows") >= F.lit(min_rows)).select(key)
-
-
-def left_join_spreading_hot_keys(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    min_rows: int = HOT_KEY_ROWS,
-    buckets: int = HOT_KEY_BUCKETS,
-) -> DataFrame:
-    """``left`` left-joined to ``right`` (one row per key), hot keys spread.
-
-    Left rows of a hot key (see :func:`hot_keys`) get a salt from a hash of
-    the row in ``0 .. buckets-1``, and the right-hand row of that key is
-    repeated once per salt, so the key's rows are joined by ``buckets`` tasks
-    instead of one. Null keys are spread as in
-    :func:`left_join_skipping_null_keys`; all other rows join as usual. The
-    hot-key list is broadcast: its size is bounded by ``rows / min_rows``.
-    """
-    hot = F.broadcast(hot_keys(left, key, min_rows).withColumn("_hot", F.lit(True)))
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
-    salted_left = left.join(hot, key, "left").withColumn(
-        _SALT,
-        F.when(F.col(key).isNull(), row_hash)
-        .when(F.col("_hot"), F.pmod(row_hash, F.lit(buckets)))
-        .otherwise(F.lit(0).cast("long")),
-    ).drop("_hot")
-    salts = F.when(F.col("_hot"), F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))).otherwise(
-        F.array(F.when(F.col(key).isNull(), F.lit(-1)).otherwise(F.lit(0)).cast("long"))
-    )
-    salted_right = right.join(hot, key, "left").withColumn(_SALT, F.explode(salts)).drop("_hot")
+    salted_left = left.withColumn(_SALT, F.when(F.col(key).isNull(), row_hash).otherwise(F.pmod(row_hash, F.lit(buckets))))
+    salts = F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))
+    salted_right = right.where(F.col(key).isNotNull()).withColumn(_SALT, F.explode(salts))
     joined = salted_left.join(salted_right, [key, _SALT], "left")
     return joined.select(*left.columns, *[c for c in right.columns if c != key])

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelhouse.functions.scalars import month_start
 from reelhouse.operators import activity, catalog, publish, quality
 from reelhouse.plans import sql_rules
 from reelhouse.sources.tables import Inputs
@@ -37,7 +38,10 @@ def fact_movie_month(spark: SparkSession, root: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
     """The month dimension over months with any activity."""
-    return activity.dim_date_from_fact(fact_movie_month(spark, root))
+    i = Inputs(spark, root)
+    # Straight from the logs: each task passes on a few hundred months at most.
+    months = [log.select(month_start("timestamp").alias("month_start")) for log in (i.ratings, i.tags)]
+    return activity.dim_date_from_months(months[0].unionByName(months[1]))
 
 
 def dim_movie_base(spark: SparkSession, root: str) -> DataFrame:

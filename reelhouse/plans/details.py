@@ -46,9 +46,14 @@ def logged_answers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lookup_details(spark: SparkSession, root: str) -> DataFrame:
-    """Answers for the missed ids, served from the recorded lookup log."""
+    """Answers for the missed ids, served from the recorded lookup log.
+
+    Only an id's latest response counts. If its body is torn the id stays
+    unresolved, even if an earlier response was whole.
+    """
     misses = details_to_fetch(spark, root).where("is_miss")
-    answered, _unresolved = details.lookup_misses(misses, logged_answers(spark, root))
+    now = details.answers_from_log(details.latest_responses(Inputs(spark, root).detail_fetches))
+    answered, _unresolved = details.lookup_misses(misses, now)
     return answered
 
 

@@ -50,22 +50,13 @@ class RawInputs:
     detail_cache: DataFrame | None = None
     detail_fetches: DataFrame | None = None
 
-    @classmethod
-    def from_tables(cls, spark: SparkSession, root: str) -> RawInputs:
-        """All inputs from a folder of Parquet tables (see ``sources.tables``)."""
-        i = Inputs(spark, root)
-        return cls(
-            ratings=i.ratings,
-            tags=i.tags,
-            movies=i.movies,
-            links=i.links,
-            title_basics=i.title_basics,
-            title_ratings=i.title_ratings,
-            title_crew=i.title_crew,
-            name_basics=i.name_basics,
-            detail_cache=i.detail_cache,
-            detail_fetches=i.detail_fetches,
-        )
+    @staticmethod
+    def from_tables(spark: SparkSession, root: str) -> Inputs:
+        """All inputs from a folder of Parquet tables, each opened when a stage first asks for it.
+
+        A build without a stage therefore runs without that stage's tables.
+        """
+        return Inputs(spark, root)
 
 
 @dataclass(frozen=True)
@@ -427,7 +418,8 @@ def job_imdb(spark: SparkSession, root: str) -> DataFrame:
     """The base movie dimension enriched from the title database."""
     b = _fresh_build(spark, "imdb")
     inputs = RawInputs.from_tables(spark, root)
-    return b.imdb(b.base(inputs).tables["dim_movie"], inputs).tables["dim_movie"]
+    dim_movie = b.write("base", "dim_movie", catalog.dim_movie_base(inputs.movies, inputs.links))
+    return b.imdb(dim_movie, inputs).tables["dim_movie"]
 
 
 def job_prune(spark: SparkSession, root: str) -> DataFrame:

@@ -35,8 +35,8 @@ def filter_active_movies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filter_release_year(spark: SparkSession, root: str) -> DataFrame:
-    """Enriched rows released in or after the threshold year."""
-    kept = pruning.filter_release_year(imdb.enrich_imdb(spark, root), MIN_RELEASE_YEAR)
+    """Movies released in or after the threshold year."""
+    kept = pruning.filter_release_year(imdb.release_year_fallback(spark, root), MIN_RELEASE_YEAR)
     return kept.select("movie_key", "release_year")
 
 

@@ -39,10 +39,15 @@ def table_path(root: str, name: str) -> str:
 
 
 def _typed(name: str, c: str, typ: str):
-    """A column cast to its declared type; a required field that is null raises."""
+    """A column cast to its declared type; a required field that is null raises.
+
+    ``movieId`` also checks the table's other required fields, because every
+    result uses it, while a check in a column that nobody reads would be pruned.
+    """
     v = F.col(c).cast(typ)
-    if c in schemas.REQUIRED_LONGS.get(name, ()):
-        return F.when(v.isNull(), F.raise_error(F.lit(f"{name}: missing {c}"))).otherwise(v)
+    required = schemas.REQUIRED_LONGS.get(name, ())
+    for field in required if c == "movieId" else [c] if c in required else []:
+        v = F.when(F.col(field).try_cast("long").isNull(), F.raise_error(F.lit(f"{name}: missing {field}"))).otherwise(v)
     return v
 
 

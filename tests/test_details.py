@@ -205,3 +205,12 @@ def test_retry_candidates(spark):
     )
     got = {r.tmdb_id: (r.failed_attempts, r.last_failure_status) for r in details.retry_candidates(log).collect()}
     assert got == {2: (1, 503), 3: (2, None), 4: (1, 200)}
+
+
+def test_lookup_takes_the_latest_response_even_if_it_is_torn(spark):
+    log = spark.sql(
+        """SELECT * FROM VALUES (1L, timestamp'2024-10-01', 200, '{"id": 1}'), (1L, timestamp'2024-10-02', 200, '{"id": '),
+           (2L, timestamp'2024-10-01', 200, '{"id": 2}'), (2L, timestamp'2024-10-02', 503, 'down') AS t(tmdb_id, fetched_at, http_status, body)"""
+    )
+    assert [r.tmdb_id for r in details.answers_from_log(details.latest_responses(log)).collect()] == [2]
+    assert sorted(r.tmdb_id for r in details.answers_from_log(log).collect()) == [1, 2]

@@ -1,5 +1,6 @@
 """Warehouse operators on small hand-made tables."""
 
+import pytest
 from pyspark.sql import Row
 
 from reelhouse.operators import activity, catalog, pruning, publish, quality
@@ -188,7 +189,28 @@ def test_hot_key_join_equals_plain_join(spark):
         "imdb_tconst string, director_ids string",
     )
     right = spark.createDataFrame([("nm1", "Ann"), ("nm2", "Bo"), ("nm3", "Cy")], "director_ids string, director_name string")
-    spread = joins.left_join_spreading_hot_keys(left, right, "director_ids", min_rows=50, buckets=4)
+    spread = joins.left_join_spreading_keys(left, right, "director_ids", buckets=4)
     plain = left.join(right, "director_ids", "left").select(*left.columns, "director_name")
     assert sorted(spread.collect()) == sorted(plain.collect())
-    assert [r.director_ids for r in joins.hot_keys(left, "director_ids", 50).collect()] == ["nm1"]
+
+
+def test_a_missing_user_stops_the_fact(spark, tmp_path):
+    from reelhouse.plans import base
+
+    spark.sql("SELECT CAST(NULL AS LONG) userId, 1L movieId, 4.0D rating, 10L timestamp").write.parquet(f"{tmp_path}/ratings.parquet")
+    spark.sql("SELECT 1L userId, 1L movieId, 'x' tag, 10L timestamp").write.parquet(f"{tmp_path}/tags.parquet")
+    with pytest.raises(Exception, match="missing userId"):
+        base.fact_movie_month(spark, str(tmp_path)).collect()
+
+
+def test_minimal_build_needs_four_tables_only(spark, tmp_path):
+    from reelhouse.plans import jobs
+
+    for name, row in {
+        "ratings": "1L userId, 1L movieId, 4.0D rating, 10L timestamp",
+        "tags": "1L userId, 1L movieId, 'x' tag, 10L timestamp",
+        "movies": "1L movieId, 'Harbor (1995)' title, 'Drama' genres",
+        "links": "1L movieId, '0000001' imdbId, '7' tmdbId",
+    }.items():
+        spark.sql(f"SELECT {row}").write.parquet(f"{tmp_path}/{name}.parquet")
+    assert jobs.job_minimal_warehouse(spark, str(tmp_path)).count() >= 0

@@ -80,3 +80,15 @@ def test_release_date_year(spark):
 def test_round_rating_ties_to_even(spark):
     got = apply(spark, R.round_rating, [3.03125, 3.09375, 10 / 3], "double")
     assert got == [3.0312, 3.0938, 3.3333]
+
+
+def test_number_and_year_rules_are_strict(spark):
+    """Made-up values that only look like numbers or years."""
+    from reelhouse.functions import scalars
+
+    ints = {"1e-19": None, "5.0000000000000000001": None, "862.0": 862, "1e3": 1000, " 7 ": 7, "7.5": None, "12a": None}
+    doubles = {"7.4d": None, "7.4f": None, "0x1p3": None, "7.4": 7.4, "1e3": 1000.0, "NaN": None}
+    years = {"Harbor (1995)\n": None, "Harbor (1995)\r": None, "Harbor (1995)": 1995}
+    for rule, cases in ((scalars.safe_int, ints), (scalars.safe_double, doubles), (scalars.title_year, years)):
+        rows = spark.createDataFrame([(k,) for k in cases], "v string")
+        assert {r.v: r.x for r in rows.select("v", rule("v").alias("x")).collect()} == cases
