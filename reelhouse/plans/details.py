@@ -138,7 +138,8 @@ LOOKUP_DETAILS_SQL = f"""
 WITH {_R.DIM_MOVIE_BASE_CTE}, {_R.CACHE_CTE},
 needed AS (SELECT DISTINCT tmdbId AS tmdb_id FROM dim_movie WHERE tmdbId IS NOT NULL),
 misses AS (SELECT tmdb_id FROM needed WHERE tmdb_id NOT IN (SELECT cache_id FROM defaults))
-SELECT tmdb_id, fetch_status, answered_at, document FROM answers WHERE tmdb_id IN (SELECT tmdb_id FROM misses)
+SELECT tmdb_id, fetch_status, answered_at, document FROM answers a WHERE tmdb_id IN (SELECT tmdb_id FROM misses)
+AND answered_at = (SELECT max(fetched_at) FROM detail_fetches f WHERE f.tmdb_id = a.tmdb_id AND f.http_status IN (200, 404))
 """
 
 UPSERT_DETAIL_CACHE_SQL = f"""
