@@ -61,6 +61,19 @@ def engagement_by_director(dim_movie: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
+def director_months(dim_movie: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per director name and active month: ratings and tags of the director's movies.
+
+    The fact is unique per movie and month, so a director of many movies gathers
+    sums of partial sums. Movies without a director form one group.
+    """
+    directors = dim_movie.select("movie_key", "director_name")
+    joined = fact.join(directors, "movie_key")
+    return joined.groupBy("director_name", "month_key").agg(
+        _sum_long("rating_count").alias("ratings"), _sum_long("tag_count").alias("tags")
+    )
+
+
 def reception_by_language(dim_movie: DataFrame, fact: DataFrame) -> DataFrame:
     """Per original language: movies, ratings and mean detail and title-database scores."""
     movies = dim_movie.select("movie_key", "tmdb_original_language", "tmdb_vote_average", "imdb_avg_rating")

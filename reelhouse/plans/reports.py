@@ -28,6 +28,12 @@ def engagement_by_director(spark: SparkSession, root: str) -> DataFrame:
     return reports.engagement_by_director(dim, fact)
 
 
+def director_months(spark: SparkSession, root: str) -> DataFrame:
+    """Engagement per director and month over the title-database enriched warehouse."""
+    dim, fact = _published(spark, root, "director-months", with_tmdb=False)
+    return reports.director_months(dim, fact)
+
+
 def reception_by_language(spark: SparkSession, root: str) -> DataFrame:
     """Reception per original language over the fully enriched warehouse."""
     dim, fact = _published(spark, root, "language")

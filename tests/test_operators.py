@@ -214,3 +214,13 @@ def test_minimal_build_needs_four_tables_only(spark, tmp_path):
     }.items():
         spark.sql(f"SELECT {row}").write.parquet(f"{tmp_path}/{name}.parquet")
     assert jobs.job_minimal_warehouse(spark, str(tmp_path)).count() >= 0
+
+
+def test_director_months_add_up_to_the_directors_totals(spark):
+    from reelhouse.plans import reports
+    from tests.conftest import data_dir
+
+    months, totals = reports.director_months(spark, data_dir("sf0.001")), reports.engagement_by_director(spark, data_dir("sf0.001"))
+    summed = {r[0]: (r[1], r[2]) for r in months.groupBy("director_name").sum("ratings", "tags").collect()}
+    assert summed == {r.director_name: (r.ratings, r.tags) for r in totals.collect()} and summed
+    assert months.count() == months.select("director_name", "month_key").distinct().count()
