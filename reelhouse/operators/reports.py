@@ -10,10 +10,10 @@ over exact decimals, so results do not depend on partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.functions import scaled_rating
+from reelhouse.functions import month_start, scaled_rating
 
 
 def _exact_mean(c: str):
@@ -114,3 +114,47 @@ def activity_by_release_year(dim_movie: DataFrame, fact: DataFrame) -> DataFrame
         "tags",
         F.coalesce(months["active_months"], F.lit(0)).cast("long").alias("active_months"),
     )
+
+
+#: Places that the monthly list of most rated movies holds.
+TOP_PLACES = 10
+
+
+def top_movies_by_month(dim_movie: DataFrame, fact: DataFrame, places: int = TOP_PLACES) -> DataFrame:
+    """Each month's most rated movies with their place in the calendar month before.
+
+    Movies with equal counts share a place. Places are taken from the number of
+    movies per month and rating count, which has few rows however many movies a
+    month has. The place before is null for a movie without ratings then.
+    """
+    rated = fact.where("rating_count > 0")
+    above = Window.partitionBy("month_key").orderBy(F.desc("rating_count")).rowsBetween(Window.unboundedPreceding, -1)
+    counts = rated.groupBy("month_key", "rating_count").agg(F.count(F.lit(1)).alias("n"))
+    place_of = counts.select("month_key", "rating_count", (F.coalesce(F.sum("n").over(above), F.lit(0)) + 1).alias("place"))
+    placed = rated.join(place_of, ["month_key", "rating_count"])
+    following = F.when(F.col("month_key") % 100 == 12, F.col("month_key") + 89).otherwise(F.col("month_key") + 1)
+    before = placed.select("movie_key", following.alias("month_key"), F.col("place").alias("previous_place"))
+    top = placed.where(F.col("place") <= places).join(before, ["movie_key", "month_key"], "left")
+    return top.join(dim_movie.select("movie_key", "title"), "movie_key").select(
+        "month_key", "place", "movie_key", "title", "rating_count", "avg_rating", "previous_place"
+    )
+
+
+def audience_retention(ratings: DataFrame, tags: DataFrame) -> DataFrame:
+    """Of the users whose first active month is the same, how many are active in each later month.
+
+    Events are reduced to distinct users and months before the shuffle, and a
+    user has at most one row per month after it.
+    """
+    active = (
+        ratings.select("userId", month_start("timestamp").alias("month"))
+        .unionByName(tags.select("userId", month_start("timestamp").alias("month")))
+        .distinct()
+    )
+    began = active.withColumn("first", F.min("month").over(Window.partitionBy("userId")))
+    since = (F.year("month") - F.year("first")) * 12 + F.month("month") - F.month("first")
+    per_month = began.groupBy(
+        (F.year("first") * 100 + F.month("first")).cast("long").alias("cohort_month"), since.cast("long").alias("months_since")
+    ).agg(F.count(F.lit(1)).alias("active_users"))
+    cohort = F.max(F.when(F.col("months_since") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_month"))
+    return per_month.select("cohort_month", "months_since", cohort.alias("cohort_users"), "active_users")

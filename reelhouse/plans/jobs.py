@@ -14,9 +14,10 @@ DataFrames whose outputs are written under one output root:
 Every stage reads earlier stages' *written* output, which cuts the lineage
 and means a lost executor only recomputes the stage at hand. Each stage
 writes to its own folder, so no job writes to a location it reads. With
-``resume`` a stage whose outputs are all complete (``_SUCCESS`` present) is
-not run again, so a build stopped after any stage finishes with the same
-result. Reports are written next to the tables as one-row JSON files.
+``resume`` a table that is complete and was made by the same steps from the
+same files is not made again, so a build stopped after any stage finishes with
+the same result, while new inputs, thresholds or switches rebuild what depends
+on them. Reports are written next to the tables as one-row JSON files.
 """
 
 from __future__ import annotations
@@ -87,13 +88,18 @@ class WarehouseBuild:
         return self.spark.read.parquet(self.path(stage, table))
 
     def write(self, stage: str, table: str, df: DataFrame, order: list[str] | None = None) -> DataFrame:
-        """Write one stage table (unless already complete on resume), read it back."""
-        target = self.path(stage, table)
-        if not (self.resume and store.is_complete(self.spark, target)):
-            out = publish.ordered_export(df, order) if order else df
-            store.write_parquet(out, target)
+        """Write one stage table (unless it is there from the same origin), read it back."""
+        self._make(self.path(stage, table), df, lambda out, to: store.write_parquet(publish.ordered_export(out, order) if order else out, to))
         return self.read(stage, table)
 
+    def _make(self, target: str, df: DataFrame, write: Callable[[DataFrame, str], None]) -> None:
+        made_from = store.origin(df) if self.resume else None
+        if made_from and store.is_current(self.spark, target, made_from):
+            return
+        write(df, target)
+        if made_from:
+            store.mark_origin(self.spark, target, made_from)
+
     def write_all(self, stage: str, tables: dict[str, tuple[DataFrame, list[str] | None]]) -> dict[str, DataFrame]:
         """Write independent tables of a stage as concurrent Spark jobs.
 
@@ -111,11 +117,10 @@ class WarehouseBuild:
             return {name: f.result() for name, f in futures.items()}
 
     def report(self, stage: str, name: str, df: DataFrame) -> DataFrame:
-        """Write a one-row report as JSON and return it."""
+        """Write a one-row report as JSON and read it back."""
         target = self.path("reports", f"{stage}_{name}")
-        if not (self.resume and store.is_complete(self.spark, target)):
-            df.coalesce(1).write.mode("overwrite").json(target)
-        return df
+        self._make(target, df, lambda out, to: out.coalesce(1).write.mode("overwrite").json(to))
+        return self.spark.read.schema(df.schema).json(target)
 
     # -- stages ------------------------------------------------------------
 
@@ -203,7 +208,8 @@ class WarehouseBuild:
             log = log.unionByName(previous)
         if fetch is not None:
             if force_refresh:
-                done = previous.select("tmdb_id") if previous is not None else None
+                # Ids whose earlier lookup failed are tried again.
+                done = details.answers_from_log(previous).select("tmdb_id") if previous is not None else None
                 misses = wanted if done is None else wanted.join(done, "tmdb_id", "left_anti")
             else:
                 so_far = details.answers_from_log(log).join(wanted, "tmdb_id", "left_semi")
@@ -263,9 +269,8 @@ class WarehouseBuild:
         final_movie, final_date, final_fact = final["dim_movie"], final["dim_date"], final["fact_movie_month"]
 
         def export(name: str, df: DataFrame) -> None:
-            target = self.path("export", name)
-            if not (self.resume and store.is_complete(self.spark, target)):
-                store.write_csv(publish.ordered_export(df, publish.PUBLISHED_ORDER[name]), target, single_file)
+            order = publish.PUBLISHED_ORDER[name]
+            self._make(self.path("export", name), df, lambda out, to: store.write_csv(publish.ordered_export(out, order), to, single_file))
 
         with ThreadPoolExecutor(max_workers=3) as pool:
             for f in [pool.submit(export, name, df) for name, df in final.items()]:
@@ -336,16 +341,19 @@ def cache_rows_as_defaults(cache_rows: DataFrame | None) -> DataFrame:
 
 
 def _empty_defaults() -> DataFrame:
-    spark = SparkSession.getActiveSession()
-    return spark.createDataFrame(
-        [], "cache_id bigint, tmdb_id bigint, fetch_status string, payload string, modified_at timestamp"
-    )
+    return _empty("cache_id bigint, tmdb_id bigint, fetch_status string, payload string, modified_at timestamp")
+
+
+def _empty(columns: str) -> DataFrame:
+    """No rows, by a plan that looks the same in every session."""
+    typed = [c.split(" ") for c in columns.split(", ")]
+    return SparkSession.getActiveSession().range(0).select(*[F.lit(None).cast(t).alias(c) for c, t in typed])
 
 
 def fetch_log_answers(fetches: DataFrame | None, spark: SparkSession) -> DataFrame:
     """The lookup log in its declared layout (empty when there is none)."""
     if fetches is None:
-        return spark.createDataFrame([], details.FETCH_LOG_SCHEMA)
+        return _empty(", ".join(f"{f.name} {f.dataType.simpleString()}" for f in details.FETCH_LOG_SCHEMA))
     return fetches.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in details.FETCH_LOG_SCHEMA.fields])
 
 
@@ -368,6 +376,37 @@ def build_warehouse(
     )
 
 
+def published_facts(spark: SparkSession, export: str) -> DataFrame:
+    """The exported fact with its month and what is most asked about its movie, read from the delimited files."""
+    fact = store.read_csv_table(spark, f"{export}/fact_movie_month", schemas.FACT_TYPES)
+    months = store.read_csv_table(spark, f"{export}/dim_date", {"month_key": "long", "month_start": "date"})
+    about = ["movie_key", "title", "primary_genre", "release_year", "director_name", "tmdb_original_language"]
+    movies = store.read_csv_table(spark, f"{export}/dim_movie", {c: schemas.DIM_MOVIE_TYPES[c] for c in about})
+    return fact.join(months, "month_key").join(movies, "movie_key").select(
+        "movie_key", "month_key", "month_start", *about[1:], "rating_count", "avg_rating", "tag_count"
+    )
+
+
+def warehouse_from_files(
+    spark: SparkSession,
+    locations: dict[str, str],
+    out_root: str,
+    fetch: Callable[[int], tuple[int | None, str | None]],
+    thresholds: Thresholds = Thresholds(),
+) -> DataFrame:
+    """From raw text, gzipped and JSON files to the published files in one run; returns :func:`published_facts`.
+
+    ``locations`` names the raw files as for ``ingest_raw``. Only wanted ids without
+    a stored document are looked up with ``fetch``. Answers are stored under
+    ``out_root``, so another run asks only for ids that are still without one.
+    """
+    from reelhouse.plans import ingest
+
+    typed = f"{out_root.rstrip('/')}/raw"
+    ingest.ingest_raw(spark, locations, typed)
+    build_warehouse(spark, Inputs(spark, typed), out_root, thresholds, fetch=fetch)
+    return published_facts(spark, f"{out_root.rstrip('/')}/export")
+
 
 def refresh_published(
     spark: SparkSession,

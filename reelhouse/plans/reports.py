@@ -4,48 +4,75 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.operators import reports
-from reelhouse.plans.jobs import RawInputs, WarehouseBuild
-from reelhouse.session import fresh_dir
+from reelhouse.operators import activity, catalog, details, pruning, publish, reports
+from reelhouse.plans import details as detail_views
 from reelhouse.plans import sql_rules
-
-
-def _published(spark: SparkSession, root: str, label: str, **kw) -> tuple[DataFrame, DataFrame]:
-    build = WarehouseBuild(spark, fresh_dir(spark, label), resume=False)
-    out = build.run(RawInputs.from_tables(spark, root), **kw)["publish"].tables
-    return out["dim_movie"], out["fact_movie_month"]
+from reelhouse.sources.tables import Inputs
+from reelhouse.sources.warehouse import stored
+
+
+def _published(
+    spark: SparkSession, root: str, with_imdb: bool = True, with_tmdb: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """The movie dimension and fact as a build publishes them, without its other tables and reports.
+
+    The fact is stored once, since pruning needs its statistics before its rows.
+    """
+    i = Inputs(spark, root)
+    fact = stored(activity.fact_movie_month(i.ratings, i.tags), "fact")
+    movies = catalog.dim_movie_base(i.movies, i.links)
+    if with_imdb:
+        movies = catalog.enrich_imdb(movies, i.title_basics, i.title_ratings, i.title_crew, i.name_basics)
+    active = pruning.filter_active_movies(pruning.movies_with_activity(movies, activity.movie_activity_stats(fact)))
+    kept = stored(pruning.finalize_dim_movie(active), "movies")
+    pruned = pruning.prune_fact(fact, kept)
+    if with_tmdb:
+        kept = details.enrich_tmdb(kept, details.flatten_cache(detail_views.upsert_detail_cache(spark, root)))
+    return publish.final_dim_movie(kept), publish.final_fact(pruned)
 
 
 def popularity_by_genre_month(spark: SparkSession, root: str) -> DataFrame:
     """Monthly popularity per primary genre over the minimal warehouse."""
-    dim, fact = _published(spark, root, "genre-month", with_imdb=False, with_tmdb=False)
+    dim, fact = _published(spark, root, with_imdb=False, with_tmdb=False)
     return reports.popularity_by_genre_month(dim, fact)
 
 
 def engagement_by_director(spark: SparkSession, root: str) -> DataFrame:
     """Engagement per director over the title-database enriched warehouse."""
-    dim, fact = _published(spark, root, "director", with_tmdb=False)
+    dim, fact = _published(spark, root, with_tmdb=False)
     return reports.engagement_by_director(dim, fact)
 
 
 def director_months(spark: SparkSession, root: str) -> DataFrame:
     """Engagement per director and month over the title-database enriched warehouse."""
-    dim, fact = _published(spark, root, "director-months", with_tmdb=False)
+    dim, fact = _published(spark, root, with_tmdb=False)
     return reports.director_months(dim, fact)
 
 
 def reception_by_language(spark: SparkSession, root: str) -> DataFrame:
     """Reception per original language over the fully enriched warehouse."""
-    dim, fact = _published(spark, root, "language")
+    dim, fact = _published(spark, root)
     return reports.reception_by_language(dim, fact)
 
 
 def activity_by_release_year(spark: SparkSession, root: str) -> DataFrame:
     """Activity per release year over the minimal warehouse."""
-    dim, fact = _published(spark, root, "release-year", with_imdb=False, with_tmdb=False)
+    dim, fact = _published(spark, root, with_imdb=False, with_tmdb=False)
     return reports.activity_by_release_year(dim, fact)
 
 
+def top_movies_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's ten most rated movies of the minimal warehouse."""
+    dim, fact = _published(spark, root, with_imdb=False, with_tmdb=False)
+    return reports.top_movies_by_month(dim, fact)
+
+
+def audience_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many of the users who began in a month are active in each later one."""
+    i = Inputs(spark, root)
+    return reports.audience_retention(i.ratings, i.tags)
+
+
 # -- reference SQL (DuckDB, over views named after the input tables) --------
 
 _R = sql_rules
@@ -98,3 +125,34 @@ SELECT d.tmdb_original_language, CAST(count(*) AS BIGINT) AS movies, CAST(coales
 FROM final_dim d LEFT JOIN totals t ON d.movie_key = t.movie_key
 GROUP BY d.tmdb_original_language
 """
+
+DIRECTOR_MONTHS_SQL = f"""
+WITH {_ALL}, {_R.IMDB_CTE}, {_R.KEPT_ENRICHED_CTE}, final_dim AS ({_IMDB_DIM})
+SELECT d.director_name, f.month_key, CAST(sum(f.rating_count) AS BIGINT) AS ratings, CAST(sum(f.tag_count) AS BIGINT) AS tags
+FROM pruned_fact f JOIN final_dim d ON f.movie_key = d.movie_key GROUP BY d.director_name, f.month_key
+"""
+
+TOP_MOVIES_BY_MONTH_SQL = f"""
+WITH {_ALL}, {_R.KEPT_BASE_CTE}, final_dim AS ({_MIN_DIM}),
+placed AS (
+  SELECT *, rank() OVER (PARTITION BY month_key ORDER BY rating_count DESC) AS place,
+         month_key // 100 * 12 + month_key % 100 AS n
+  FROM pruned_base_fact WHERE rating_count > 0
+)
+SELECT p.month_key, p.place, p.movie_key, d.title, p.rating_count, p.avg_rating, b.place AS previous_place
+FROM placed p JOIN final_dim d ON p.movie_key = d.movie_key
+LEFT JOIN placed b ON b.movie_key = p.movie_key AND b.n = p.n - 1
+WHERE p.place <= 10
+"""
+
+AUDIENCE_RETENTION_SQL = f"""
+WITH active AS (
+  SELECT DISTINCT userId, {_R.month_start('"timestamp"')} AS month
+  FROM (SELECT userId, "timestamp" FROM ratings UNION ALL SELECT userId, "timestamp" FROM tags)
+),
+began AS (SELECT userId, min(month) AS first FROM active GROUP BY userId),
+sizes AS (SELECT first, count(*) AS users FROM began GROUP BY first)
+SELECT {_R.month_key('b.first')} AS cohort_month, CAST(datediff('month', b.first, a.month) AS BIGINT) AS months_since,
+       CAST(any_value(s.users) AS BIGINT) AS cohort_users, CAST(count(*) AS BIGINT) AS active_users
+FROM active a JOIN began b ON a.userId = b.userId JOIN sizes s ON s.first = b.first GROUP BY 1, 2
+"""

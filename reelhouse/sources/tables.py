@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse import schemas
+from reelhouse.sources.warehouse import exists
 
 # Declared types of each input; columns are selected and cast by name.
 INPUT_TYPES: dict[str, dict[str, str]] = {
@@ -113,5 +114,6 @@ class Inputs:
         return self.table("detail_cache")
 
     @property
-    def detail_fetches(self) -> DataFrame:
-        return self.table("detail_fetches")
+    def detail_fetches(self) -> DataFrame | None:
+        """The lookup log, or None where no lookup was ever logged."""
+        return self.table("detail_fetches") if exists(self.spark, table_path(self.root, "detail_fetches")) else None

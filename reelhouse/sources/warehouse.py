@@ -13,10 +13,14 @@ stages; a write interrupted half-way has no marker and is redone.
 
 from __future__ import annotations
 
+import hashlib
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions import safe_double, safe_int
+from reelhouse.session import fresh_dir
 
 CSV_WRITE_OPTIONS = {
     "header": True,
@@ -38,6 +42,17 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a fresh table in the session's shared folder and read back.
+
+    This cuts the lineage: if an executor is lost later, only the steps after
+    the table run again.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Delimited-text export; ``single_file`` gathers it into one part file.
 
@@ -76,3 +91,47 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
     fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(marker))
+
+
+def _path(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _path(spark, path)
+    return bool(fs.exists(p))
+
+
+def origin(df: DataFrame) -> str:
+    """A digest of the steps behind ``df`` and of the files that it reads.
+
+    It changes with a threshold, a switched-off step or a replaced input file,
+    and stays the same in another session. Files are told apart by path, size and
+    time of change, from one listing per folder.
+    """
+    steps = re.sub(r"(_\d+)?#\d+L?", "", df._jdf.queryExecution().analyzed().toString())
+    found = [steps]
+    files = {re.sub(r"^file:/+", "/", f) for f in df.inputFiles()}
+    for folder in sorted({f.rsplit("/", 1)[0] for f in files}):
+        p, fs = _path(df.sparkSession, folder)
+        found += sorted(
+            f"{s.getPath()} {s.getLen()} {s.getModificationTime()}"
+            for s in fs.listStatus(p)
+            if re.sub(r"^file:/+", "/", s.getPath().toUri().toString()) in files
+        )
+    return hashlib.sha256("\n".join(found).encode()).hexdigest()
+
+
+#: File beside a stage table's data that holds the digest of its origin. Readers skip names with an underscore.
+ORIGIN_FILE = "_origin-"
+
+
+def is_current(spark: SparkSession, path: str, made_from: str) -> bool:
+    """True when a completed write from the same origin is present at ``path``."""
+    return is_complete(spark, path) and exists(spark, f"{path}/{ORIGIN_FILE}{made_from}")
+
+
+def mark_origin(spark: SparkSession, path: str, made_from: str) -> None:
+    p, fs = _path(spark, f"{path}/{ORIGIN_FILE}{made_from}")
+    fs.create(p).close()

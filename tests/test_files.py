@@ -92,7 +92,7 @@ def test_ingest_writes_one_typed_table_per_source(spark, tmp_path):
     m = write(str(tmp_path / "raw" / "movies.csv"), 'movieId,title,genres\n2,"A, The (1995)",Drama\n')
     counts = {r.source: r.rows for r in ingest.ingest_raw(spark, {"ratings": r, "movies": m}, str(tmp_path / "typed")).collect()}
     assert counts == {"ratings": 2, "movies": 1}
-    assert spark.read.parquet(str(tmp_path / "typed" / "ratings")).schema["movieId"].dataType.simpleString() == "bigint"
+    assert spark.read.parquet(str(tmp_path / "typed" / "ratings.parquet")).schema["movieId"].dataType.simpleString() == "bigint"
 
 
 def test_typed_tables_fail_on_a_missing_required_field(spark, tmp_path):
