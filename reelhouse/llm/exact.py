@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.llm.tables import number_rows, spare_name, stored, text_of
+from reelhouse.llm.tables import number_rows, spare_name, text_of
+from reelhouse.sources.warehouse import stored
 
 #: Names are ranks within this many groups of equal hash, so that no single task has to rank them all.
 NAME_GROUPS = 4096

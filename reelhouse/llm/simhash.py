@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from reelhouse.llm.tables import linked_groups, number_rows, spare_name, stored, text_of
+from reelhouse.llm.tables import number_rows, spare_name, text_of
+from reelhouse.operators.groups import linked_groups
+from reelhouse.sources.warehouse import stored
 
 SEED = 42
 LEAF = 16

@@ -1,12 +1,10 @@
-"""Helpers shared by the corpus operators: row identities, stored intermediate tables, groups of linked ids."""
+"""Helpers shared by the corpus operators: column names, row identities, texts."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.session import fresh_dir
-
 
 def spare_name(df: DataFrame, base: str) -> str:
     """A column name starting with ``base`` that ``df`` does not use yet."""
@@ -29,47 +27,3 @@ def number_rows(df: DataFrame, name: str) -> DataFrame:
 def text_of(df: DataFrame, column: str) -> Column:
     """The text column as string, with null as the empty text."""
     return F.coalesce(df[column].cast("string"), F.lit(""))
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written to a fresh table in the session's shared folder and read back.
-
-    This cuts the lineage: if an executor is lost later, only the steps after
-    the table run again.
-    """
-    path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def linked_groups(links: DataFrame) -> DataFrame:
-    """Connected components of a graph given as links between longs ``a`` and ``b``.
-
-    Returns (node, root) for every node that has a link, with the smallest
-    node of its component as root. Each round points every node at the
-    smallest of its neighbours, first from above and then from below, until
-    each component is a star around its root; the number of rounds grows with
-    the logarithm of the component's size. No node's neighbours are gathered
-    in one place: minima are aggregates, and rows meet them in a join.
-    """
-    edges = stored(
-        links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links"
-    )
-    seen = None
-    while True:
-        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
-                edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
-            )
-        seen = state
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        above = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        lowest = above.groupBy("a").agg(F.min("b").alias("low"))
-        below = above.join(lowest, "a")
-        edges = stored(
-            below.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-            .unionByName(lowest.withColumnRenamed("low", "b")).distinct(),
-            "links",
-        )

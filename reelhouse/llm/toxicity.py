@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from reelhouse.llm.tables import stored, text_of
+from reelhouse.llm.tables import text_of
+from reelhouse.sources.warehouse import stored
 
 #: A score from here on counts as toxic.
 CUT = 0.3

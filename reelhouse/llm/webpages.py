@@ -13,7 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.tables import number_rows, spare_name, stored, text_of
+from reelhouse.llm.tables import number_rows, spare_name, text_of
+from reelhouse.sources.warehouse import stored
 
 #: So many pages at most teach a host's wrapper.
 SAMPLE_PAGES = 8
