@@ -129,32 +129,21 @@ def enrich_imdb(
 ) -> DataFrame:
     """Movie dimension with the title database's columns and fallbacks.
 
-    One row per input row. Each extract is first narrowed to the titles the
-    dimension links to; basics, ratings and the first director are then left
-    joined on ``imdb_tconst`` (the three joins share one partitioning of the
-    dimension when they shuffle), and only then are names joined, for the
-    directors of the dimension's own titles rather than of every title in
-    the crew extract. Release year falls back to the start year and genres to
-    the title database's genres; neither overwrites a known value.
+    One row per input row. Basics, ratings and the first director are left
+    joined on ``imdb_tconst``; the three joins share one partitioning of the
+    dimension when they shuffle. Names are joined last, for the directors of
+    the dimension's own titles rather than of every title in the crew extract.
+    Each extract is read once. Release year falls back to the start year and
+    genres to the title database's genres; neither overwrites a known value.
     """
     base = drop_existing(dim_movie, schemas.IMDB_COLUMNS)
     original_year = "release_year" in base.columns
     base = base.withColumn("imdb_tconst", imdb_tconst("imdbId"))
     base_cols = base.columns
 
-    # The extracts cover every title of the title database; first keep only
-    # the titles the dimension links to. The key set is small next to the
-    # extracts, so this semi-join can run map-side, and the reduced extracts
-    # are then small enough for the left joins to broadcast them.
-    titles = base.select("imdb_tconst").where(F.col("imdb_tconst").isNotNull()).distinct()
-    basics = imdb_basics(title_basics).join(titles, "imdb_tconst", "left_semi")
-    ratings = imdb_ratings(title_ratings).join(titles, "imdb_tconst", "left_semi")
-    crew = crew_first_directors(title_crew).join(titles, "imdb_tconst", "left_semi")
-    people = crew.select("director_ids").where(F.col("director_ids").isNotNull()).distinct()
-    names = person_names(name_basics).join(people, "director_ids", "left_semi")
-
-    joined = left_join_skipping_null_keys(base, [basics, ratings, crew], "imdb_tconst")
-    joined = left_join_spreading_keys(joined, names, "director_ids")
+    extracts = [imdb_basics(title_basics), imdb_ratings(title_ratings), crew_first_directors(title_crew)]
+    joined = left_join_skipping_null_keys(base, extracts, "imdb_tconst")
+    joined = left_join_spreading_keys(joined, person_names(name_basics), "director_ids")
 
     if original_year:
         joined = joined.withColumn("release_year", F.coalesce("release_year", "imdb_start_year"))

@@ -9,7 +9,7 @@ Shares are unrounded and null when the denominator is 0.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -106,6 +106,30 @@ def imdb_coverage(enriched: DataFrame) -> DataFrame:
     )
 
 
+def filter_summary_of_activity(dim_movie: DataFrame, stats: DataFrame, kept: Column) -> DataFrame:
+    """:func:`filter_summary` in one pass, before anything is pruned.
+
+    ``stats`` has one row per movie of the fact, whose ``active_months`` is the
+    movie's number of fact rows; ``kept`` is the keep condition over dimension
+    rows with their statistics.
+    """
+    joined = dim_movie.withColumn("in_dim", F.lit(1)).join(stats, "movie_key", "full")
+    for c in ("total_ratings", "active_months"):
+        joined = joined.withColumn(c, F.coalesce(c, F.lit(0)))
+    movies = joined.groupBy("movie_key").agg(
+        F.count("in_dim").alias("rows"),
+        F.count_if(F.col("in_dim").isNotNull() & kept).alias("kept_rows"),
+        F.max("active_months").alias("facts"),
+    )
+    c = movies.agg(
+        _long(F.sum("rows")).alias("movies_before"),
+        _long(F.sum("kept_rows")).alias("movies_after"),
+        _long(F.sum("facts")).alias("facts_before"),
+        _long(F.sum(F.when(F.col("kept_rows") > 0, F.col("facts")))).alias("facts_after"),
+    )
+    return _with_removed(c)
+
+
 def filter_summary(
     dim_before: DataFrame, fact_before: DataFrame, dim_after: DataFrame, fact_after: DataFrame
 ) -> DataFrame:
@@ -123,7 +147,11 @@ def filter_summary(
         _long(F.sum("fb")).alias("facts_before"),
         _long(F.sum("fa")).alias("facts_after"),
     )
-    return c.select(
+    return _with_removed(c)
+
+
+def _with_removed(counts: DataFrame) -> DataFrame:
+    return counts.select(
         "movies_before",
         "movies_after",
         (F.col("movies_before") - F.col("movies_after")).alias("movies_removed"),

@@ -2,10 +2,8 @@
 
 Only the (movie, month) pairs the new events touch are recomputed, from all
 of their events old and new; every other fact row is kept as it is and new
-pairs are inserted. The touched pairs are few compared with the history, so
-the history is narrowed to them with a semi-join before it is aggregated;
-when the event history is stored partitioned by month, the touched months
-also prune the scan.
+pairs are inserted. The history is reduced by movie and month before it meets
+the touched pairs, so a movie with a large share of all events sends few rows.
 """
 
 from __future__ import annotations
@@ -24,13 +22,6 @@ def touched_keys(new_ratings: DataFrame, new_tags: DataFrame) -> DataFrame:
     return r.unionByName(t).distinct()
 
 
-def _events_of(events: DataFrame, keys: DataFrame) -> DataFrame:
-    keyed = events.withColumn("movie_key", F.col("movieId")).withColumn(
-        "month_key", month_key(month_start("timestamp"))
-    )
-    return keyed.join(keys, ["movie_key", "month_key"], "left_semi").drop("movie_key", "month_key")
-
-
 def refresh_fact(
     fact: DataFrame,
     all_ratings: DataFrame,
@@ -41,10 +32,10 @@ def refresh_fact(
     """Upsert the fact by (movie_key, month_key) with the new events.
 
     ``all_ratings`` and ``all_tags`` hold the whole history including the new
-    events; only their rows of touched pairs are read back into the plan.
+    events.
     """
     keys = touched_keys(new_ratings, new_tags)
-    recomputed = activity.fact_movie_month(_events_of(all_ratings, keys), _events_of(all_tags, keys))
+    recomputed = activity.fact_movie_month(all_ratings, all_tags).join(keys, ["movie_key", "month_key"], "left_semi")
     kept = fact.join(keys, ["movie_key", "month_key"], "left_anti")
     return kept.unionByName(recomputed.select(*fact.columns))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators.catalog import typed_links
 from reelhouse.operators.groups import linked_groups
-from reelhouse.streaming.fact_stream import fact_from_partials
+from reelhouse.streaming.fact_stream import add_up, fact_of_sums
 
 
 def title_links(links: DataFrame) -> DataFrame:
@@ -36,11 +36,12 @@ def title_keys(links: DataFrame, *others: DataFrame) -> DataFrame:
     )
 
 
-def fact_title_month(partials: DataFrame, keys: DataFrame) -> DataFrame:
-    """The monthly fact per title from exact partial sums per movie and month.
+def fact_title_month(sums: DataFrame, keys: DataFrame) -> DataFrame:
+    """The monthly fact per title from exact sums per movie and month.
 
     Events are summed before they meet the keys, so a much rated movie joins
     with one row per month, and a title's mean is that of all its ratings.
     """
-    titled = partials.join(keys.withColumnRenamed("movieId", "movie_key"), "movie_key").drop("movie_key")
-    return fact_from_partials(titled.withColumnRenamed("title_key", "movie_key")).withColumnRenamed("movie_key", "title_key")
+    titled = sums.join(keys.withColumnRenamed("movieId", "movie_key"), "movie_key").drop("movie_key")
+    per_title = add_up(titled.withColumnRenamed("title_key", "movie_key"))
+    return fact_of_sums(per_title).withColumnRenamed("movie_key", "title_key")

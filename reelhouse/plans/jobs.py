@@ -241,17 +241,7 @@ class WarehouseBuild:
 
     def _stored_fetches(self) -> DataFrame | None:
         """Lookup answers stored by earlier runs of this build (complete batches only)."""
-        root = self.path("tmdb", "fetches")
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(root)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(p):
-            return None
-        done = [
-            s.getPath().toString()
-            for s in fs.listStatus(p)
-            if s.isDirectory() and store.is_complete(self.spark, s.getPath().toString())
-        ]
+        done = store.complete_folders(self.spark, self.path("tmdb", "fetches"))
         if not done:
             return None
         return self.spark.read.parquet(*done).select(*details.FETCH_LOG_SCHEMA.fieldNames())

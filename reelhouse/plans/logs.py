@@ -13,7 +13,7 @@ from reelhouse.plans import sql_rules
 from reelhouse.session import fresh_dir
 from reelhouse.sources import warehouse as store
 from reelhouse.sources.tables import Inputs
-from reelhouse.streaming.fact_stream import event_partials
+from reelhouse.streaming.fact_stream import event_sums
 
 
 def quarantine_activity(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -45,7 +45,7 @@ def merge_duplicate_titles(spark: SparkSession, root: str, out: str | None = Non
     i = Inputs(spark, root)
     store.write_parquet(titles.title_keys(i.links, i.ratings, i.tags), f"{out}/title_keys")
     keys = spark.read.parquet(f"{out}/title_keys")
-    store.write_parquet(titles.fact_title_month(event_partials(i.ratings, i.tags), keys), f"{out}/fact_title_month")
+    store.write_parquet(titles.fact_title_month(event_sums(i.ratings, i.tags), keys), f"{out}/fact_title_month")
     return spark.read.parquet(f"{out}/fact_title_month")
 
 

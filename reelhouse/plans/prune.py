@@ -60,12 +60,9 @@ def pruned_fact(spark: SparkSession, root: str) -> DataFrame:
 
 def filter_summary(spark: SparkSession, root: str) -> DataFrame:
     """Movie and fact rows before and after pruning."""
-    return quality.filter_summary(
-        imdb.enrich_imdb(spark, root),
-        base.fact_movie_month(spark, root),
-        kept_enriched_movies(spark, root),
-        pruned_fact(spark, root),
-    )
+    movies = imdb.enrich_imdb(spark, root)
+    stats = activity.movie_activity_stats(base.fact_movie_month(spark, root))
+    return quality.filter_summary_of_activity(movies, stats, pruning.activity_predicate(movies))
 
 
 def prune_dim_date_for(spark: SparkSession, root: str, kept_movie_keys: DataFrame) -> DataFrame:

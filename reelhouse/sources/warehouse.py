@@ -93,6 +93,15 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(marker))
 
 
+def complete_folders(spark: SparkSession, parent: str) -> list[str]:
+    """The folders directly under ``parent`` that hold a completed write, in name order."""
+    p, fs = _path(spark, parent)
+    if not fs.exists(p):
+        return []
+    folders = [s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory()]
+    return sorted(f for f in folders if is_complete(spark, f))
+
+
 def _path(spark: SparkSession, path: str):
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -1,22 +1,22 @@
 """The movie-by-month fact maintained from rating and tag event streams.
 
-Design: every micro-batch reduces its own events to exact partial sums per
-(movie, month): rating rows, the sum and count of usable ratings, and tag
-rows. Those partials are upserted into the fact table under the batch id.
-The current fact is the sum of all partials per key, with the mean rounded
-from the exact sums, so it equals the batch fact over the same events.
+Every micro-batch reduces its own events to exact partial sums per (movie,
+month): rating rows, the sum and count of usable ratings, and tag rows. These
+are added to the stored sums of the months they touch, and those months are
+written anew; all other months stay as they are. The table so has one current
+row per movie and month, and the mean is rounded from exact sums, so the fact
+equals the batch fact over the same events.
 
 Why this shape:
-  * No streaming state store: late events (months late) are just more
-    partials for their key, so nothing is dropped and no watermark is needed,
-    and state never has to hold the whole fact.
-  * Exactly once: the stream's checkpoint replays an unfinished batch with
-    the same id and the same events, and the batch's write replaces its own
-    partition (dynamic partition overwrite), so a restart neither loses nor
-    double-counts events.
-  * Each batch writes only the keys it touched. Reading merges partials with
-    map-side partial aggregation; :func:`compact_fact` folds them into one
-    snapshot partition when the log grows long.
+  * No streaming state store: late events (months late) change the stored sums
+    of their month, so nothing is dropped and no watermark is needed.
+  * Exactly once: months are written into a folder named for the micro-batch.
+    The stream's checkpoint replays an unfinished batch with the same number
+    and the same events; the replay starts from the folders before it and
+    replaces its own, so a restart neither loses nor double-counts events.
+  * Readers take each month from the newest completed folder that has it, and
+    so never see half a batch. :func:`compact_fact` copies the current rows
+    into a new table when many old versions have gathered.
 """
 
 from __future__ import annotations
@@ -26,8 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelhouse.functions import month_key, month_start, round_rating
+from reelhouse.sources import warehouse as store
 
-PARTIAL_COLUMNS = ["movie_key", "month_key", "rating_rows", "rating_sum", "rated", "tag_rows"]
+SUMS = ["rating_rows", "rating_sum", "rated", "tag_rows"]
+_TABLE = "movie_key bigint, rating_rows bigint, rating_sum double, rated bigint, tag_rows bigint, batch bigint, month_key bigint"
 
 
 def _events(ratings: DataFrame, tags: DataFrame) -> DataFrame:
@@ -47,8 +49,8 @@ def _events(ratings: DataFrame, tags: DataFrame) -> DataFrame:
     )
 
 
-def partials_of_events(events: DataFrame) -> DataFrame:
-    """Exact per-(movie, month) partial sums of marked events."""
+def sums_of_events(events: DataFrame) -> DataFrame:
+    """Exact per-(movie, month) sums of marked events."""
     keyed = events.select(
         F.col("movieId").alias("movie_key"),
         month_key(month_start("timestamp")).alias("month_key"),
@@ -63,39 +65,54 @@ def partials_of_events(events: DataFrame) -> DataFrame:
     )
 
 
-def event_partials(ratings: DataFrame, tags: DataFrame) -> DataFrame:
-    """Exact per-(movie, month) partial sums of a set of rating and tag events."""
-    return partials_of_events(_events(ratings, tags))
+def event_sums(ratings: DataFrame, tags: DataFrame) -> DataFrame:
+    """Exact per-(movie, month) sums of a set of rating and tag events."""
+    return sums_of_events(_events(ratings, tags))
 
 
-def fact_from_partials(partials: DataFrame) -> DataFrame:
-    """The fact table from any number of partial-sum rows per key."""
-    merged = partials.groupBy("movie_key", "month_key").agg(
-        F.sum("rating_rows").alias("rating_rows"),
-        F.sum("rating_sum").alias("rating_sum"),
-        F.sum("rated").alias("rated"),
-        F.sum("tag_rows").alias("tag_rows"),
-    )
-    return merged.select(
+def add_up(sums: DataFrame) -> DataFrame:
+    """One row of sums per movie and month from any number of them."""
+    return sums.groupBy("movie_key", "month_key").agg(*[F.sum(c).alias(c) for c in SUMS])
+
+
+def fact_of_sums(sums: DataFrame) -> DataFrame:
+    """The fact's columns from one row of sums per movie and month."""
+    return sums.select(
         "movie_key",
         "month_key",
-        F.col("rating_rows").cast("long").alias("rating_count"),
+        F.col("rating_rows").alias("rating_count"),
         round_rating(F.try_divide(F.col("rating_sum"), F.col("rated"))).alias("avg_rating"),
-        F.col("tag_rows").cast("long").alias("tag_count"),
+        F.col("tag_rows").alias("tag_count"),
     )
 
 
-def _upsert_batch(table_path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(table_path)
-        )
+def current_sums(spark: SparkSession, table_path: str, before: int | None = None) -> DataFrame:
+    """One row of running sums per movie and month, as of the batches below ``before`` (all by default)."""
+    folders = [
+        f for f in store.complete_folders(spark, table_path) if before is None or int(f.rsplit("=", 1)[1]) < before
+    ]
+    if not folders:
+        return spark.createDataFrame([], _TABLE).drop("batch")
+    versions = spark.read.schema(_TABLE).option("basePath", table_path).parquet(*folders)
+    newest = versions.groupBy("month_key").agg(F.max("batch").alias("batch"))
+    return versions.join(newest, ["month_key", "batch"]).select("movie_key", "month_key", *SUMS)
+
+
+def _write_months(sums: DataFrame, table_path: str, batch_id: int) -> None:
+    """The given months as one batch's folder; a month's rows go to few files, and large months to several."""
+    months = sums.hint("rebalance", "month_key")
+    months.write.mode("overwrite").partitionBy("month_key").parquet(f"{table_path}/batch={batch_id}")
 
-    return write
+
+def upsert_events(events: DataFrame, table_path: str, batch_id: int) -> None:
+    """Add one micro-batch of marked events to the table. Repeating a batch changes nothing."""
+    new = sums_of_events(events).persist()
+    try:
+        stored = current_sums(events.sparkSession, table_path, before=batch_id)
+        touched = stored.join(new.select("month_key").distinct(), "month_key", "left_semi")
+        _write_months(add_up(touched.unionByName(new)), table_path, batch_id)
+    finally:
+        new.unpersist()
 
 
 def start_fact_stream(
@@ -111,13 +128,12 @@ def start_fact_stream(
     ``checkpoint_path`` keeps the stream's progress; restarting with the same
     path resumes where the stopped query left off.
     """
-    events = _events(ratings_stream, tags_stream)
-    upsert = _upsert_batch(table_path)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        upsert(partials_of_events(batch), batch_id)
-
-    writer = events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_path)
+    table = table_path.rstrip("/")
+    writer = (
+        _events(ratings_stream, tags_stream)
+        .writeStream.foreachBatch(lambda batch, batch_id: upsert_events(batch, table, batch_id))
+        .option("checkpointLocation", checkpoint_path)
+    )
     if query_name:
         writer = writer.queryName(query_name)
     if trigger:
@@ -126,21 +142,15 @@ def start_fact_stream(
 
 
 def read_fact(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current maintained fact: all partials merged per key."""
-    return fact_from_partials(spark.read.parquet(table_path).select(*PARTIAL_COLUMNS))
+    """The current maintained fact, one row per movie and month."""
+    return fact_of_sums(current_sums(spark, table_path.rstrip("/")))
 
 
-def compact_fact(spark: SparkSession, table_path: str, snapshot_path: str) -> DataFrame:
-    """Fold all partials into one snapshot table of partial-sum layout.
+def compact_fact(spark: SparkSession, table_path: str, new_path: str) -> None:
+    """Copy the current rows into a new table without the older versions.
 
-    The snapshot is written to a different location; point readers (or a
-    restarted stream's table) at it once the write has completed.
+    Stop the stream first. Restarted with the same checkpoint and the new
+    path, it goes on from there.
     """
-    partials = spark.read.parquet(table_path).select(*PARTIAL_COLUMNS)
-    folded = partials.groupBy("movie_key", "month_key").agg(
-        *[F.sum(c).alias(c) for c in PARTIAL_COLUMNS[2:]]
-    )
-    folded.withColumn("batch", F.lit(-1).cast("long")).write.mode("overwrite").partitionBy("batch").parquet(
-        snapshot_path
-    )
-    return spark.read.parquet(snapshot_path)
+    last = max(int(f.rsplit("=", 1)[1]) for f in store.complete_folders(spark, table_path.rstrip("/")))
+    _write_months(current_sums(spark, table_path.rstrip("/")), new_path.rstrip("/"), last)

@@ -25,3 +25,9 @@ def test_no_python_evaluation_in_core_views(spark):
     for view in (base.fact_movie_month, base.validate_model, imdb.enrich_imdb, base.movie_activity_stats):
         plan = plan_text(view(spark, root))
         assert "EvalPython" not in plan and "PythonUDF" not in plan, view.__name__
+
+
+def test_enrichment_reads_each_extract_once(spark):
+    plan = plan_text(imdb.enrich_imdb(spark, data_dir("sf0.01")))
+    for table, scans in (("title_basics", 1), ("title_ratings", 1), ("title_crew", 1), ("name_basics", 1), ("movies", 1)):
+        assert plan.count(f"/{table}.parquet") == scans, table

@@ -43,8 +43,20 @@ def test_stream_with_restart_equals_batch_fact(spark, tmp_path):
     expected = activity.fact_movie_month(ratings.unionByName(extra), tags)
     assert sorted(streamed.collect()) == sorted(expected.select(*streamed.columns).collect())
     assert os.path.isdir(ckpt)
-    snapshot = fact_stream.compact_fact(spark, table, str(tmp_path / "snapshot"))
-    assert sorted(fact_stream.fact_from_partials(snapshot).collect()) == sorted(streamed.collect())
+    fact_stream.compact_fact(spark, table, str(tmp_path / "compacted"))
+    assert sorted(fact_stream.read_fact(spark, str(tmp_path / "compacted")).collect()) == sorted(streamed.collect())
+
+
+def test_replayed_batch_changes_nothing_and_keys_stay_unique(spark, tmp_path):
+    ratings, tags = events(spark)
+    table = str(tmp_path / "fact")
+    halves = [fact_stream._events(ratings.where(w), tags.where(w)) for w in ("userId < 20", "userId >= 20")]
+    for number, batch in ((0, halves[0]), (1, halves[1]), (1, halves[1])):
+        fact_stream.upsert_events(batch, table, number)
+    sums = fact_stream.current_sums(spark, table)
+    assert sums.count() == sums.select("movie_key", "month_key").distinct().count()
+    fact = fact_stream.read_fact(spark, table)
+    assert sorted(fact.collect()) == sorted(activity.fact_movie_month(ratings, tags).select(*fact.columns).collect())
 
 
 def test_refresh_upserts_only_touched_months(spark):
