@@ -16,10 +16,12 @@ and a task retried after an executor loss does no harm.
 from __future__ import annotations
 
 import json
+import math
 import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -299,37 +301,52 @@ FETCH_LOG_SCHEMA = T.StructType(
 )
 
 
+def _turns(place: int, places: int, pause_seconds: float) -> Iterator[None]:
+    """Waits for each next turn of one of ``places`` callers that share a rate.
+
+    Time is cut into rounds of one turn per caller, the same for all of them.
+    """
+    length = places * pause_seconds
+    turn = -1
+    while True:
+        if length > 0:
+            turn = max(turn + 1, math.ceil(time.time() / length - place / places))
+            time.sleep(max(0.0, (turn + place / places) * length - time.time()))
+        yield
+
+
 def fetch_details(
     ids: DataFrame,
-    fetch: Callable[[int], tuple[int | None, str | None]],
+    fetch: Callable[[int], tuple],
     partitions: int = 1,
     pause_seconds: float = PAUSE_SECONDS,
 ) -> DataFrame:
     """Look ids up with a caller-supplied ``fetch(id) -> (status, body)``.
 
-    Runs in ``partitions`` parallel tasks; each pauses ``pause_seconds *
-    partitions`` after every call, which keeps the whole job at the service's
-    rate. A status of None means a time out. The result has the fetch-log
-    layout, so :func:`answers_from_log` reads live answers and logged ones the
-    same way. Write it out before anything else reads it: a recomputed
-    partition would call the service again.
+    Runs in ``partitions`` parallel tasks that take turns by the clock, one
+    call every ``pause_seconds`` over the whole job, from the first call on.
+    A status of None means a time out. ``fetch`` may return the time of the
+    answer, with its zone, as a third value; the time of the call counts
+    otherwise. The result has the fetch-log layout, so :func:`answers_from_log`
+    reads live answers and logged ones the same way. Write it out before
+    anything else reads it: a recomputed partition would call the service again.
     """
-    pause = pause_seconds * max(partitions, 1)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        turns = _turns(TaskContext.get().partitionId() % partitions, partitions, pause_seconds)
         for batch in batches:
             rows = []
             for tmdb_id in batch["tmdb_id"].tolist():
-                status, body = fetch(int(tmdb_id))
+                next(turns)
+                status, body, *when = fetch(int(tmdb_id))
                 rows.append(
                     {
                         "tmdb_id": int(tmdb_id),
-                        "fetched_at": pd.Timestamp.now(tz="UTC"),
+                        "fetched_at": pd.Timestamp(when[0] if when else pd.Timestamp.now(tz="UTC")),
                         "http_status": status,
                         "body": body,
                     }
                 )
-                time.sleep(pause)
             out = pd.DataFrame(rows, columns=["tmdb_id", "fetched_at", "http_status", "body"])
             out["http_status"] = out["http_status"].astype("Int32")
             yield out

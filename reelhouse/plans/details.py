@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.operators import details, quality
 from reelhouse.plans import base, sql_rules
+from reelhouse.sources import warehouse as store
 from reelhouse.sources.tables import Inputs
 
 
@@ -45,37 +48,59 @@ def logged_answers(spark: SparkSession, root: str) -> DataFrame:
     return details.answers_from_log(Inputs(spark, root).detail_fetches)
 
 
-def lookup_details(spark: SparkSession, root: str) -> DataFrame:
-    """Answers for the missed ids, served from the recorded lookup log.
+def _look_up(ids: DataFrame, fetch: Callable[[int], tuple], out: str, **pace) -> DataFrame:
+    """Answers for ``ids``, each looked up once.
 
-    Only an id's latest response counts. If its body is torn the id stays
-    unresolved, even if an earlier response was whole.
+    Every response is stored in ``out/responses`` before it is used, and the
+    ids left without an answer are listed in ``out/unresolved_ids``.
     """
-    misses = details_to_fetch(spark, root).where("is_miss")
-    now = details.answers_from_log(details.latest_responses(Inputs(spark, root).detail_fetches))
-    answered, _unresolved = details.lookup_misses(misses, now)
+    spark = ids.sparkSession
+    store.write_parquet(details.fetch_details(ids, fetch, **pace), f"{out}/responses")
+    responses = spark.read.parquet(f"{out}/responses")
+    answered, unresolved = details.lookup_misses(responses, details.answers_from_log(responses))
+    store.write_parquet(unresolved, f"{out}/unresolved_ids")
     return answered
 
 
-def upsert_detail_cache(spark: SparkSession, root: str) -> DataFrame:
+def lookup_details(spark: SparkSession, root: str, fetch: Callable[[int], tuple], out: str, **pace) -> DataFrame:
+    """Answers of the service for needed ids without a stored document.
+
+    ``fetch`` and ``pace`` (partitions, pause_seconds) are those of
+    ``fetch_details``. Responses and unresolved ids are written under ``out``.
+    An id whose response is torn stays unresolved.
+    """
+    return _look_up(details_to_fetch(spark, root).where("is_miss"), fetch, out, **pace)
+
+
+def merged_cache(spark: SparkSession, root: str) -> DataFrame:
     """Stored documents merged with logged answers: latest per id wins."""
     return details.upsert_detail_cache(details.detail_defaults(_current(spark, root)), logged_answers(spark, root))
 
 
-def refresh_details(spark: SparkSession, root: str) -> DataFrame:
-    """Forced refresh of every wanted id: newer answers replace stored ones."""
-    wanted = distinct_tmdb_ids(spark, root)
-    misses = details.details_to_fetch(wanted, details.detail_defaults(_current(spark, root)), force_refresh=True)
-    answered, _unresolved = details.lookup_misses(misses.where("is_miss"), logged_answers(spark, root))
-    stored = details.detail_defaults(_current(spark, root)).join(
+def upsert_detail_cache(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`merged_cache` written as a new version of the cache table, and read back."""
+    return store.stored(merged_cache(spark, root), "detail-cache")
+
+
+def refresh_details(spark: SparkSession, root: str, fetch: Callable[[int], tuple], out: str, **pace) -> DataFrame:
+    """Every wanted id looked up again; newer answers replace stored documents.
+
+    Parameters are those of :func:`lookup_details`. The refreshed documents of
+    the wanted ids are written to ``out/cache`` and read back; an id without an
+    answer keeps its stored document.
+    """
+    wanted = store.stored(distinct_tmdb_ids(spark, root), "wanted-ids")
+    answered = _look_up(wanted, fetch, out, **pace)
+    cached = details.detail_defaults(_current(spark, root)).join(
         wanted.withColumnRenamed("tmdb_id", "cache_id"), "cache_id", "left_semi"
     )
-    return details.upsert_detail_cache(stored, answered)
+    store.write_parquet(details.upsert_detail_cache(cached, answered), f"{out}/cache")
+    return spark.read.parquet(f"{out}/cache")
 
 
 def enrich_tmdb(spark: SparkSession, root: str) -> DataFrame:
     """Base dimension rows with their document's detail columns."""
-    docs = details.flatten_cache(upsert_detail_cache(spark, root))
+    docs = details.flatten_cache(merged_cache(spark, root))
     return details.enrich_tmdb(base.dim_movie_base(spark, root), docs)
 
 
@@ -90,7 +115,7 @@ def unresolved_detail_ids(spark: SparkSession, root: str) -> DataFrame:
     These are the ids a later run must look up again; the detail columns of
     their movies stay null until then.
     """
-    resolved = upsert_detail_cache(spark, root).select("tmdb_id")
+    resolved = merged_cache(spark, root).select("tmdb_id")
     return distinct_tmdb_ids(spark, root).join(resolved, "tmdb_id", "left_anti")
 
 
@@ -134,25 +159,11 @@ needed AS (SELECT DISTINCT tmdbId AS tmdb_id FROM dim_movie WHERE tmdbId IS NOT
 SELECT tmdb_id, tmdb_id NOT IN (SELECT cache_id FROM defaults) AS is_miss FROM needed
 """
 
-LOOKUP_DETAILS_SQL = f"""
-WITH {_R.DIM_MOVIE_BASE_CTE}, {_R.CACHE_CTE},
-needed AS (SELECT DISTINCT tmdbId AS tmdb_id FROM dim_movie WHERE tmdbId IS NOT NULL),
-misses AS (SELECT tmdb_id FROM needed WHERE tmdb_id NOT IN (SELECT cache_id FROM defaults))
-SELECT tmdb_id, fetch_status, answered_at, document FROM answers a WHERE tmdb_id IN (SELECT tmdb_id FROM misses)
-AND answered_at = (SELECT max(fetched_at) FROM detail_fetches f WHERE f.tmdb_id = a.tmdb_id AND f.http_status IN (200, 404))
-"""
-
 UPSERT_DETAIL_CACHE_SQL = f"""
 WITH {_R.CACHE_CTE}
 SELECT * FROM upserted
 """
 
-REFRESH_DETAILS_SQL = f"""
-WITH {_R.DIM_MOVIE_BASE_CTE}, {_R.CACHE_CTE},
-needed AS (SELECT DISTINCT tmdbId AS tmdb_id FROM dim_movie WHERE tmdbId IS NOT NULL)
-SELECT * FROM upserted WHERE tmdb_id IN (SELECT tmdb_id FROM needed)
-"""
-
 _ENRICHED_TMDB_CTE = f"""
 {_R.DIM_MOVIE_BASE_CTE}, {_R.CACHE_CTE},
 flat AS (SELECT {_R.flatten('document', 'tmdb_id AS detail_key', 'tmdb_id')} FROM upserted WHERE {_R.is_object('document')}),

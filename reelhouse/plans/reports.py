@@ -27,7 +27,7 @@ def _published(
     kept = stored(pruning.finalize_dim_movie(active), "movies")
     pruned = pruning.prune_fact(fact, kept)
     if with_tmdb:
-        kept = details.enrich_tmdb(kept, details.flatten_cache(detail_views.upsert_detail_cache(spark, root)))
+        kept = details.enrich_tmdb(kept, details.flatten_cache(detail_views.merged_cache(spark, root)))
     return publish.final_dim_movie(kept), publish.final_fact(pruned)
 
 

@@ -214,3 +214,18 @@ def test_lookup_takes_the_latest_response_even_if_it_is_torn(spark):
     )
     assert [r.tmdb_id for r in details.answers_from_log(details.latest_responses(log)).collect()] == [2]
     assert sorted(r.tmdb_id for r in details.answers_from_log(log).collect()) == [1, 2]
+
+
+def test_callers_share_the_rate_from_the_first_call_on(monkeypatch):
+    clock = [1000.03]
+    monkeypatch.setattr(details.time, "time", lambda: clock[0])
+    monkeypatch.setattr(details.time, "sleep", lambda s: clock.__setitem__(0, clock[0] + s))
+    calls = []
+    for place in range(8):
+        clock[0] = 1000.03
+        turns = details._turns(place, 8, 0.2)
+        for _ in range(3):
+            next(turns)
+            calls.append(clock[0])
+    gaps = [b - a for a, b in zip(sorted(calls), sorted(calls)[1:])]
+    assert len(calls) == 24 and min(gaps) > 0.199
