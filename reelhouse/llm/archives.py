@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.llm.tables import number_rows, text_of
+from reelhouse.llm.tables import key_rows, text_of
 from reelhouse.sources.warehouse import stored
 
 #: Bytes of an archive that one leaf of its tree covers, and children of an inner node.
@@ -30,7 +30,7 @@ def warc_records(pages: DataFrame, archive_pages: int = 1000, id_col: str = "pag
         http,
         F.lit("\r\n\r\n"),
     )
-    rows = number_rows(pages.select(pages[id_col].alias("page_id"), record.alias("record")), "row").select(
+    rows = key_rows(pages.select(pages[id_col].alias("page_id"), record.alias("record")), "row").select(
         "row",
         "page_id",
         F.coalesce(F.floor(F.col("page_id") / archive_pages), F.lit(-1)).alias("archive"),

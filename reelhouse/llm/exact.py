@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.llm.tables import number_rows, spare_name, text_of
+from reelhouse.llm.tables import key_rows, spare_name, text_of
 from reelhouse.sources.warehouse import stored
 
 #: Names are ranks within this many groups of equal hash, so that no single task has to rank them all.
@@ -33,14 +33,14 @@ def exact_copies(
     when they are identical. Blocks travel as SHA-256 digests, and the naming
     fails if two different blocks should ever share one.
 
-    Returns ``row`` (position in the input table), ``doc_id``, ``keep_id`` (the
+    Returns ``row`` (the input row's key), ``doc_id``, ``keep_id`` (the
     largest id of the group), ``group_size``, ``kept`` and ``text_sha256``. Null
     counts as the empty text, which equals other empty texts. Null ids sort
     lowest. If the largest id occurs in several rows of a group, the last of
     these rows stays. Other columns of the input are not looked at.
     """
     digest = F.unhex(F.sha2(F.col("block"), 256))
-    texts = number_rows(docs.select(docs[id_col].alias("doc_id"), text_of(docs, text_col).alias("text")), "row")
+    texts = key_rows(docs.select(docs[id_col].alias("doc_id"), text_of(docs, text_col).alias("text")), "row")
     blocks = texts.select(
         "row", "doc_id", F.sha2("text", 256).alias("text_sha256"), F.col("text").cast("binary").alias("data")
     ).select(
@@ -108,4 +108,4 @@ def without_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """The rows of a stored table that stay when identical texts are reduced to one row, all columns unchanged."""
     row = spare_name(docs, "row")
     kept = exact_copies(docs, id_col, text_col).where("kept").select(F.col("row").alias(row))
-    return number_rows(docs, row).join(kept, row, "left_semi").drop(row)
+    return key_rows(docs, row).join(kept, row, "left_semi").drop(row)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.llm.tables import number_rows, text_of
+from reelhouse.llm.tables import key_rows, text_of
 from reelhouse.sources.warehouse import stored
 
 #: One shingle hash in so many is kept.
@@ -54,7 +54,7 @@ def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
     ordered within ranges of ``ID_RANGE``, and each range passes its first text
     to the range before it.
     """
-    texts = number_rows(
+    texts = key_rows(
         docs.select(docs[id_col].cast("long").alias("doc_id"), text_of(docs, text_col).alias("text")), "row"
     ).withColumn("range", F.coalesce(F.floor(F.col("doc_id") / ID_RANGE), F.lit(-(1 << 62))))
     heads = stored(

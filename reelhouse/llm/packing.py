@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelhouse.llm.tables import number_rows, text_of
+from reelhouse.llm.tables import key_rows, text_of
 from reelhouse.sources.warehouse import stored
 
 SEQUENCE_TOKENS = 4096
@@ -100,8 +100,8 @@ def token_pieces(
             out = pd.DataFrame(rows, columns=["row", "doc_id", "piece", "start", "length", "ids"])
             yield out.assign(doc_id=out["doc_id"].astype(object).where(out["doc_id"].notna(), None))
 
-    texts = number_rows(docs.select(docs[id_col].cast("string").alias("doc_id"), text_of(docs, text_col).alias("text")), "row")
-    pieces = texts.mapInPandas(cut, "row long, doc_id string, piece int, start long, length long, ids binary")
+    texts = key_rows(docs.select(docs[id_col].cast("string").alias("doc_id"), text_of(docs, text_col).alias("text")), "row")
+    pieces = texts.mapInPandas(cut, "row binary, doc_id string, piece int, start long, length long, ids binary")
     return pieces.withColumn("doc_id", F.col("doc_id").cast(docs.schema[id_col].dataType))
 
 
@@ -153,7 +153,7 @@ def pack(pieces: DataFrame, limit: int = SEQUENCE_TOKENS, group_pieces: int = GR
             {"row": group["row"], "piece": group["piece"], "sequence_id": group["group"] * (1 << 32) + bins, "offset": offsets}
         )
 
-    return dealt.groupBy("group").applyInPandas(fill, "row long, piece int, sequence_id long, offset long")
+    return dealt.groupBy("group").applyInPandas(fill, "row binary, piece int, sequence_id long, offset long")
 
 
 def packed_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.tables import number_rows, text_of
+from reelhouse.llm.tables import key_rows, text_of
 from reelhouse.sources.warehouse import stored
 
 #: Rolling hashes cover so many bytes, and the smallest of so many successive ones triggers a phrase.
@@ -60,7 +60,7 @@ def repeated_starts(texts: DataFrame, length: int = 400) -> DataFrame:
     shared by different ranges, one of each kind is cut into cells and judged
     in the same way, and where cells differ too, each single string is counted.
     """
-    columns = "row long, first int, end int, trigger int, key long, whole long"
+    columns = "row binary, first int, end int, trigger int, key long, whole long"
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -82,7 +82,7 @@ def repeated_starts(texts: DataFrame, length: int = 400) -> DataFrame:
     shared = kinds.groupBy("key").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("key")
     wanted = kinds.join(shared, "key").groupBy("at.row").agg(F.collect_list(F.struct("at.first", "at.end", "at.trigger", "n")).alias("ranges"))
 
-    cell_columns = "row long, first int, end int, n long, core long, whole long, data binary"
+    cell_columns = "row binary, first int, end int, n long, core long, whole long, data binary"
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -113,11 +113,11 @@ def repeated_starts(texts: DataFrame, length: int = 400) -> DataFrame:
                     for row, first, n, data in zip(batch["row"], batch["first"], batch["n"], batch["data"])
                     for k in range(len(data) - length + 1)
                 ],
-                "row long, first int, n long, string long, check long",
+                "row binary, first int, n long, string long, check long",
             )
 
     mixed = cells.join(cores, "core", "left_semi").select("row", "first", "n", "data")
-    strings = stored(mixed.mapInPandas(single, "row long, first int, n long, string long, check long"), "strings")
+    strings = stored(mixed.mapInPandas(single, "row binary, first int, n long, string long, check long"), "strings")
     twice = strings.groupBy("string", "check").agg(F.sum("n").alias("total")).where("total > 1")
     alone = strings.where("n = 1").join(twice, ["string", "check"], "left_semi").select("row", "first", (F.col("first") + 1).alias("end"))
     return settled.unionByName(repeated).unionByName(alone)
@@ -133,10 +133,10 @@ def without_repeated_passages(docs: DataFrame, length: int = 400, id_col: str =
     remaining UTF-8 bytes, which may end within a character. Null texts are
     empty; texts shorter than ``length`` stay whole.
     """
-    texts = number_rows(docs.select(docs[id_col].cast("string").alias("doc_id"), text_of(docs, text_col).cast("binary").alias("data")), "row")
+    texts = key_rows(docs.select(docs[id_col].cast("string").alias("doc_id"), text_of(docs, text_col).cast("binary").alias("data")), "row")
     starts = repeated_starts(texts.select("row", "data"), length)
     found = starts.groupBy("row").agg(F.collect_list(F.struct("first", "end")).alias("starts"))
-    result = "row long, doc_id string, n_bytes long, spans array<struct<first:int,end:int>>, kept binary"
+    result = "row binary, doc_id string, n_bytes long, spans array<struct<first:int,end:int>>, kept binary"
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

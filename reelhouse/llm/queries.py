@@ -7,8 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import exact, fingerprints, mixing, packing, passages, shards, simhash, toxicity, webpages
-from reelhouse.llm.tables import number_rows
+from reelhouse.llm import (
+    exact,
+    fingerprints,
+    infilling,
+    mixing,
+    packing,
+    passages,
+    quality,
+    shards,
+    simhash,
+    toxicity,
+    webpages,
+    whitening,
+)
+from reelhouse.llm.tables import key_rows
 from reelhouse.sources.tables import table_path
 
 
@@ -65,7 +78,7 @@ def near_identical_texts(spark: SparkSession, root: str) -> DataFrame:
 def document_mixture(spark: SparkSession, root: str) -> DataFrame:
     """Every document's chance to enter the training mixture, and whether it does."""
     docs = _read(spark, root, "documents")
-    ids = number_rows(docs.select("doc_id"), "row")
+    ids = key_rows(docs.select("doc_id"), "row")
     return ids.join(mixing.mixture(docs), "row").drop("row")
 
 
@@ -104,3 +117,32 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's quality, by a model that never saw the labels of the held-out fifth."""
+    docs = _read(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = quality.learn_quality(docs, _read(spark, root, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= quality.CUT).cast("int"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding along the eight directions in which embeddings differ most, one row per direction."""
+    white = whitening.whitened_vectors(_read(spark, root, "embeddings"), "embedding", "vec_id")
+    along = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "along")
+    return white.select("vec_id", "n", "deviation", "identity_error", along).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        "n",
+        "deviation",
+        "along.whitened",
+        "along.explained",
+        "identity_error",
+    )
+
+
+def infilling_forms(spark: SparkSession, root: str) -> DataFrame:
+    """How every document is rearranged for fill-in-the-middle training, with digests that prove it can be undone."""
+    return infilling.rearrangement_digests(_read(spark, root, "documents")).drop("row")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.llm.tables import number_rows, text_of
+from reelhouse.llm.tables import key_rows, text_of
 
 #: What one shuffled bucket may hold, in bytes of text.
 BUCKET_BYTES = 16 << 20
@@ -17,7 +17,7 @@ def shuffle_into_shards(
     """All records of a stored table in random order, dealt to ``shards`` shards.
 
     The first pass scatters the records over buckets of about ``bucket_bytes``
-    by a seeded hash of their position, so that copies and records of one
+    by a seeded hash of their key, so that copies and records of one
     source go everywhere. The second applies a Fisher-Yates shuffle to each
     bucket. The buckets laid end to end are the new order; position modulo
     ``shards`` is the shard, so row counts differ by one at most.
@@ -30,7 +30,7 @@ def shuffle_into_shards(
     the same table, seed and number of shuffle partitions.
     """
     size = F.octet_length(text_of(docs, text_col)).cast("long") + 1
-    records = number_rows(docs.select(size.alias("size"), F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("record")), "row")
+    records = key_rows(docs.select(size.alias("size"), F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("record")), "row")
     total = records.agg(F.sum("size")).first()[0] or 1
     bucket = F.pmod(F.xxhash64(F.col("row"), F.lit(seed)), F.lit(-(-total // bucket_bytes)))
     scattered = records.withColumn("bucket", bucket)
@@ -42,9 +42,9 @@ def shuffle_into_shards(
     in_order = F.array_sort(
         "records", lambda a, b: F.when(a["row"] < b["row"], -1).when(a["row"] > b["row"], 1).otherwise(0)
     )
-    shuffled = scattered.groupBy("bucket").agg(F.collect_list(F.struct("row", "size", "record")).alias("records")).select(
-        "bucket", F.shuffle(in_order, seed).alias("records")
-    )
+    gathered = scattered.groupBy("bucket").agg(F.collect_list(F.struct("row", "size", "record")).alias("records"))
+    # A task draws for its buckets in turn, so these come in order: a repeated task then shuffles them alike.
+    shuffled = gathered.sortWithinPartitions("bucket").select("bucket", F.shuffle(in_order, seed).alias("records"))
     place = F.col("start") + F.col("at")
     return (
         shuffled.join(starts, "bucket")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from reelhouse.llm.tables import number_rows, spare_name, text_of
+from reelhouse.llm.tables import key_rows, spare_name, text_of
 from reelhouse.operators.groups import linked_groups
 from reelhouse.sources.warehouse import stored
 
@@ -190,7 +190,7 @@ def near_copies(
     ``component_id`` unless a group has no other, and stay only then.
     """
     read = stored(
-        number_rows(docs.select(docs[id_col].alias("doc_id"), text_of(docs, text_col).alias("text")), "row").select(
+        key_rows(docs.select(docs[id_col].alias("doc_id"), text_of(docs, text_col).alias("text")), "row").select(
             "row", "doc_id", fingerprints(F.col("text"), words).alias("fingerprint")
         ),
         "fingerprints",
@@ -216,4 +216,4 @@ def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """The rows of a stored table that stay when each group of near copies is reduced to one, columns unchanged."""
     row = spare_name(docs, "row")
     kept = near_copies(docs, id_col, text_col).where("kept").select(F.col("row").alias(row))
-    return number_rows(docs, row).join(kept, row, "left_semi").drop(row)
+    return key_rows(docs, row).join(kept, row, "left_semi").drop(row)

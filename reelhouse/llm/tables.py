@@ -14,14 +14,15 @@ def spare_name(df: DataFrame, base: str) -> str:
     return base
 
 
-def number_rows(df: DataFrame, name: str) -> DataFrame:
-    """``df`` with a unique long per row.
+def key_rows(df: DataFrame, name: str) -> DataFrame:
+    """``df``, read from stored files, with 16 bytes in column ``name`` that tell each row from all others.
 
-    The numbers come from the position in the input, so reading the same
-    stored table again gives each row the same number. Input that is not a
-    stored table should be written to one first.
+    They hold a hash of the file's path and the row's place in that file. So
+    another read of the same table gives each row the same key, however many
+    cores there are and however the files are split. Keys of one file sort in row order.
     """
-    return df.withColumn(name, F.monotonically_increasing_id())
+    place = F.xxhash64("_metadata.file_path"), F.col("_metadata.row_index")
+    return df.withColumn(name, F.unhex(F.concat(*[F.lpad(F.hex(part), 16, "0") for part in place])))
 
 
 def text_of(df: DataFrame, column: str) -> Column:

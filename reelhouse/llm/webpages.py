@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.tables import number_rows, spare_name, text_of
+from reelhouse.llm.tables import spare_name, text_of
 from reelhouse.sources.warehouse import stored
 
 #: So many pages at most teach a host's wrapper.
@@ -179,8 +179,8 @@ def extract(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> D
     """
     host, name = spare_name(pages, "host"), spare_name(pages, "main_text")
     of_host = F.lower(F.coalesce(F.regexp_extract(pages[url_col].cast("string"), r"^\w+://([^/?#]+)", 1), F.lit("")))
-    hosted = number_rows(pages.select(of_host.alias("host"), text_of(pages, html_col).alias("html")), "row")
-    draw = F.xxhash64("row")
+    hosted = pages.select(of_host.alias("host"), text_of(pages, html_col).alias("html"))
+    draw = F.xxhash64("html")
     sample = hosted.groupBy("host", F.pmod(draw, F.lit(SAMPLE_PAGES)).alias("seat")).agg(
         F.min(F.struct(draw.alias("draw"), "html"))["html"].alias("html")
     )
