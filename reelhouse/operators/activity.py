@@ -160,6 +160,13 @@ def dim_date_from_fact(fact: DataFrame) -> DataFrame:
     return dim_date_from_months(months)
 
 
+def add_months(dim_date: DataFrame, new_ratings: DataFrame, new_tags: DataFrame) -> DataFrame:
+    """The month dimension with the new events' unseen months inserted."""
+    months = [log.select(month_start("timestamp").alias("month_start")) for log in (new_ratings, new_tags)]
+    added = dim_date_from_months(months[0].unionByName(months[1])).join(dim_date.select("month_key"), "month_key", "left_anti")
+    return dim_date.unionByName(added.select(*dim_date.columns))
+
+
 def movie_activity_stats(fact: DataFrame) -> DataFrame:
     """Whole-history totals per movie from a fact table.
 

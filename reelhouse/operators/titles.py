@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators.catalog import typed_links
 from reelhouse.operators.groups import linked_groups
-from reelhouse.streaming.fact_stream import add_up, fact_of_sums
+from reelhouse.operators.monthly_sums import add_up, fact_of_sums
 
 
 def title_links(links: DataFrame) -> DataFrame:

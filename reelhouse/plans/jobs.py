@@ -25,13 +25,14 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse import schemas
-from reelhouse.operators import activity, catalog, details, pruning, publish, quality
+from reelhouse.operators import activity, catalog, details, monthly_sums, pruning, publish, quality
+from reelhouse.sources import delimited, sums_log
 from reelhouse.sources import warehouse as store
 from reelhouse.sources.tables import Inputs
 from reelhouse.plans import sql_rules
@@ -124,12 +125,15 @@ class WarehouseBuild:
 
     # -- stages ------------------------------------------------------------
 
-    def base(self, inputs: RawInputs) -> StageResult:
-        """Activity, both dimensions, the fact and monthly staging."""
+    def base(self, inputs: RawInputs, monthly: DataFrame | None = None) -> StageResult:
+        """Activity, both dimensions, the fact and monthly staging.
+
+        ``monthly`` gives the activity where it is known already.
+        """
         first = self.write_all(
             "base",
             {
-                "activity": (activity.monthly_activity(inputs.ratings, inputs.tags), None),
+                "activity": (monthly if monthly is not None else activity.monthly_activity(inputs.ratings, inputs.tags), None),
                 "dim_movie": (catalog.dim_movie_base(inputs.movies, inputs.links), None),
             },
         )
@@ -258,12 +262,8 @@ class WarehouseBuild:
         )
         final_movie, final_date, final_fact = final["dim_movie"], final["dim_date"], final["fact_movie_month"]
 
-        def export(name: str, df: DataFrame) -> None:
-            order = publish.PUBLISHED_ORDER[name]
-            self._make(self.path("export", name), df, lambda out, to: store.write_csv(publish.ordered_export(out, order), to, single_file))
-
         with ThreadPoolExecutor(max_workers=3) as pool:
-            for f in [pool.submit(export, name, df) for name, df in final.items()]:
+            for f in [pool.submit(self.export, name, df, single_file) for name, df in final.items()]:
                 f.result()
         checks = self.report("publish", "validate_model", quality.validate_model(final_movie, final_date, final_fact))
         return StageResult(
@@ -271,6 +271,11 @@ class WarehouseBuild:
             {"validate_model": checks},
         )
 
+    def export(self, name: str, df: DataFrame, single_file: bool = False) -> None:
+        """One final table as sorted delimited text."""
+        order = publish.PUBLISHED_ORDER[name]
+        self._make(self.path("export", name), df, lambda out, to: store.write_csv(publish.ordered_export(out, order), to, single_file))
+
     # -- the whole build ---------------------------------------------------
 
     def run(
@@ -283,10 +288,18 @@ class WarehouseBuild:
         fetch_partitions: int = 1,
         stop_after: str | None = None,
         fetch_chunks: int = 1,
+        force_refresh: bool = False,
+        single_file: bool = False,
+        monthly: DataFrame | None = None,
     ) -> dict[str, StageResult]:
-        """Run the stages in order; ``stop_after`` ends the build after a stage."""
+        """Run the stages in order; ``stop_after`` ends the build after a stage.
+
+        ``force_refresh`` looks every wanted id up again, ``single_file`` exports each
+        final table as one file, and ``monthly`` is that of :meth:`base`.
+        """
         results: dict[str, StageResult] = {}
-        b = self.base(inputs)
+        inputs = self._with_stored_rows(inputs)
+        b = self.base(inputs, monthly)
         results["base"] = b
         dim_movie = b.tables["dim_movie"]
         if stop_after == "base":
@@ -302,13 +315,31 @@ class WarehouseBuild:
         if stop_after == "prune":
             return results
         if with_tmdb:
-            results["tmdb"] = self.tmdb(dim_movie, inputs, fetch, fetch_partitions, fetch_chunks=fetch_chunks)
+            results["tmdb"] = self.tmdb(
+                dim_movie, inputs, fetch, fetch_partitions, force_refresh=force_refresh, fetch_chunks=fetch_chunks
+            )
             dim_movie = results["tmdb"].tables["dim_movie"]
         if stop_after == "tmdb":
             return results
-        results["publish"] = self.publish(dim_movie, p.tables["dim_date"], p.tables["fact_movie_month"])
+        results["publish"] = self.publish(dim_movie, p.tables["dim_date"], p.tables["fact_movie_month"], single_file)
         return results
 
+    def _with_stored_rows(self, inputs: RawInputs) -> RawInputs:
+        """Inputs that hold rows in memory, stored under a digest of these rows.
+
+        A rerun then recognises equal rows as it recognises unchanged files.
+        """
+        if not self.resume or not isinstance(inputs, RawInputs):
+            return inputs
+        held = {}
+        for name, df in vars(inputs).items():
+            if df is not None and not store.only_files(df):
+                path = self.path("inputs", f"{name}-{store.content_digest(df)}")
+                if not store.is_complete(self.spark, path):
+                    store.write_parquet(df, path)
+                held[name] = self.spark.read.schema(df.schema).parquet(path)
+        return replace(inputs, **held)
+
 
 def cache_rows_as_defaults(cache_rows: DataFrame | None) -> DataFrame:
     """Stored documents in the layout the cache upsert reads.
@@ -359,10 +390,12 @@ def build_warehouse(
     resume: bool = True,
     stop_after: str | None = None,
     fetch_chunks: int = 1,
+    force_refresh: bool = False,
+    single_file: bool = False,
 ) -> dict[str, StageResult]:
     """One entry point for the whole build: inputs, output root, thresholds."""
     return WarehouseBuild(spark, out_root, resume).run(
-        inputs, thresholds, with_imdb, with_tmdb, fetch, fetch_partitions, stop_after, fetch_chunks
+        inputs, thresholds, with_imdb, with_tmdb, fetch, fetch_partitions, stop_after, fetch_chunks, force_refresh, single_file
     )
 
 
@@ -399,27 +432,19 @@ def warehouse_from_files(
 
 
 def refresh_published(
-    spark: SparkSession,
-    fact: DataFrame,
-    dim_date: DataFrame,
-    all_ratings: DataFrame,
-    all_tags: DataFrame,
-    new_ratings: DataFrame,
-    new_tags: DataFrame,
-    out_root: str,
+    spark: SparkSession, sums_path: str, batch: int, dim_date: DataFrame, new_ratings: DataFrame, new_tags: DataFrame, out_root: str
 ) -> dict[str, DataFrame]:
-    """Upsert newly arrived events into a fact and month dimension.
+    """Take newly arrived events into a fact kept as a log of sums, and into its month dimension.
 
-    Touched (movie, month) pairs are recomputed from all their events, other
-    fact rows are kept, unseen months are added to the month dimension. Both
-    tables are written as new versions under ``out_root`` (never over the
-    inputs) and returned read back.
+    Only the batch itself and stored sums are read. Movie-months that the batch
+    touches change, others stay, and unseen months are added to the month
+    dimension. Both tables are written as new versions under ``out_root`` (never
+    over the inputs) and returned read back. Repeating a batch changes nothing.
     """
-    from reelhouse.operators import refresh
-
     out = out_root.rstrip("/")
-    store.write_parquet(refresh.refresh_fact(fact, all_ratings, all_tags, new_ratings, new_tags), f"{out}/fact_movie_month")
-    store.write_parquet(refresh.refresh_dim_date(dim_date, new_ratings, new_tags), f"{out}/dim_date")
+    sums_log.append(monthly_sums.event_sums(new_ratings, new_tags), sums_path, batch)
+    store.write_parquet(monthly_sums.fact_of_sums(sums_log.current(spark, sums_path)), f"{out}/fact_movie_month")
+    store.write_parquet(activity.add_months(dim_date, new_ratings, new_tags), f"{out}/dim_date")
     return {
         "fact_movie_month": spark.read.parquet(f"{out}/fact_movie_month"),
         "dim_date": spark.read.parquet(f"{out}/dim_date"),
@@ -451,6 +476,14 @@ def job_imdb(spark: SparkSession, root: str) -> DataFrame:
     return b.imdb(dim_movie, inputs).tables["dim_movie"]
 
 
+def imdb_from_files(spark: SparkSession, inputs: RawInputs, extracts: dict[str, str], out_root: str) -> DataFrame:
+    """The base movie dimension enriched straight from the (gzipped) extract files at ``extracts``."""
+    b = WarehouseBuild(spark, out_root, resume=False)
+    dim_movie = b.write("base", "dim_movie", catalog.dim_movie_base(inputs.movies, inputs.links))
+    read = delimited.read_extracts(spark, extracts)
+    return b.imdb(dim_movie, RawInputs(None, None, inputs.movies, inputs.links, **read)).tables["dim_movie"]
+
+
 def job_prune(spark: SparkSession, root: str) -> DataFrame:
     """Base warehouse, title-database enrichment and pruning; returns the fact."""
     b = _fresh_build(spark, "prune")

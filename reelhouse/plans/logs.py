@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.operators import activity, history, quarantine, titles
+from reelhouse.operators.monthly_sums import event_sums
 from reelhouse.plans import sql_rules
 from reelhouse.session import fresh_dir
 from reelhouse.sources import warehouse as store
 from reelhouse.sources.tables import Inputs
-from reelhouse.streaming.fact_stream import event_sums
 
 
 def quarantine_activity(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

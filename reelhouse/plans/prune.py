@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelhouse.operators import activity, pruning, publish, quality
 from reelhouse.plans import base, imdb, sql_rules
@@ -65,11 +64,9 @@ def filter_summary(spark: SparkSession, root: str) -> DataFrame:
     return quality.filter_summary_of_activity(movies, stats, pruning.activity_predicate(movies))
 
 
-def prune_dim_date_for(spark: SparkSession, root: str, kept_movie_keys: DataFrame) -> DataFrame:
-    """Months still used by the fact rows of the given movie keys."""
-    fact = base.fact_movie_month(spark, root)
-    pruned = fact.join(kept_movie_keys.select("movie_key").where(F.col("movie_key").isNotNull()), "movie_key", "left_semi")
-    return pruning.prune_dim_date(base.dim_date(spark, root), pruned)
+def prune_dim_date(spark: SparkSession, root: str) -> DataFrame:
+    """Months that the pruned fact still uses."""
+    return pruning.prune_dim_date(base.dim_date(spark, root), prune_fact(spark, root))
 
 
 # -- reference SQL (DuckDB, over views named after the input tables) --------
@@ -110,12 +107,21 @@ WITH {_KEPT_CTE}
 SELECT * EXCLUDE (total_ratings, total_tags, active_months, avg_monthly_rating) FROM kept
 """
 
-PRUNE_FACT_SQL = f"""
-WITH {_R.MONTHLY_ACTIVITY_CTE}, {_R.DIM_MOVIE_BASE_CTE}, {_R.STATS_CTE}
-SELECT * FROM fact WHERE movie_key IN (
+_ACTIVE = """movie_key IN (
   SELECT d.movie_key FROM dim_movie d JOIN stats s ON d.movie_key = s.movie_key
   WHERE s.total_ratings >= 20 AND s.active_months >= 2
-)
+)"""
+
+PRUNE_FACT_SQL = f"""
+WITH {_R.MONTHLY_ACTIVITY_CTE}, {_R.DIM_MOVIE_BASE_CTE}, {_R.STATS_CTE}
+SELECT * FROM fact WHERE {_ACTIVE}
+"""
+
+PRUNE_DIM_DATE_SQL = f"""
+WITH {_R.MONTHLY_ACTIVITY_CTE}, {_R.DIM_MOVIE_BASE_CTE}, {_R.STATS_CTE}
+SELECT {_R.month_key('month_start')} AS month_key, month_start, {_R.calendar('month_start').split(', ', 1)[1]}
+FROM (SELECT DISTINCT month_start FROM activity)
+WHERE {_R.month_key('month_start')} IN (SELECT month_key FROM fact WHERE {_ACTIVE})
 """
 
 FILTER_SUMMARY_SQL = f"""

@@ -112,15 +112,36 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def origin(df: DataFrame) -> str:
+#: Leaves of a plan that hold no rows of their own.
+_ROWLESS = {"LogicalRelation", "Range", "OneRowRelation"}
+
+
+def only_files(df: DataFrame) -> bool:
+    """True when every row that ``df`` is made from comes from a file."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    return all(leaves.apply(i).nodeName() in _ROWLESS for i in range(leaves.size()))
+
+
+def content_digest(df: DataFrame) -> str:
+    """A digest of the columns and rows of ``df``, whatever the order of the rows."""
+    row = F.xxhash64(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+    found = df.agg(F.count(F.lit(1)), F.sum(row.cast("decimal(38,0)")), F.bit_xor(row)).first()
+    return hashlib.sha256(f"{df.schema.simpleString()} {tuple(found)}".encode()).hexdigest()[:32]
+
+
+def origin(df: DataFrame) -> str | None:
     """A digest of the steps behind ``df`` and of the files that it reads.
 
-    It changes with a threshold, a switched-off step or a replaced input file,
+    It changes with a threshold, a switched-off step, any column or a replaced input file,
     and stays the same in another session. Files are told apart by path, size and
-    time of change, from one listing per folder.
+    time of change, from one listing per folder. Rows held in memory can't be told
+    apart, so there is none for steps that use them.
     """
-    steps = re.sub(r"(_\d+)?#\d+L?", "", df._jdf.queryExecution().analyzed().toString())
-    found = [steps]
+    if not only_files(df):
+        return None
+    # All columns of every step, however many there are.
+    whole = df._jdf.queryExecution().analyzed().treeString(True, False, 2**31 - 1, False, False)
+    found = [re.sub(r"(_\d+)?#\d+L?", "", whole)]
     files = {re.sub(r"^file:/+", "/", f) for f in df.inputFiles()}
     for folder in sorted({f.rsplit("/", 1)[0] for f in files}):
         p, fs = _path(df.sparkSession, folder)

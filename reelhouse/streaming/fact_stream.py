@@ -1,118 +1,27 @@
 """The movie-by-month fact maintained from rating and tag event streams.
 
-Every micro-batch reduces its own events to exact partial sums per (movie,
-month): rating rows, the sum and count of usable ratings, and tag rows. These
-are added to the stored sums of the months they touch, and those months are
-written anew; all other months stay as they are. The table so has one current
-row per movie and month, and the mean is rounded from exact sums, so the fact
-equals the batch fact over the same events.
+Every micro-batch reduces its own events to exact sums per movie and month and
+appends them to a log of sums (``sources.sums_log``). The fact is what the log
+adds up to, so it equals the batch fact over the same events.
 
 Why this shape:
-  * No streaming state store: late events (months late) change the stored sums
-    of their month, so nothing is dropped and no watermark is needed.
-  * Exactly once: months are written into a folder named for the micro-batch.
-    The stream's checkpoint replays an unfinished batch with the same number
-    and the same events; the replay starts from the folders before it and
-    replaces its own, so a restart neither loses nor double-counts events.
-  * Readers take each month from the newest completed folder that has it, and
-    so never see half a batch. :func:`compact_fact` copies the current rows
-    into a new table when many old versions have gathered.
+  * No streaming state store: late events (months late) are sums like any
+    others, so nothing is dropped, no watermark is needed, and an event costs the
+    same whichever month it belongs to.
+  * Exactly once: sums are written under the micro-batch's number. The stream's
+    checkpoint replays an unfinished batch with the same number and the same
+    events, which replaces what it had written, so a restart neither loses nor
+    double-counts events.
+  * Readers see completed runs only, and so never half a batch.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelhouse.functions import month_key, month_start, round_rating
-from reelhouse.sources import warehouse as store
-
-SUMS = ["rating_rows", "rating_sum", "rated", "tag_rows"]
-_TABLE = "movie_key bigint, rating_rows bigint, rating_sum double, rated bigint, tag_rows bigint, batch bigint, month_key bigint"
-
-
-def _events(ratings: DataFrame, tags: DataFrame) -> DataFrame:
-    """Rating and tag events as one table with 0/1 kind markers."""
-    return ratings.select(
-        "movieId",
-        "timestamp",
-        F.nanvl(F.col("rating").cast("double"), F.lit(None).cast("double")).alias("rating"),
-        F.lit(1).alias("is_rating"),
-    ).unionByName(
-        tags.select(
-            "movieId",
-            "timestamp",
-            F.lit(None).cast("double").alias("rating"),
-            F.lit(0).alias("is_rating"),
-        )
-    )
-
-
-def sums_of_events(events: DataFrame) -> DataFrame:
-    """Exact per-(movie, month) sums of marked events."""
-    keyed = events.select(
-        F.col("movieId").alias("movie_key"),
-        month_key(month_start("timestamp")).alias("month_key"),
-        "is_rating",
-        "rating",
-    )
-    return keyed.groupBy("movie_key", "month_key").agg(
-        F.sum("is_rating").cast("long").alias("rating_rows"),
-        F.sum("rating").alias("rating_sum"),
-        F.count("rating").cast("long").alias("rated"),
-        F.sum(1 - F.col("is_rating")).cast("long").alias("tag_rows"),
-    )
-
-
-def event_sums(ratings: DataFrame, tags: DataFrame) -> DataFrame:
-    """Exact per-(movie, month) sums of a set of rating and tag events."""
-    return sums_of_events(_events(ratings, tags))
-
-
-def add_up(sums: DataFrame) -> DataFrame:
-    """One row of sums per movie and month from any number of them."""
-    return sums.groupBy("movie_key", "month_key").agg(*[F.sum(c).alias(c) for c in SUMS])
-
-
-def fact_of_sums(sums: DataFrame) -> DataFrame:
-    """The fact's columns from one row of sums per movie and month."""
-    return sums.select(
-        "movie_key",
-        "month_key",
-        F.col("rating_rows").alias("rating_count"),
-        round_rating(F.try_divide(F.col("rating_sum"), F.col("rated"))).alias("avg_rating"),
-        F.col("tag_rows").alias("tag_count"),
-    )
-
-
-def current_sums(spark: SparkSession, table_path: str, before: int | None = None) -> DataFrame:
-    """One row of running sums per movie and month, as of the batches below ``before`` (all by default)."""
-    folders = [
-        f for f in store.complete_folders(spark, table_path) if before is None or int(f.rsplit("=", 1)[1]) < before
-    ]
-    if not folders:
-        return spark.createDataFrame([], _TABLE).drop("batch")
-    versions = spark.read.schema(_TABLE).option("basePath", table_path).parquet(*folders)
-    newest = versions.groupBy("month_key").agg(F.max("batch").alias("batch"))
-    return versions.join(newest, ["month_key", "batch"]).select("movie_key", "month_key", *SUMS)
-
-
-def _write_months(sums: DataFrame, table_path: str, batch_id: int) -> None:
-    """The given months as one batch's folder; a month's rows go to few files, and large months to several."""
-    months = sums.hint("rebalance", "month_key")
-    months.write.mode("overwrite").partitionBy("month_key").parquet(f"{table_path}/batch={batch_id}")
-
-
-def upsert_events(events: DataFrame, table_path: str, batch_id: int) -> None:
-    """Add one micro-batch of marked events to the table. Repeating a batch changes nothing."""
-    new = sums_of_events(events).persist()
-    try:
-        stored = current_sums(events.sparkSession, table_path, before=batch_id)
-        touched = stored.join(new.select("month_key").distinct(), "month_key", "left_semi")
-        _write_months(add_up(touched.unionByName(new)), table_path, batch_id)
-    finally:
-        new.unpersist()
+from reelhouse.operators.monthly_sums import fact_of_sums, marked_events, sums_of_events
+from reelhouse.sources import sums_log
 
 
 def start_fact_stream(
@@ -130,8 +39,8 @@ def start_fact_stream(
     """
     table = table_path.rstrip("/")
     writer = (
-        _events(ratings_stream, tags_stream)
-        .writeStream.foreachBatch(lambda batch, batch_id: upsert_events(batch, table, batch_id))
+        marked_events(ratings_stream, tags_stream)
+        .writeStream.foreachBatch(lambda batch, number: sums_log.append(sums_of_events(batch), table, number))
         .option("checkpointLocation", checkpoint_path)
     )
     if query_name:
@@ -143,14 +52,14 @@ def start_fact_stream(
 
 def read_fact(spark: SparkSession, table_path: str) -> DataFrame:
     """The current maintained fact, one row per movie and month."""
-    return fact_of_sums(current_sums(spark, table_path.rstrip("/")))
+    return fact_of_sums(sums_log.current(spark, table_path.rstrip("/")))
 
 
 def compact_fact(spark: SparkSession, table_path: str, new_path: str) -> None:
-    """Copy the current rows into a new table without the older versions.
+    """Copy the current sums into a new table as a single run.
 
     Stop the stream first. Restarted with the same checkpoint and the new
     path, it goes on from there.
     """
-    last = max(int(f.rsplit("=", 1)[1]) for f in store.complete_folders(spark, table_path.rstrip("/")))
-    _write_months(current_sums(spark, table_path.rstrip("/")), new_path.rstrip("/"), last)
+    table = table_path.rstrip("/")
+    sums_log.rewrite(sums_log.current(spark, table), new_path.rstrip("/"), sums_log.live_runs(spark, table)[-1].last)

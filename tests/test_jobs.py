@@ -2,6 +2,9 @@
 
 import os
 
+from pyspark.sql import functions as F
+
+from reelhouse import schemas
 from reelhouse.plans import jobs
 from tests.conftest import data_dir
 
@@ -100,3 +103,28 @@ def test_from_raw_files_to_published_files(spark, tmp_path):
     down.unlink()
     assert run() == {('One, "The" (1999)', "Ada Made", "de"), ("Two", None, "fr"), (" Three ", None, "fr")}
     assert sorted(p.name.split("-")[0] for p in calls.iterdir()) == ["22", "33", "33"]
+
+
+def test_rerun_tells_rows_in_memory_and_wide_steps_apart(spark, tmp_path):
+    """The rows are made up for the test."""
+    def inputs(rating):
+        return jobs.RawInputs(
+            spark.createDataFrame([(u, 1, rating, u * 31 * 86400) for u in range(3)], schemas.RATINGS),
+            spark.createDataFrame([], schemas.TAGS),
+            spark.createDataFrame([(1, "A", "Drama")], schemas.MOVIES),
+            spark.createDataFrame([], schemas.LINKS),
+        )
+
+    def build(rating):
+        out = jobs.build_warehouse(spark, inputs(rating), f"{tmp_path}/out", jobs.Thresholds(1), with_imdb=False, with_tmdb=False)
+        return {x.avg_rating for x in out["publish"].tables["fact_movie_month"].collect()}
+
+    assert build(4.0) == {4.0}
+    stamp = os.path.getmtime(f"{tmp_path}/out/base/activity/_SUCCESS")
+    assert build(4.0) == {4.0} and os.path.getmtime(f"{tmp_path}/out/base/activity/_SUCCESS") == stamp
+    assert build(2.5) == {2.5}
+
+    made = jobs.WarehouseBuild(spark, f"{tmp_path}/wide")
+    for last in (1, 2):
+        wide = spark.range(1).select(*[F.lit(last if k == 30 else 0).alias(f"c{k}") for k in range(40)])
+        assert made.write("a", "wide", wide).first().c30 == last

@@ -3,7 +3,9 @@
 import os
 
 from reelhouse import schemas
-from reelhouse.operators import activity, refresh
+from reelhouse.operators import activity, monthly_sums
+from reelhouse.plans import jobs
+from reelhouse.sources import sums_log
 from reelhouse.streaming import fact_stream
 
 DAY = 86400
@@ -50,23 +52,52 @@ def test_stream_with_restart_equals_batch_fact(spark, tmp_path):
 def test_replayed_batch_changes_nothing_and_keys_stay_unique(spark, tmp_path):
     ratings, tags = events(spark)
     table = str(tmp_path / "fact")
-    halves = [fact_stream._events(ratings.where(w), tags.where(w)) for w in ("userId < 20", "userId >= 20")]
-    for number, batch in ((0, halves[0]), (1, halves[1]), (1, halves[1])):
-        fact_stream.upsert_events(batch, table, number)
-    sums = fact_stream.current_sums(spark, table)
+    for number, part in ((0, "userId < 20"), (1, "userId >= 20"), (1, "userId >= 20")):
+        sums_log.append(monthly_sums.event_sums(ratings.where(part), tags.where(part)), table, number)
+    sums = sums_log.current(spark, table)
     assert sums.count() == sums.select("movie_key", "month_key").distinct().count()
     fact = fact_stream.read_fact(spark, table)
     assert sorted(fact.collect()) == sorted(activity.fact_movie_month(ratings, tags).select(*fact.columns).collect())
 
 
-def test_refresh_upserts_only_touched_months(spark):
+def test_runs_merge_and_a_late_event_writes_only_its_own_sums(spark, tmp_path):
     ratings, tags = events(spark)
-    old_r, new_r = ratings.where("userId < 30"), ratings.where("userId >= 30")
-    old_t, new_t = tags.where("userId < 8"), tags.where("userId >= 8")
-    old_fact = activity.fact_movie_month(old_r, old_t)
-    refreshed = refresh.refresh_fact(old_fact, ratings, tags, new_r, new_t)
-    expected = activity.fact_movie_month(ratings, tags)
-    assert sorted(refreshed.collect()) == sorted(expected.collect())
-    old_dates = activity.dim_date(activity.monthly_activity(old_r, old_t))
-    new_dates = refresh.refresh_dim_date(old_dates, new_r, new_t)
-    assert sorted(new_dates.collect()) == sorted(activity.dim_date(activity.monthly_activity(ratings, tags)).collect())
+    log = str(tmp_path / "log")
+    for k in range(10):
+        part = f"pmod(userId, 10) = {k}"
+        sums_log.append(monthly_sums.event_sums(ratings.where(part), tags.where(part)), log, k)
+    assert [(r.first, r.last, r.level) for r in sums_log.live_runs(spark, log)] == [(0, 7, 1), (8, 8, 0), (9, 9, 0)]
+    late = spark.createDataFrame([(99, 2, 5.0, BASE - 400 * DAY)], schemas.RATINGS)
+    sums_log.append(monthly_sums.event_sums(late, tags.limit(0)), log, 10)
+    assert spark.read.parquet(sums_log.live_runs(spark, log)[-1].folder).count() == 1
+    expected = monthly_sums.event_sums(ratings.unionByName(late), tags)
+    columns = expected.columns
+    assert sorted(map(str, sums_log.current(spark, log).select(*columns).collect())) == sorted(map(str, expected.collect()))
+    two = spark.createDataFrame([(2,), (77,)], "movie_key long")
+    one_movie = sums_log.current(spark, log, movies=two).select(*columns).collect()
+    assert sorted(map(str, one_movie)) == sorted(map(str, expected.where("movie_key = 2").collect()))
+    before = sums_log.current(spark, log, before=3).select(*columns).collect()
+    first = "pmod(userId, 10) < 3"
+    assert sorted(map(str, before)) == sorted(map(str, monthly_sums.event_sums(ratings.where(first), tags.where(first)).collect()))
+
+
+def test_sums_that_are_taken_away_leave_no_trace(spark):
+    ratings, tags = events(spark)
+    theirs = monthly_sums.event_sums(ratings.where("userId % 3 = 0"), tags.where("userId % 3 = 0"))
+    left = monthly_sums.add_up(monthly_sums.event_sums(ratings, tags).unionByName(monthly_sums.taken_away(theirs)))
+    fact = activity.fact_from_activity(monthly_sums.activity_of_sums(left))
+    expected = activity.fact_movie_month(ratings.where("userId % 3 <> 0"), tags.where("userId % 3 <> 0"))
+    assert sorted(map(str, fact.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_refresh_reads_stored_sums_and_adds_months(spark, tmp_path):
+    ratings, tags = events(spark)
+    old, new = "userId < 30", "userId >= 30"
+    sums, out = str(tmp_path / "sums"), str(tmp_path / "new")
+    sums_log.append(monthly_sums.event_sums(ratings.where(old), tags.where("userId < 8")), sums, 0)
+    months = activity.dim_date(activity.monthly_activity(ratings.where(old), tags.where("userId < 8")))
+    for _ in range(2):  # the second time changes nothing
+        refreshed = jobs.refresh_published(spark, sums, 1, months, ratings.where(new), tags.where("userId >= 8"), out)
+    expected = activity.monthly_activity(ratings, tags)
+    assert sorted(map(str, refreshed["fact_movie_month"].collect())) == sorted(map(str, activity.fact_from_activity(expected).collect()))
+    assert sorted(refreshed["dim_date"].collect()) == sorted(activity.dim_date(expected).collect())
