@@ -15,6 +15,7 @@ and a task retried after an executor loss does no harm.
 
 from __future__ import annotations
 
+import heapq
 import json
 import math
 import time
@@ -35,6 +36,10 @@ from reelhouse.operators.joins import left_join_skipping_null_keys
 CACHE_FILE_PATTERN = r"^[0-9]+\.json$"
 # Pause after each remote lookup, as a whole-job rate (5 lookups per second).
 PAUSE_SECONDS = 0.20
+# Wait before the first retry of a failed lookup; it doubles with each further failure.
+RETRY_SECONDS = 1.0
+# So many time outs in a row mean that the service is down.
+OUTAGE_CALLS = 25
 
 _JSON_OBJECT = r"^[ \t\r\n]*\{"
 
@@ -315,11 +320,24 @@ def _turns(place: int, places: int, pause_seconds: float) -> Iterator[None]:
         yield
 
 
+def is_answer(status: int | None, body: str | None) -> bool:
+    """True for a 404, or a 200 with a JSON object; anything else is a failure."""
+    if status != 200:
+        return status == 404
+    try:
+        return isinstance(json.loads(body or ""), dict)
+    except ValueError:
+        return False
+
+
 def fetch_details(
     ids: DataFrame,
-    fetch: Callable[[int], tuple],
+    fetch: Callable[[int], tuple | None],
     partitions: int = 1,
     pause_seconds: float = PAUSE_SECONDS,
+    retries: int = 0,
+    retry_seconds: float = RETRY_SECONDS,
+    outage_calls: int = OUTAGE_CALLS,
 ) -> DataFrame:
     """Look ids up with a caller-supplied ``fetch(id) -> (status, body)``.
 
@@ -327,18 +345,34 @@ def fetch_details(
     call every ``pause_seconds`` over the whole job, from the first call on.
     A status of None means a time out. ``fetch`` may return the time of the
     answer, with its zone, as a third value; the time of the call counts
-    otherwise. The result has the fetch-log layout, so :func:`answers_from_log`
-    reads live answers and logged ones the same way. Write it out before
-    anything else reads it: a recomputed partition would call the service again.
+    otherwise. It may also return None to give an id up, which leaves no row.
+
+    After a failure (see :func:`is_answer`) an id is called again, up to
+    ``retries`` times, first after ``retry_seconds`` and each time after twice as
+    long; other ids have their turn meanwhile. When ``outage_calls`` calls of a
+    task in a row time out, the service is taken to be down: the task makes no
+    further calls and keeps the responses so far.
+
+    The result has the fetch-log layout, one row per response, so
+    :func:`answers_from_log` reads live answers and logged ones the same way.
+    Write it out before anything else reads it: a recomputed partition would call
+    the service again.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         turns = _turns(TaskContext.get().partitionId() % partitions, partitions, pause_seconds)
+        silent = 0
         for batch in batches:
             rows = []
-            for tmdb_id in batch["tmdb_id"].tolist():
+            waiting = [(0.0, place, tmdb_id, 0) for place, tmdb_id in enumerate(batch["tmdb_id"].tolist())]
+            while waiting and silent < outage_calls:
+                due, place, tmdb_id, failures = heapq.heappop(waiting)
+                time.sleep(max(0.0, due - time.time()))
                 next(turns)
-                status, body, *when = fetch(int(tmdb_id))
+                response = fetch(int(tmdb_id))
+                if response is None:
+                    continue
+                status, body, *when = response
                 rows.append(
                     {
                         "tmdb_id": int(tmdb_id),
@@ -347,6 +381,9 @@ def fetch_details(
                         "body": body,
                     }
                 )
+                silent = silent + 1 if status is None else 0
+                if failures < retries and not is_answer(status, body):
+                    heapq.heappush(waiting, (time.time() + retry_seconds * 2**failures, place, tmdb_id, failures + 1))
             out = pd.DataFrame(rows, columns=["tmdb_id", "fetched_at", "http_status", "body"])
             out["http_status"] = out["http_status"].astype("Int32")
             yield out
@@ -354,6 +391,15 @@ def fetch_details(
     return ids.select("tmdb_id").repartition(partitions).mapInPandas(run, FETCH_LOG_SCHEMA)
 
 
+def lookup_summary(ids: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per id, the responses so far, and the status and time of its answer if one of them is an answer."""
+    counted = responses.groupBy("tmdb_id").agg(F.count(F.lit(1)).alias("calls"))
+    answers = answers_from_log(responses).select("tmdb_id", "fetch_status", "answered_at")
+    return ids.join(counted, "tmdb_id", "left").join(answers, "tmdb_id", "left").select(
+        "tmdb_id", F.coalesce("calls", F.lit(0)).cast("long").alias("calls"), "fetch_status", "answered_at"
+    )
+
+
 def upsert_detail_cache(defaults: DataFrame, answers: DataFrame) -> DataFrame:
     """Per id, the later of its stored document and its latest usable answer.
 

@@ -72,6 +72,36 @@ def lookup_details(spark: SparkSession, root: str, fetch: Callable[[int], tuple]
     return _look_up(details_to_fetch(spark, root).where("is_miss"), fetch, out, **pace)
 
 
+#: Retries that outlast a service's busy minutes: the last wait is about four of them.
+RETRIES = 8
+
+
+def retry_lookups(spark: SparkSession, root: str, fetch: Callable[[int], tuple | None], out: str, retries: int = RETRIES, **pace) -> DataFrame:
+    """Look needed ids without a stored document up, and those that fail again, in one run.
+
+    Waits, the overall rate and the end of the run in an outage are those of
+    ``fetch_details``. Writes under ``out`` every response (a folder per run),
+    the detail ``cache`` with the new answers, ``unresolved_ids``, and the
+    returned summary: calls, status and time of the answer per id. Another run
+    with the same ``out`` calls only ids that still have no answer.
+    """
+    ids = store.stored(details_to_fetch(spark, root).where("is_miss").select("tmdb_id"), "missed-ids")
+    earlier = store.complete_folders(spark, f"{out}/responses")
+    pending = ids
+    if earlier:
+        pending = ids.join(details.answers_from_log(spark.read.parquet(*earlier)).select("tmdb_id"), "tmdb_id", "left_anti")
+    run = f"{out}/responses/run-{len(earlier)}"
+    store.write_parquet(details.fetch_details(pending, fetch, retries=retries, **pace), run)
+    responses = spark.read.parquet(*earlier, run)
+    answers = details.answers_from_log(responses)
+    cache = f"{out}/cache-{len(earlier)}"
+    store.write_parquet(details.upsert_detail_cache(details.detail_defaults(_current(spark, root)), answers), cache)
+    store.write_parquet(details.lookup_summary(ids, responses), f"{out}/summary-{len(earlier)}")
+    summary = spark.read.parquet(f"{out}/summary-{len(earlier)}")
+    store.write_parquet(summary.where("fetch_status is null").select("tmdb_id"), f"{out}/unresolved_ids")
+    return summary
+
+
 def merged_cache(spark: SparkSession, root: str) -> DataFrame:
     """Stored documents merged with logged answers: latest per id wins."""
     return details.upsert_detail_cache(details.detail_defaults(_current(spark, root)), logged_answers(spark, root))

@@ -5,8 +5,10 @@ All documents and log rows here are made up for the tests.
 
 import datetime as dt
 import json
+import time
 
 from reelhouse.operators import details
+from reelhouse.plans import details as details_plans
 from reelhouse.plans import jobs
 
 T0 = dt.datetime(2024, 5, 1, 12, 0, 0)
@@ -229,3 +231,55 @@ def test_callers_share_the_rate_from_the_first_call_on(monkeypatch):
             calls.append(clock[0])
     gaps = [b - a for a, b in zip(sorted(calls), sorted(calls)[1:])]
     assert len(calls) == 24 and min(gaps) > 0.199
+
+
+def test_failed_lookups_are_retried_with_growing_waits_and_others_go_on(spark, tmp_path):
+    """The service is made up: id 1 is busy twice, 2 answers, 3 stays broken, 4 is given up after one time out."""
+    said = {1: [(429, None), (503, "down"), (200, "{}")], 2: [(404, None)], 3: [(200, '{"torn')] * 9, 4: [(None, None)]}
+
+    def service(tmdb_id):
+        place = tmp_path / str(tmdb_id)
+        calls = place.read_text().split() if place.exists() else []
+        place.write_text(" ".join([*calls, str(time.time())]))
+        return said[tmdb_id][len(calls)] if len(calls) < len(said[tmdb_id]) else None
+
+    ids = spark.createDataFrame([(k,) for k in said], "tmdb_id long").coalesce(1)
+    log = details.fetch_details(ids, service, pause_seconds=0.0, retries=3, retry_seconds=0.3)
+    log.write.parquet(str(tmp_path / "log"))
+    rows = details.lookup_summary(ids, spark.read.parquet(str(tmp_path / "log"))).collect()
+    assert {x.tmdb_id: (x.calls, x.fetch_status) for x in rows} == {1: (3, "ok"), 2: (1, "not_found"), 3: (4, None), 4: (1, None)}
+    times = [float(t) for t in (tmp_path / "3").read_text().split()]
+    waits = [b - a for a, b in zip(times, times[1:])]
+    assert len(waits) == 3 and waits[0] >= 0.3 and waits[1] >= 0.6 and waits[2] >= 1.2
+    assert float((tmp_path / "2").read_text()) < float((tmp_path / "1").read_text().split()[1])
+
+
+def test_an_outage_ends_the_run_and_keeps_its_answers(spark, tmp_path):
+    """The made-up service answers the first three ids and then nothing any more."""
+    def service(tmdb_id):
+        (tmp_path / f"call-{len(list(tmp_path.glob('call-*')))}").touch()
+        return (200, "{}") if len(list(tmp_path.glob("call-*"))) <= 3 else (None, None)
+
+    ids = spark.range(500).selectExpr("id AS tmdb_id").coalesce(1)
+    log = details.fetch_details(ids, service, pause_seconds=0.0, retries=5, retry_seconds=60, outage_calls=10)
+    log.write.parquet(str(tmp_path / "log"))
+    stored = spark.read.parquet(str(tmp_path / "log"))
+    assert (stored.count(), details.answers_from_log(stored).count(), len(list(tmp_path.glob("call-*")))) == (13, 3, 13)
+
+
+def table(spark, folder, name, rows, schema):
+    spark.createDataFrame(rows, schema).write.parquet(str(folder / f"{name}.parquet"))
+
+
+def test_another_run_calls_only_ids_without_an_answer(spark, tmp_path):
+    """Tables and service are made up; the service knows movie 7 only from the second run on."""
+    table(spark, tmp_path, "movies", [(k, "M", None) for k in (1, 2, 3)], "movieId long, title string, genres string")
+    table(spark, tmp_path, "links", [(1, "1", "5"), (2, "2", "7"), (3, "3", "9")], "movieId long, imdbId string, tmdbId string")
+    table(spark, tmp_path, "detail_cache", DOCS, "file_name string, payload string, modified_at timestamp")
+    out = str(tmp_path / "out")
+    first = details_plans.retry_lookups(spark, str(tmp_path), lambda i: (200, "{}") if i == 5 else (500, ""), out, retries=1, pause_seconds=0, retry_seconds=0)
+    assert {(x.tmdb_id, x.calls, x.fetch_status) for x in first.collect()} == {(5, 1, "ok"), (7, 2, None)}
+    second = details_plans.retry_lookups(spark, str(tmp_path), lambda i: (404, "") if i == 7 else 1 / 0, out, pause_seconds=0)
+    assert {(x.tmdb_id, x.calls, x.fetch_status) for x in second.collect()} == {(5, 1, "ok"), (7, 3, "not_found")}
+    assert spark.read.parquet(f"{out}/unresolved_ids").count() == 0
+    assert {5, 7, 9} <= {x.tmdb_id for x in spark.read.parquet(f"{out}/cache-1").collect()}
