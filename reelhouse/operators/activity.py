@@ -167,33 +167,32 @@ def add_months(dim_date: DataFrame, new_ratings: DataFrame, new_tags: DataFrame)
     return dim_date.unionByName(added.select(*dim_date.columns))
 
 
-def movie_activity_stats(fact: DataFrame) -> DataFrame:
+def movie_activity_stats(fact: DataFrame, unique: bool = False) -> DataFrame:
     """Whole-history totals per movie from a fact table.
 
     ``active_months`` counts distinct month keys, tag-only months included.
     ``avg_monthly_rating`` is the unweighted mean of the monthly means, taken
     over their exact ten-thousandths so the sum is order independent.
 
-    The first aggregation collapses repeated (movie, month) rows with
-    map-side partial aggregation, so even a fact with one row copied a great
-    many times sends few rows per key pair; after it a movie has at most one
-    row per calendar month, so the per-movie aggregation is skew-free too.
+    A fact from elsewhere may repeat (movie, month) rows. They are collapsed
+    first, with map-side partial aggregation. Facts made here are ``unique`` and
+    need no such step.
     """
-    per_month = (
-        fact.where(F.col("movie_key").isNotNull())
-        .groupBy("movie_key", "month_key")
-        .agg(
-            F.sum("rating_count").alias("r"),
-            F.sum("tag_count").alias("t"),
-            F.sum(scaled_rating("avg_rating")).alias("k"),
-            F.count("avg_rating").alias("n"),
-        )
+    known = fact.where(F.col("movie_key").isNotNull())
+    means, rated = F.sum(scaled_rating("avg_rating")).alias("k"), F.count("avg_rating").alias("n")
+    if not unique:
+        sums = [F.sum(c).alias(c) for c in ("rating_count", "tag_count")]
+        known = known.groupBy("movie_key", "month_key").agg(*sums, means, rated)
+        means, rated = F.sum("k").alias("k"), F.sum("n").alias("n")
+    per_movie = known.groupBy("movie_key").agg(
+        F.sum("rating_count").alias("r"), F.sum("tag_count").alias("t"), F.count("month_key").alias("months"), means, rated
     )
-    return per_month.groupBy("movie_key").agg(
-        F.coalesce(F.sum("r"), F.lit(0)).cast("long").alias("total_ratings"),
-        F.coalesce(F.sum("t"), F.lit(0)).cast("long").alias("total_tags"),
-        F.count("month_key").cast("long").alias("active_months"),
-        (F.try_divide(F.sum("k"), F.sum("n")) / F.lit(10000.0)).alias("avg_monthly_rating"),
+    return per_movie.select(
+        "movie_key",
+        F.coalesce("r", F.lit(0)).cast("long").alias("total_ratings"),
+        F.coalesce("t", F.lit(0)).cast("long").alias("total_tags"),
+        F.col("months").cast("long").alias("active_months"),
+        (F.try_divide("k", "n") / F.lit(10000.0)).alias("avg_monthly_rating"),
     )
 
 

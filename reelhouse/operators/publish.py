@@ -114,3 +114,29 @@ PUBLISHED_ORDER = {
 def ordered_export(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows sorted ascending by ``keys`` with nulls last; applied once, at the sink."""
     return df.orderBy(*[F.col(k).asc_nulls_last() for k in keys])
+
+
+#: Each key of a clustered table is told apart by so many bits of its rank.
+CLUSTER_BITS = 8
+
+
+def clustered(df: DataFrame, keys: Sequence[str], files: int) -> DataFrame:
+    """Rows laid out over ``files`` files so that each holds a narrow range of every key.
+
+    A key's values are ranked among its quantiles, and rows are sorted by the
+    interleaved bits of their ranks. A Parquet reader that wants one value of
+    any of the keys then skips most files by their smallest and largest values.
+    Nulls rank lowest.
+    """
+    marks = [(k + 1) / 2**CLUSTER_BITS for k in range(2**CLUSTER_BITS - 1)]
+    bounds = df.agg(*[F.percentile_approx(k, marks, 10 * 2**CLUSTER_BITS).alias(k) for k in keys]).first()
+    place = F.lit(0)
+    for at, key in enumerate(keys):
+        steps = sorted(set(bounds[key] or []))
+        below = F.size(F.filter(F.array(*[F.lit(b) for b in steps]), lambda b: b < F.col(key))) if steps else F.lit(0)
+        # Keys with few values use the same high bits as those with many.
+        rank = F.floor(F.greatest(below, F.lit(0)) * 2**CLUSTER_BITS / (len(steps) + 1)).cast("int")
+        for bit in range(CLUSTER_BITS):
+            place = place + F.shiftleft(F.shiftright(rank, bit).bitwiseAND(F.lit(1)), bit * len(keys) + at)
+    placed = df.withColumn("_place", place)
+    return placed.repartitionByRange(files, "_place", *keys).sortWithinPartitions("_place", *keys).drop("_place")

@@ -12,6 +12,7 @@ from reelhouse.functions.scalars import month_start
 from reelhouse.operators import activity, catalog, publish, quality
 from reelhouse.plans import sql_rules
 from reelhouse.sources.tables import Inputs
+from reelhouse.sources.warehouse import stored
 
 
 def ratings_monthly(spark: SparkSession, root: str) -> DataFrame:
@@ -67,37 +68,36 @@ def ordered_export(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def star(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The base movie dimension, month dimension and fact; the fact is stored first, so the logs are read once."""
+    fact = stored(fact_movie_month(spark, root), "fact")
+    return dim_movie_base(spark, root), activity.dim_date_from_fact(fact), fact
+
+
 def movie_activity_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per-movie totals, active months and mean of monthly means."""
-    return activity.movie_activity_stats(fact_movie_month(spark, root))
+    return activity.movie_activity_stats(fact_movie_month(spark, root), unique=True)
 
 
 def warehouse_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of the base movie dimension, month dimension and fact."""
-    return quality.warehouse_row_counts(
-        dim_movie_base(spark, root), dim_date(spark, root), fact_movie_month(spark, root)
-    )
+    return quality.warehouse_row_counts(*star(spark, root))
 
 
 def grain_check(spark: SparkSession, root: str) -> DataFrame:
     """Fact grain surplus and null keys over the base warehouse."""
-    return quality.grain_check(
-        dim_movie_base(spark, root), dim_date(spark, root), fact_movie_month(spark, root)
-    )
+    return quality.grain_check(*star(spark, root))
 
 
 def orphan_facts(spark: SparkSession, root: str) -> DataFrame:
     """Base fact rows whose movie or month has no dimension row."""
-    return quality.orphan_facts(
-        fact_movie_month(spark, root), dim_movie_base(spark, root), dim_date(spark, root)
-    )
+    movies, months, fact = star(spark, root)
+    return quality.orphan_facts(fact, movies, months)
 
 
 def validate_model(spark: SparkSession, root: str) -> DataFrame:
     """The integrity and range checks over the base warehouse."""
-    return quality.validate_model(
-        dim_movie_base(spark, root), dim_date(spark, root), fact_movie_month(spark, root)
-    )
+    return quality.validate_model(*star(spark, root))
 
 
 def monthly_rating_trend(spark: SparkSession, root: str) -> DataFrame:

@@ -161,9 +161,13 @@ class WarehouseBuild:
         out = self.write("imdb", "dim_movie", enriched)
         return StageResult({"dim_movie": out}, {"imdb_coverage": self.report("imdb", "imdb_coverage", quality.imdb_coverage(out))})
 
-    def prune(self, dim_movie: DataFrame, dim_date: DataFrame, fact: DataFrame, thresholds: Thresholds) -> StageResult:
-        """Statistics over the unpruned fact; kept movies cascade to fact and months."""
-        stats = self.write("prune", "movie_activity_stats", activity.movie_activity_stats(fact))
+    def prune(
+        self, dim_movie: DataFrame, dim_date: DataFrame, fact: DataFrame, thresholds: Thresholds, stats: DataFrame | None = None
+    ) -> StageResult:
+        """Statistics over the unpruned fact, unless they are given; kept movies cascade to fact and months."""
+        if stats is None:
+            stats = activity.movie_activity_stats(fact, unique=True)
+        stats = self.write("prune", "movie_activity_stats", stats)
         kept = pruning.filter_active_movies(
             pruning.movies_with_activity(dim_movie, stats),
             thresholds.min_total_ratings,

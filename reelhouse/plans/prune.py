@@ -12,8 +12,7 @@ MIN_RELEASE_YEAR = 2000
 
 
 def _with_stats(spark: SparkSession, root: str, dim_movie: DataFrame) -> DataFrame:
-    stats = activity.movie_activity_stats(base.fact_movie_month(spark, root))
-    return pruning.movies_with_activity(dim_movie, stats)
+    return pruning.movies_with_activity(dim_movie, base.movie_activity_stats(spark, root))
 
 
 def movies_with_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -46,10 +45,16 @@ def finalize_dim_movie(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _pruned_star(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """All months, and the fact rows of base-dimension movies passing the activity thresholds."""
+    movies, months, fact = base.star(spark, root)
+    active = pruning.movies_with_activity(movies, activity.movie_activity_stats(fact, unique=True))
+    return months, pruning.prune_fact(fact, pruning.filter_active_movies(active))
+
+
 def prune_fact(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows of base-dimension movies passing the activity thresholds."""
-    kept = pruning.filter_active_movies(movies_with_activity(spark, root))
-    return pruning.prune_fact(base.fact_movie_month(spark, root), kept)
+    return _pruned_star(spark, root)[1]
 
 
 def pruned_fact(spark: SparkSession, root: str) -> DataFrame:
@@ -60,13 +65,13 @@ def pruned_fact(spark: SparkSession, root: str) -> DataFrame:
 def filter_summary(spark: SparkSession, root: str) -> DataFrame:
     """Movie and fact rows before and after pruning."""
     movies = imdb.enrich_imdb(spark, root)
-    stats = activity.movie_activity_stats(base.fact_movie_month(spark, root))
+    stats = base.movie_activity_stats(spark, root)
     return quality.filter_summary_of_activity(movies, stats, pruning.activity_predicate(movies))
 
 
 def prune_dim_date(spark: SparkSession, root: str) -> DataFrame:
     """Months that the pruned fact still uses."""
-    return pruning.prune_dim_date(base.dim_date(spark, root), prune_fact(spark, root))
+    return pruning.prune_dim_date(*_pruned_star(spark, root))
 
 
 # -- reference SQL (DuckDB, over views named after the input tables) --------

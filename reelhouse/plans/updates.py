@@ -20,7 +20,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.operators import activity, monthly_sums, pruning, publish, quality, snapshots
+from reelhouse.operators import activity, activity_state, monthly_sums, pruning, publish, quality, snapshots
 from reelhouse.plans.jobs import RawInputs, StageResult, Thresholds, WarehouseBuild
 from reelhouse.sources import sums_log
 from reelhouse.sources import warehouse as store
@@ -134,6 +134,7 @@ def publish_first(
         stages = new.build.run(inputs, thresholds, with_tmdb=with_tmdb, monthly=monthly)
         for stage, result in stages.items():
             new.keep(stage, result)
+        new.write("prune/activity_state", activity_state.state_of(stages["base"].tables["fact_movie_month"]))
         new.write("prune/entered_movies", stages["prune"].tables["dim_movie"].select("movie_key").distinct())
         new.write("prune/left_movies", stages["prune"].tables["dim_movie"].select("movie_key").limit(0))
         new.complete()
@@ -164,7 +165,7 @@ def take_in(
         new.batches[batch] = f"{root}/events/{batch}"
         arrived = _store_events(spark, new.batches[batch], ratings, tags)
         sums_log.append(monthly_sums.event_sums(*arrived), new.folders["sums"], new.number)
-        _publish_events(old, new, detail_fetches, thresholds)
+        _publish_events(old, new, _state_after(old, new), detail_fetches, thresholds)
     return published(spark, root)
 
 
@@ -194,7 +195,7 @@ def forget_users(spark: SparkSession, root: str, users: DataFrame, thresholds: T
     new.folders["sums"] = f"{root}/sums-{new.number}"
     sums = sums_log.current(spark, old.folders["sums"], before=new.number)
     sums_log.rewrite(monthly_sums.add_up(sums.unionByName(monthly_sums.taken_away(gone))), new.folders["sums"], new.number)
-    _publish_events(old, new, None, thresholds)
+    _publish_events(old, new, None, None, thresholds)
     before = [old.folders["sums"], *old.batches.values(), *(_version(spark, root, n).build.out_root for n in range(new.number))]
     return StageResult(published(spark, root).tables | {"outdated_folders": _outdated(spark, before)}, published(spark, root).reports)
 
@@ -203,12 +204,27 @@ def _outdated(spark: SparkSession, folders: list[str]) -> DataFrame:
     return spark.createDataFrame([(f,) for f in sorted(set(folders))], "folder string")
 
 
-def _publish_events(old: _Version, new: _Version, detail_fetches: DataFrame | None, thresholds: Thresholds) -> None:
-    """Publish ``new`` from the sums up to its number and the enriched movies that it has."""
+def _state_after(old: _Version, new: _Version) -> DataFrame:
+    """The movies' activity after the newest batch, from the state before it and the movie-months that it touches."""
+    spark, path = new.build.spark, new.folders["sums"]
+    batch = sums_log.batch_sums(spark, path, new.number)
+    stored = sums_log.current(spark, path, before=new.number, movies=batch)
+    before = stored.join(batch.select("movie_key", "month_key"), ["movie_key", "month_key"], "left_semi")
+    after = monthly_sums.add_up(before.unionByName(batch))
+    changed = activity_state.change(monthly_sums.fact_of_sums(before), monthly_sums.fact_of_sums(after))
+    return activity_state.merged(old.read("prune/activity_state"), changed)
+
+
+def _publish_events(
+    old: _Version, new: _Version, state: DataFrame | None, detail_fetches: DataFrame | None, thresholds: Thresholds
+) -> None:
+    """Publish ``new`` from the sums up to its number, the enriched movies that it has and the movies' activity."""
     sums = sums_log.current(new.build.spark, new.folders["sums"], before=new.number + 1)
     fact = new.write("base/fact_movie_month", monthly_sums.fact_of_sums(sums))
     months = new.write("base/dim_date", activity.dim_date_from_fact(fact))
-    kept = new.keep("prune", new.build.prune(new.read("imdb/dim_movie"), months, fact, thresholds))
+    state = new.write("prune/activity_state", activity_state.state_of(fact) if state is None else state)
+    stats = activity_state.statistics(state)
+    kept = new.keep("prune", new.build.prune(new.read("imdb/dim_movie"), months, fact, thresholds, stats))
     _publish(old, new, kept.tables["dim_movie"], detail_fetches)
 
 

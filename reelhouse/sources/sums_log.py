@@ -80,6 +80,11 @@ def append(sums: DataFrame, path: str, batch: int) -> None:
     _write(sums, path, batch, batch, 0)
 
 
+def batch_sums(spark: SparkSession, path: str, batch: int) -> DataFrame:
+    """What one batch wrote."""
+    return spark.read.schema(_TABLE).parquet(f"{path}/run={batch}-{batch}-0").select("movie_key", "month_key", *SUMS)
+
+
 def current(spark: SparkSession, path: str, before: int | None = None, movies: DataFrame | None = None) -> DataFrame:
     """One row of sums per movie and month, over all batches or those below ``before``.
 
