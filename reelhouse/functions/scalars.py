@@ -85,10 +85,11 @@ def safe_int(value: Column | str) -> Column:
     (``'862.0'``, ``'1e3'``); fractions, junk and values beyond 64 bits give null.
     """
     text = _col(value).cast("string")
-    # Decimals keep 18 places, so a smaller fraction must show in the text.
+    # Decimals keep 18 places, so a smaller fraction must show in the text, or in the double where there is an exponent.
     whole = text.rlike(r"^\s*[+-]?([0-9]+(\.0*)?|[0-9]*\.?[0-9]*[eE]\+?[0-9]+)\s*$")
     d = text.try_cast("decimal(38,18)")
-    return F.when(whole & (d == F.floor(d)), d.try_cast("long"))
+    shifted = text.rlike(r"[eE]-[0-9]+\s*$") & (text.try_cast("double") == d.try_cast("double"))
+    return F.when((whole | shifted) & (d == F.floor(d)), d.try_cast("long"))
 
 
 def safe_double(value: Column | str) -> Column:

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse import schemas
-from reelhouse.operators import activity, catalog, details, monthly_sums, pruning, publish, quality
+from reelhouse.operators import activity, catalog, details, monthly_sums, pruning, publish, quality, releases
 from reelhouse.sources import delimited, sums_log
 from reelhouse.sources import warehouse as store
 from reelhouse.sources.tables import Inputs
@@ -403,6 +403,29 @@ def build_warehouse(
     )
 
 
+def republish(
+    spark: SparkSession,
+    inputs: RawInputs,
+    earlier: dict[str, StageResult],
+    out_root: str,
+    fetch: Callable[[int], tuple[int | None, str | None]],
+    fetch_partitions: int = 1,
+) -> DataFrame:
+    """Publish a warehouse again with every wanted detail looked up afresh, and list what changed.
+
+    ``earlier`` holds the stages of the release before, which stays as it is. Each
+    answer is stored before it is used, ids without one are listed
+    (``tmdb/unresolved_ids``), and each final table is exported as one file under
+    ``out_root``. Returns :func:`releases.changed_values` of the movies, stored as ``changes``.
+    """
+    build = WarehouseBuild(spark, out_root, resume=False)
+    kept = earlier["prune"].tables
+    details_now = build.tmdb(kept["dim_movie"], inputs, fetch, fetch_partitions, force_refresh=True)
+    now = build.publish(details_now.tables["dim_movie"], kept["dim_date"], kept["fact_movie_month"], single_file=True)
+    changes = releases.changed_values(earlier["publish"].tables["dim_movie"], now.tables["dim_movie"])
+    return build.write("publish", "changes", changes)
+
+
 def published_facts(spark: SparkSession, export: str) -> DataFrame:
     """The exported fact with its month and what is most asked about its movie, read from the delimited files."""
     fact = store.read_csv_table(spark, f"{export}/fact_movie_month", schemas.FACT_TYPES)

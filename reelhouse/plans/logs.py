@@ -7,10 +7,12 @@ directory and returns its main table read back from there.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelhouse.operators import activity, history, quarantine, titles
+from reelhouse.operators import activity, audience_tags, history, link_recovery, quarantine, titles
 from reelhouse.operators.monthly_sums import event_sums
 from reelhouse.plans import sql_rules
+from reelhouse.plans.jobs import WarehouseBuild
 from reelhouse.session import fresh_dir
 from reelhouse.sources import warehouse as store
 from reelhouse.sources.tables import Inputs
@@ -49,6 +51,35 @@ def merge_duplicate_titles(spark: SparkSession, root: str, out: str | None = Non
     return spark.read.parquet(f"{out}/fact_title_month")
 
 
+def tag_facts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Uses of each tag per movie and month, beside the published fact of a warehouse built from logs and catalogue alone.
+
+    Writes the warehouse, and with it ``publish/fact_tag_month`` and ``publish/dim_tag``
+    (each tag with all its spellings), under ``out``.
+    """
+    build = WarehouseBuild(spark, out or fresh_dir(spark, "tags"), resume=False)
+    i = Inputs(spark, root)
+    movies = build.run(i, with_imdb=False, with_tmdb=False)["publish"].tables["dim_movie"]
+    tags = i.tags.join(movies.select(F.col("movie_key").alias("movieId")), "movieId", "left_semi")
+    spelled = store.stored(audience_tags.spellings(tags), "spellings")
+    build.write("publish", "dim_tag", audience_tags.dim_tag(spelled))
+    return build.write("publish", "fact_tag_month", audience_tags.fact_tag_month(tags, spelled))
+
+
+def recover_links(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Movies that no link leads to a title-database entry, with the entry found by name and year.
+
+    Writes the result and ``links``, the found entries in the form of that table, under ``out``.
+    """
+    out = out or fresh_dir(spark, "recovered-links")
+    i = Inputs(spark, root)
+    basics = i.table("title_basics", ["tconst", "titleType", "primaryTitle", "originalTitle", "startYear"])
+    store.write_parquet(link_recovery.recovered_links(i.movies, i.links, basics), f"{out}/recovered")
+    recovered = spark.read.parquet(f"{out}/recovered")
+    store.write_parquet(link_recovery.as_links(recovered), f"{out}/links")
+    return recovered
+
+
 def detail_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Every id's popularity and votes over time, from all stored documents and lookups; written to ``out``."""
     out = out or fresh_dir(spark, "detail-history")
@@ -119,3 +150,34 @@ SELECT tmdb_id, seen_at AS valid_from, lead(seen_at) OVER (PARTITION BY tmdb_id
        fetch_status, popularity, vote_average, vote_count
 FROM (SELECT * FROM steps WHERE n = 1 OR v IS DISTINCT FROM before)
 """
+
+
+def _folded(text: str) -> str:
+    return f"NULLIF(nfc_normalize(lower(trim(regexp_replace({text}, '{_R._WS}+', ' ', 'g')))), '')"
+
+
+TAG_FACTS_SQL = f"""
+WITH {_R.MONTHLY_ACTIVITY_CTE}, {_R.DIM_MOVIE_BASE_CTE}, {_R.STATS_CTE}, {_R.KEPT_BASE_CTE}
+SELECT movieId AS movie_key, {_KEY} AS month_key, {_folded('tag')} AS tag, count(*) AS tag_count, count(DISTINCT userId) AS users
+FROM tags WHERE movieId IN (SELECT movie_key FROM kept_base) GROUP BY 1, 2, 3
+"""
+
+RECOVER_LINKS_SQL = f"""
+WITH linked AS (
+  SELECT movieId, tconst FROM title_basics
+  JOIN (SELECT movieId, printf('tt%07d', {_R.safe_int('imdbId')}) AS tconst FROM links WHERE {_R.safe_int('imdbId')} IS NOT NULL) USING (tconst)
+),
+wanted AS (
+  SELECT movieId, {_R.title_year('title')} AS year,
+         regexp_replace({_folded("regexp_replace(title, '[(][0-9]{4}[)]$', '')")}, '^(.*), (the|a|an)$', '\\2 \\1') AS name
+  FROM movies WHERE movieId NOT IN (SELECT movieId FROM linked)
+),
+found AS (
+  SELECT DISTINCT movieId, tconst FROM wanted w JOIN title_basics t
+  ON t.titleType = 'movie' AND t.startYear = CAST(w.year AS VARCHAR)
+     AND w.name IN ({_folded('t.primaryTitle')}, {_folded('t.originalTitle')})
+  WHERE tconst NOT IN (SELECT tconst FROM linked)
+)
+SELECT movieId AS movie_key, count(tconst) AS candidates, CASE WHEN count(tconst) = 1 THEN min(tconst) END AS imdb_tconst
+FROM (SELECT DISTINCT movieId FROM wanted) LEFT JOIN found USING (movieId) GROUP BY 1
+"""

@@ -41,6 +41,7 @@ def test_title_year(spark):
 def test_safe_int(spark):
     values = ["0012345", "862.0", "1e3", "bad", "", "1.5", "tt0200451", "n/a", "99999999999999999999", None]
     assert apply(spark, R.safe_int, values) == [12345, 862, 1000, None, None, None, None, None, None, None]
+    assert apply(spark, R.safe_int, ["10e-1", "-250E-1", "2500e-2", "1e-30", "0e-5"]) == [1, -25, 25, None, 0]
 
 
 def test_safe_double(spark):
