@@ -1,7 +1,7 @@
 """Column expressions used throughout the warehouse.
 
-All of them are built-in Spark expressions, so they stay inside whole-stage
-code generation and never call Python per row.
+They are built-in Spark expressions, so they stay inside whole-stage code
+generation and never call Python per row. Only ``functions.texts`` does.
 """
 
 from reelhouse.functions.scalars import (
