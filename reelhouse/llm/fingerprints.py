@@ -19,10 +19,11 @@ def with_sketch(df: DataFrame, text: str, name: str, scale: int = SCALE, words:
     """``df`` with the sketch of the string column ``text`` as a sorted array of longs.
 
     The sketch holds each distinct hash of ``words`` successive words that lies
-    in the lowest ``1 / scale`` of the hash range. Short texts may have none
-    there; these keep their smallest hash. A text of fewer words is one
+    in the lowest ``1 / scale`` of the hash range. A text of fewer words is one
     shingle, the empty text included. The sketch of several texts together is
-    the union of their sketches.
+    the union of their sketches. Short texts may have no hash that low; these keep
+    their smallest one, so that they can still be told apart, and a union should
+    leave such hashes out.
     """
     at = F.transform(F.split(text, r"\s+"), lambda w: F.xxhash64(w))
     rows = df.withColumn("_words", at)
