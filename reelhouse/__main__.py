@@ -2,7 +2,7 @@
 
     python -m reelhouse build  --tables DIR --out DIR [--no-imdb] [--no-tmdb]
                                [--min-total-ratings N] [--min-active-months N]
-                               [--min-release-year YEAR] [--fresh]
+                               [--min-release-year YEAR] [--fresh] [--single-file]
     python -m reelhouse ingest --out DIR source=path [source=path ...]
 """
 
@@ -26,6 +26,7 @@ def main(argv: list[str] | None = None) -> None:
     b.add_argument("--min-active-months", type=int, default=jobs.Thresholds.min_active_months)
     b.add_argument("--min-release-year", type=int, default=None)
     b.add_argument("--fresh", action="store_true", help="rebuild every stage instead of resuming")
+    b.add_argument("--single-file", action="store_true", help="export each final table as one delimited file")
     i = sub.add_parser("ingest", help="convert raw files into typed Parquet tables")
     i.add_argument("--out", required=True)
     i.add_argument("sources", nargs="+", help="source=path, e.g. ratings=raw/ratings.csv")
@@ -41,6 +42,7 @@ def main(argv: list[str] | None = None) -> None:
             with_imdb=not args.no_imdb,
             with_tmdb=not args.no_tmdb,
             resume=not args.fresh,
+            single_file=args.single_file,
         )
         for stage in stages.values():
             for name, report in stage.reports.items():
