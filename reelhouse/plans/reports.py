@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.operators import activity, catalog, details, pruning, publish, reports
+from reelhouse.operators import activity, audience_overlap, catalog, details, pruning, publish, reception, reports
 from reelhouse.plans import details as detail_views
 from reelhouse.plans import sql_rules
 from reelhouse.sources.tables import Inputs
@@ -73,6 +73,17 @@ def audience_retention(spark: SparkSession, root: str) -> DataFrame:
     return reports.audience_retention(i.ratings, i.tags)
 
 
+def fair_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Every rated movie's mean rating, plain and freed from who happened to rate it."""
+    return reception.fair_ratings(Inputs(spark, root).ratings)
+
+
+def similar_titles(spark: SparkSession, root: str) -> DataFrame:
+    """The ten titles whose audience overlaps most with each movie's own, over the minimal warehouse."""
+    dim, _ = _published(spark, root, with_imdb=False, with_tmdb=False)
+    return audience_overlap.similar_titles(dim, Inputs(spark, root).ratings)
+
+
 # -- reference SQL (DuckDB, over views named after the input tables) --------
 
 _R = sql_rules
@@ -156,3 +167,19 @@ SELECT {_R.month_key('b.first')} AS cohort_month, CAST(datediff('month', b.first
        CAST(any_value(s.users) AS BIGINT) AS cohort_users, CAST(count(*) AS BIGINT) AS active_users
 FROM active a JOIN began b ON a.userId = b.userId JOIN sizes s ON s.first = b.first GROUP BY 1, 2
 """
+
+SIMILAR_TITLES_SQL = f"""
+WITH {_ALL}, {_R.KEPT_BASE_CTE}, final_dim AS ({_MIN_DIM}),
+audience AS (SELECT DISTINCT movieId, userId FROM ratings WHERE movieId IN (SELECT movie_key FROM final_dim)),
+sizes AS (SELECT movieId, count(*) AS users FROM audience GROUP BY movieId),
+shared AS (
+  SELECT a.movieId AS movie_key, b.movieId AS similar_key, count(*) AS n
+  FROM audience a JOIN audience b ON a.userId = b.userId AND a.movieId <> b.movieId GROUP BY 1, 2
+),
+placed AS (
+  SELECT s.*, n / (x.users + y.users - n) AS similarity,
+         rank() OVER (PARTITION BY movie_key ORDER BY n / (x.users + y.users - n) DESC) AS place
+  FROM shared s JOIN sizes x ON x.movieId = movie_key JOIN sizes y ON y.movieId = similar_key
+)
+SELECT movie_key, similar_key, place, CAST(n AS BIGINT) AS shared_users, similarity FROM placed WHERE place <= 10
+"""
