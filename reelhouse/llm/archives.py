@@ -2,45 +2,98 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import hashlib
+import re
+import zlib
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelhouse.llm.tables import key_rows, text_of
+from reelhouse.llm.tables import key_rows, spare_name, text_of
 from reelhouse.sources.warehouse import stored
 
 #: Bytes of an archive that one leaf of its tree covers, and children of an inner node.
 LEAF_BYTES = 1 << 16
 FANOUT = 16
+RECORD_START, RECORD_END = b"WARC/1.1\r\n", b"\r\n\r\n"
+CONTENT_LENGTH = re.compile(rb"\r\nContent-Length: (\d{1,12})\r\n\r\n$")
+WRITTEN_AT = re.compile(rb"\r\nWARC-Record-ID: <urn:offset:(\d{20}):([0-9A-F]{8})>\r\n")
+PAGE_ID = re.compile(rb"\r\nPage-ID: (-?\d{1,18})\r\n")
 
 
-def warc_records(pages: DataFrame, archive_pages: int = 1000, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """A stored table of pages as WARC response records, laid end to end in archives.
+def write_archives(pages: DataFrame, path: str, archive_pages: int = 1000, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> None:
+    """Write a stored table of pages as WARC files of about ``archive_pages`` response records each.
 
-    Returns (page_id, archive, offset, length, digest), with the SHA-256 of the
-    whole record. Successive ids share an archive. Nulls count as empty.
+    Each archive is a folder ``archive=N`` under ``path``. A record's id names the
+    place at which it was written, with a checksum of that place, so that it is
+    known again in a replica that has lost what stood before it. Nulls count as empty.
     """
-    body = text_of(pages, html_col)
-    http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"), body)
-    record = F.concat(
-        F.lit("WARC/1.1\r\nWARC-Type: response\r\nWARC-Target-URI: "),
-        text_of(pages, url_col),
-        F.lit("\r\nContent-Type: application/http;msgtype=response\r\nContent-Length: "),
-        F.octet_length(http).cast("string"),
-        F.lit("\r\n\r\n"),
-        http,
-        F.lit("\r\n\r\n"),
+    rows = key_rows(pages, spare_name(pages, "row")).select(
+        F.col(spare_name(pages, "row")).alias("row"),
+        F.coalesce(pages[id_col].cast("string"), F.lit("")).alias("page_id"),
+        F.regexp_replace(text_of(pages, url_col), r"\s", "%20").alias("url"),
+        F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"), text_of(pages, html_col)).alias("http"),
     )
-    rows = key_rows(pages.select(pages[id_col].alias("page_id"), record.alias("record")), "row").select(
-        "row",
-        "page_id",
-        F.coalesce(F.floor(F.col("page_id") / archive_pages), F.lit(-1)).alias("archive"),
-        F.octet_length("record").cast("long").alias("length"),
-        F.sha2("record", 256).alias("digest"),
+    archives = -(-pages.count() // archive_pages) or 1
+    head = F.concat(
+        F.lit("\r\nPage-ID: "), "page_id", F.lit("\r\nWARC-Target-URI: "), "url",
+        F.lit("\r\nContent-Type: application/http;msgtype=response\r\nContent-Length: "), F.octet_length("http").cast("string"),
+        F.lit("\r\n\r\n"),
     )
-    before = Window.partitionBy("archive").orderBy("page_id", "row").rowsBetween(Window.unboundedPreceding, -1)
-    return rows.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0))).select(
-        "page_id", "archive", "offset", "length", "digest"
+    start = "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:offset:"
+    # The offset always has 20 digits, so a record's length doesn't depend on it.
+    length = F.octet_length("head") + F.octet_length("http") + (len(start) + 20 + len(":01234567>") + len(RECORD_END))
+    before = Window.partitionBy("archive").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
+    placed = (
+        rows.withColumn("archive", F.pmod(F.xxhash64("row"), F.lit(archives)))
+        .withColumn("head", head)
+        .withColumn("offset", F.coalesce(F.sum(length.cast("long")).over(before), F.lit(0)))
     )
+    place = F.lpad(F.col("offset").cast("string"), 20, "0")
+    proof = F.lpad(F.hex(F.crc32(place.cast("binary"))), 8, "0")
+    record = F.concat(F.lit(start), place, F.lit(":"), proof, F.lit(">"), "head", "http")
+    placed.select("archive", record.alias("value")).write.partitionBy("archive").text(path, lineSep=RECORD_END.decode())
+
+
+def records_in(content: bytes) -> Iterator[tuple[int, int, int | None, str]]:
+    """(offset, length, page_id, digest) of each record of a WARC file, damaged or not.
+
+    ``digest`` is the SHA-256 of all its bytes and ``offset`` the place at which it
+    was first written. A record whose id can't be read is taken to follow the one
+    before; one whose length is wrong ends where the next begins.
+    """
+    at = place = 0
+    while at < len(content):
+        head = content[at : content.find(b"\r\n\r\n", at) + 4]
+        size, written, page = (p.search(head) for p in (CONTENT_LENGTH, WRITTEN_AT, PAGE_ID))
+        end = at + len(head) + int(size[1]) + len(RECORD_END) if size else 0
+        if not size or content[end - len(RECORD_END) : end] != RECORD_END:
+            following = content.find(RECORD_END + RECORD_START, at + 1)
+            end = len(content) if following < 0 else following + len(RECORD_END)
+        if written and zlib.crc32(written[1]) == int(written[2], 16):
+            place = int(written[1])
+        yield place, end - at, int(page[1]) if page else None, hashlib.sha256(content[at:end]).hexdigest()
+        place, at = place + end - at, end
+
+
+def _read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for archive, content in zip(batch["archive"], batch["content"]):
+            found = pd.DataFrame(records_in(content), columns=["offset", "length", "page_id", "digest"])
+            yield found.assign(archive=archive, page_id=found["page_id"].astype("Int64"))
+
+
+def archive_files(spark: SparkSession, path: str) -> DataFrame:
+    """(archive, content) of the files that ``write_archives`` wrote."""
+    archive = F.regexp_extract("path", r"archive=(\d+)/[^/]*$", 1).cast("long")
+    return spark.read.format("binaryFile").load(path).select(archive.alias("archive"), "content")
+
+
+def read_records(files: DataFrame) -> DataFrame:
+    """(archive, offset, length, page_id, digest) of every record in files of (archive, content)."""
+    return files.mapInPandas(_read, "archive long, offset long, length long, page_id long, digest string")
 
 
 def hash_tree(records: DataFrame, levels: int) -> DataFrame:
