@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.operators.joins import left_join_spreading_keys
-
 LOWEST_RATING, HIGHEST_RATING = 0.5, 5.0
 
 
@@ -16,18 +17,28 @@ def out_of_range(rating: str = "rating") -> Column:
     return F.coalesce((value < LOWEST_RATING) | (value > HIGHEST_RATING), F.lit(False))
 
 
-def with_reasons(events: DataFrame, movies: DataFrame) -> DataFrame:
+def unknown_movies(logs: Sequence[DataFrame], movies: DataFrame) -> DataFrame:
+    """``movieId`` of every movie with events that the catalogue lacks, once.
+
+    Both sides have one row per movie and meet in a shuffle, so a catalogue of
+    any length stays off the driver.
+    """
+    used = reduce(DataFrame.unionByName, [log.select("movieId").distinct() for log in logs]).distinct()
+    return used.join(movies.select("movieId").distinct().hint("merge"), "movieId", "left_anti")
+
+
+def with_reasons(events: DataFrame, unknown: DataFrame) -> DataFrame:
     """Every event with an array ``reasons``: ``rating_out_of_range``, ``unknown_movie``, or none.
 
-    A much rated movie's events are joined by several tasks.
+    ``unknown`` has the ids of :func:`unknown_movies`. Stored as a table of their
+    own they are mostly few enough to be sent to the events.
     """
-    known = movies.select("movieId").distinct().withColumn("_known", F.lit(True))
-    checked = left_join_spreading_keys(events, known, "movieId")
+    checked = events.join(unknown.withColumn("_unknown", F.lit(True)), "movieId", "left").select(*events.columns, "_unknown")
     wrong = out_of_range() if "rating" in events.columns else F.lit(False)
     reasons = F.array_compact(
-        F.array(F.when(wrong, F.lit("rating_out_of_range")), F.when(F.col("_known").isNull(), F.lit("unknown_movie")))
+        F.array(F.when(wrong, F.lit("rating_out_of_range")), F.when(F.col("_unknown"), F.lit("unknown_movie")))
     )
-    return checked.withColumn("reasons", reasons).drop("_known")
+    return checked.withColumn("reasons", reasons).drop("_unknown")
 
 
 def reason_counts(events: DataFrame, log: str) -> DataFrame:

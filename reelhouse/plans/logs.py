@@ -27,10 +27,10 @@ def quarantine_activity(spark: SparkSession, root: str, out: str | None = None)
     out = out or fresh_dir(spark, "quarantine")
     i = Inputs(spark, root)
     fact = activity.fact_movie_month(i.ratings.where(~quarantine.out_of_range()), i.tags)
+    unknown = store.stored(quarantine.unknown_movies([i.ratings, i.tags], i.movies), "unknown-movies")
     # Unknown movies go after the aggregation, when few rows are left.
-    known = i.movies.select("movieId").distinct().withColumnRenamed("movieId", "movie_key")
-    store.write_parquet(fact.join(known, "movie_key", "left_semi"), f"{out}/fact_movie_month")
-    checked = {name: quarantine.with_reasons(log, i.movies) for name, log in (("ratings", i.ratings), ("tags", i.tags))}
+    store.write_parquet(fact.join(unknown.withColumnRenamed("movieId", "movie_key"), "movie_key", "left_anti"), f"{out}/fact_movie_month")
+    checked = {name: quarantine.with_reasons(log, unknown) for name, log in (("ratings", i.ratings), ("tags", i.tags))}
     for name, events in checked.items():
         store.write_parquet(events.where("size(reasons) > 0"), f"{out}/rejected_{name}")
     counts = [quarantine.reason_counts(events, name) for name, events in checked.items()]

@@ -194,6 +194,24 @@ def test_hot_key_join_equals_plain_join(spark):
     assert sorted(spread.collect()) == sorted(plain.collect())
 
 
+def test_events_of_unknown_movies_are_found_without_sending_the_catalogue_to_every_task(spark):
+    from reelhouse.operators import quarantine
+
+    ratings = spark.sql("SELECT * FROM VALUES (1L, 9.0D), (1L, 4.0D), (3L, 0.1D), (3L, NULL) AS t(movieId, rating)")
+    tags = spark.sql("SELECT * FROM VALUES (2L, 'x'), (4L, NULL) AS t(movieId, tag)")
+    movies = spark.sql("SELECT * FROM VALUES (1L), (1L), (2L) AS t(movieId)")
+    unknown = quarantine.unknown_movies([ratings, tags], movies)
+    assert sorted(r.movieId for r in unknown.collect()) == [3, 4]
+    assert "Broadcast" not in unknown._jdf.queryExecution().executedPlan().toString()
+    reasons = sorted((r.movieId, r.rating or 0.0, r.reasons) for r in quarantine.with_reasons(ratings, unknown).collect())
+    assert reasons == [
+        (1, 4.0, []),
+        (1, 9.0, ["rating_out_of_range"]),
+        (3, 0.0, ["unknown_movie"]),
+        (3, 0.1, ["rating_out_of_range", "unknown_movie"]),
+    ]
+
+
 def test_a_missing_user_stops_the_fact(spark, tmp_path):
     from reelhouse.plans import base
 
