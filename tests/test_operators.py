@@ -192,6 +192,7 @@ def test_hot_key_join_equals_plain_join(spark):
     spread = joins.left_join_spreading_keys(left, right, "director_ids", buckets=4)
     plain = left.join(right, "director_ids", "left").select(*left.columns, "director_name")
     assert sorted(spread.collect()) == sorted(plain.collect())
+    assert "Broadcast" not in spread._jdf.queryExecution().executedPlan().toString()
 
 
 def test_events_of_unknown_movies_are_found_without_sending_the_catalogue_to_every_task(spark):
