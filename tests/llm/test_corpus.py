@@ -179,6 +179,13 @@ def test_mixture_reaches_its_targets(spark, tmp_path, docs):
     assert mixing.sample_mixture(docs).columns == docs.columns
 
 
+def test_small_languages_grow_without_targets(spark, tmp_path):
+    rows = [(k, "three short words", "site", "fr" if k % 10 == 0 else "en") for k in range(9000)]
+    mixed = mixing.mixture(table(spark, tmp_path, rows, "doc_id int, text string, source string, lang string"))
+    taken = {x[0]: x[1] for x in mixed.where("sampled").groupBy("in_lang").count().collect()}
+    assert taken["fr"] == 900 and taken["fr"] / (taken["fr"] + taken["en"]) == pytest.approx(0.177, abs=0.015)
+
+
 def test_equally_large_sources_get_equal_chances(spark, tmp_path):
     rows = [(k, "same words here", f"site{k % 300}", "en") for k in range(900)]
     mixed = mixing.mixture(table(spark, tmp_path, rows, "doc_id int, text string, source string, lang string"))
