@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from math import sqrt
-
+import numpy as np
+import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +14,69 @@ from reelhouse.sources.warehouse import stored
 SHRINKAGE = 5.0
 #: No fair rating is further than this from the exact solution, in stars.
 TOLERANCE = 1e-4
+#: So many ratings of whole users are summed by a task at once.
+GROUP_RATINGS = 2_000_000
+
+
+def _by_user_group(ratings: DataFrame, groups: int) -> DataFrame:
+    """(group, userId, movieId, n, stars): ratings summed per user and movie, each user in one group.
+
+    The rows are kept where they are, one group beside the other, so that they are
+    shuffled once and not for each pass over them.
+    """
+    group = F.pmod(F.xxhash64("userId"), F.lit(groups)).cast("int")
+    dealt = ratings.select(group.alias("group"), "userId", "movieId", "rating").repartition(2 * groups, "group")
+    sums = dealt.groupBy("group", "userId", "movieId").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("stars"))
+    cells = sums.persist(StorageLevel.DISK_ONLY)
+    cells.count()  # only rows that are there already are known to lie by group
+    return cells
+
+
+def _first_sums(cells: DataFrame, mean: float, shrinkage: float) -> DataFrame:
+    """Per movie its ratings ``n``, their ``stars``, the ``groups`` with its users, and two sums over its ratings:
+
+    ``back`` of each user's shrunk mean distance from ``mean``, and ``shared`` of
+    how much of a user's effect the shrinkage leaves.
+    """
+
+    def sums(rows: pd.DataFrame) -> pd.DataFrame:
+        user = np.unique(rows["userId"], return_inverse=True)[1]
+        ids, movie = np.unique(rows["movieId"], return_inverse=True)
+        n, stars = rows["n"].to_numpy(float), rows["stars"].to_numpy()
+        given = np.bincount(user, n)
+        above = np.bincount(user, stars - n * mean) / (given + shrinkage)
+        left = given / (given + shrinkage)
+        per_movie = {"n": n, "stars": stars, "back": n * above[user], "shared": n * left[user]}
+        return pd.DataFrame({"movieId": ids, "group": rows["group"].iloc[0]} | {c: np.bincount(movie, v) for c, v in per_movie.items()})
+
+    found = cells.groupBy("group").applyInPandas(sums, "movieId long, group int, n double, stars double, back double, shared double")
+    return found.groupBy("movieId").agg(
+        F.sum("n").cast("long").alias("n"), *[F.sum(c).alias(c) for c in ("stars", "back", "shared")], F.collect_list("group").alias("groups")
+    )
+
+
+def _through_users(cells: DataFrame, movies: DataFrame, shrinkage: float) -> DataFrame:
+    """(movieId, back): each user's shrunk mean of the movies' ``step``, summed over the movie's ratings.
+
+    Only the steps travel, once to each group of users that rated the movie, and the sums back.
+    """
+
+    def sums(rows: pd.DataFrame, steps: pd.DataFrame) -> pd.DataFrame:
+        steps = steps.sort_values("movieId")
+        user = np.unique(rows["userId"], return_inverse=True)[1]
+        movie = np.searchsorted(steps["movieId"], rows["movieId"])
+        n = rows["n"].to_numpy(float)
+        taken = np.bincount(user, n * steps["step"].to_numpy()[movie]) / (np.bincount(user, n) + shrinkage)
+        return pd.DataFrame({"movieId": steps["movieId"], "back": np.bincount(movie, n * taken[user])})
 
+    sent = movies.select(F.explode("groups").alias("group"), "movieId", "step")
+    found = cells.groupBy("group").cogroup(sent.groupBy("group")).applyInPandas(sums, "movieId long, back double")
+    return found.groupBy("movieId").agg(F.sum("back").alias("back"))
 
-def fair_ratings(ratings: DataFrame, shrinkage: float = SHRINKAGE, tolerance: float = TOLERANCE) -> DataFrame:
+
+def fair_ratings(
+    ratings: DataFrame, shrinkage: float = SHRINKAGE, tolerance: float = TOLERANCE, group_ratings: int = GROUP_RATINGS
+) -> DataFrame:
     """(movie_key, ratings, mean_rating, fair_rating) of every movie with a rating from 0.5 to 5.0.
 
     Each rating is explained as mean + movie effect + user effect. The effects
@@ -23,40 +84,34 @@ def fair_ratings(ratings: DataFrame, shrinkage: float = SHRINKAGE, tolerance: fl
     a movie's fair rating is the mean plus its effect.
 
     User effects follow from movie effects, which leaves linear equations with one
-    unknown per movie. They are solved by conjugate gradients: a step is two joins
-    with the ratings, summed per user and then per movie, and only three sums reach
-    the driver. The equations' smallest eigenvalue is at least ``shrinkage``, so the
-    length of what is left unexplained, divided by it, bounds every effect's error.
+    unknown per movie. They are solved by conjugate gradients: a step sends each
+    movie's value to the groups of users that rated it and sums what comes back,
+    and only three sums reach the driver. No equation has a positive coefficient
+    outside the diagonal and each one's coefficients have a positive sum
+    (``slack``), so the largest unexplained rest, divided by its slack, bounds every
+    effect's error however many movies there are.
     """
     usable = ratings.where(F.col("rating").between(0.5, 5.0))
-    cells = stored(
-        usable.groupBy("userId", "movieId").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("stars")), "cells"
-    )
-    mean = cells.agg(F.sum("stars") / F.sum("n")).first()[0] or 0.0
-
-    def through_users(per_cell: DataFrame, value: str) -> DataFrame:
-        """(movieId, back): each user's shrunk mean of ``value``, summed over the movie's ratings."""
-        users = per_cell.groupBy("userId").agg((F.sum(value) / (F.sum("n") + shrinkage)).alias("user"))
-        return cells.join(users, "userId").groupBy("movieId").agg(F.sum(F.col("n") * F.col("user")).alias("back"))
+    count, mean = usable.agg(F.count(F.lit(1)), F.avg("rating")).first()
+    mean = mean or 0.0
+    groups = max(count // group_ratings + 1, ratings.sparkSession.sparkContext.defaultParallelism)
+    cells = _by_user_group(usable, groups)
 
-    movies = cells.groupBy("movieId").agg(F.sum("n").alias("n"), F.sum("stars").alias("stars"))
-    above_mean = F.col("stars") - F.col("n") * F.lit(mean)
-    left = through_users(cells.withColumn("above", above_mean), "above")
+    weight = F.col("n") + shrinkage
     state = stored(
-        movies.join(left, "movieId")
+        _first_sums(cells, mean, shrinkage)
         .withColumn("effect", F.lit(0.0))
-        .withColumn("rest", above_mean - F.col("back"))
-        .withColumn("step", F.col("rest") / (F.col("n") + shrinkage))
-        .drop("back"),
+        .withColumn("rest", F.col("stars") - F.col("n") * F.lit(mean) - F.col("back"))
+        .withColumn("slack", weight - F.col("shared"))
+        .withColumn("step", F.col("rest") / weight)
+        .drop("back", "shared"),
         "effects",
     )
-    weight = F.col("n") + shrinkage
-    lengths = F.sum(F.col("rest") * F.col("rest")), F.sum(F.col("rest") * F.col("rest") / weight)
-    length, scaled = state.agg(*lengths).first()
-    while sqrt(length or 0.0) > shrinkage * tolerance:
-        steps = cells.join(state.select("movieId", "step"), "movieId").withColumn("taken", F.col("n") * F.col("step"))
+    lengths = F.max(F.abs("rest") / F.col("slack")), F.sum(F.col("rest") * F.col("rest") / weight)
+    error, scaled = state.agg(*lengths).first()
+    while (error or 0.0) > tolerance:
         moved = stored(
-            state.join(through_users(steps, "taken"), "movieId")
+            state.join(_through_users(cells, state, shrinkage), "movieId")
             .withColumn("change", weight * F.col("step") - F.col("back"))
             .drop("back"),
             "effects",
@@ -66,8 +121,9 @@ def fair_ratings(ratings: DataFrame, shrinkage: float = SHRINKAGE, tolerance: fl
             "rest", F.col("rest") - F.lit(far) * F.col("change")
         )
         before = scaled
-        length, scaled = state.agg(*lengths).first()
+        error, scaled = state.agg(*lengths).first()
         state = state.withColumn("step", F.col("rest") / weight + F.lit(scaled / before) * F.col("step")).drop("change")
+    cells.unpersist()
     return state.select(
         F.col("movieId").alias("movie_key"),
         F.col("n").alias("ratings"),

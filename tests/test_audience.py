@@ -5,6 +5,7 @@ import itertools
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reelhouse.operators import audience_overlap, reception
 
@@ -63,3 +64,16 @@ def test_similar_titles_equal_all_pairs(spark, chunk_rows):
     dim = spark.createDataFrame([(m,) for m in kept], "movie_key long")
     found = audience_overlap.similar_titles(dim, ratings, places=3, chunk_rows=chunk_rows).collect()
     assert len(found) == len(expected) and set(map(tuple, found)) == expected
+
+
+def test_fair_ratings_shuffle_the_ratings_once(spark):
+    _, ratings = made_up_ratings(spark, 3)
+    whole = {x.movie_key: x.fair_rating for x in reception.fair_ratings(ratings).collect()}
+    in_groups = {x.movie_key: x.fair_rating for x in reception.fair_ratings(ratings, group_ratings=20).collect()}
+    assert in_groups == pytest.approx(whole, abs=2 * reception.TOLERANCE)
+    cells = reception._by_user_group(ratings, 5)
+    movies = reception._first_sums(cells, 3.0, 5.0).withColumn("step", F.col("back"))
+    plan = reception._through_users(cells, movies, 5.0)._jdf.queryExecution().executedPlan().toString()
+    above_ratings = plan[plan.index("FlatMapCoGroupsInPandas") : plan.index("InMemoryTableScan")]
+    assert "Exchange" not in above_ratings
+    cells.unpersist()
