@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import sqrt
+
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
@@ -33,25 +35,22 @@ def _by_user_group(ratings: DataFrame, groups: int) -> DataFrame:
 
 
 def _first_sums(cells: DataFrame, mean: float, shrinkage: float) -> DataFrame:
-    """Per movie its ratings ``n``, their ``stars``, the ``groups`` with its users, and two sums over its ratings:
+    """Per movie its ratings ``n``, their ``stars`` and the ``groups`` with its users.
 
-    ``back`` of each user's shrunk mean distance from ``mean``, and ``shared`` of
-    how much of a user's effect the shrinkage leaves.
+    ``back`` is each user's shrunk mean distance from ``mean``, summed over the movie's ratings.
     """
 
     def sums(rows: pd.DataFrame) -> pd.DataFrame:
         user = np.unique(rows["userId"], return_inverse=True)[1]
         ids, movie = np.unique(rows["movieId"], return_inverse=True)
         n, stars = rows["n"].to_numpy(float), rows["stars"].to_numpy()
-        given = np.bincount(user, n)
-        above = np.bincount(user, stars - n * mean) / (given + shrinkage)
-        left = given / (given + shrinkage)
-        per_movie = {"n": n, "stars": stars, "back": n * above[user], "shared": n * left[user]}
+        above = np.bincount(user, stars - n * mean) / (np.bincount(user, n) + shrinkage)
+        per_movie = {"n": n, "stars": stars, "back": n * above[user]}
         return pd.DataFrame({"movieId": ids, "group": rows["group"].iloc[0]} | {c: np.bincount(movie, v) for c, v in per_movie.items()})
 
-    found = cells.groupBy("group").applyInPandas(sums, "movieId long, group int, n double, stars double, back double, shared double")
+    found = cells.groupBy("group").applyInPandas(sums, "movieId long, group int, n double, stars double, back double")
     return found.groupBy("movieId").agg(
-        F.sum("n").cast("long").alias("n"), *[F.sum(c).alias(c) for c in ("stars", "back", "shared")], F.collect_list("group").alias("groups")
+        F.sum("n").cast("long").alias("n"), *[F.sum(c).alias(c) for c in ("stars", "back")], F.collect_list("group").alias("groups")
     )
 
 
@@ -86,10 +85,9 @@ def fair_ratings(
     User effects follow from movie effects, which leaves linear equations with one
     unknown per movie. They are solved by conjugate gradients: a step sends each
     movie's value to the groups of users that rated it and sums what comes back,
-    and only three sums reach the driver. No equation has a positive coefficient
-    outside the diagonal and each one's coefficients have a positive sum
-    (``slack``), so the largest unexplained rest, divided by its slack, bounds every
-    effect's error however many movies there are.
+    and only three sums reach the driver. The equations' smallest eigenvalue is at
+    least ``shrinkage``, so the length of what is left unexplained, divided by it,
+    bounds every effect's error.
     """
     usable = ratings.where(F.col("rating").between(0.5, 5.0))
     count, mean = usable.agg(F.count(F.lit(1)), F.avg("rating")).first()
@@ -102,14 +100,13 @@ def fair_ratings(
         _first_sums(cells, mean, shrinkage)
         .withColumn("effect", F.lit(0.0))
         .withColumn("rest", F.col("stars") - F.col("n") * F.lit(mean) - F.col("back"))
-        .withColumn("slack", weight - F.col("shared"))
         .withColumn("step", F.col("rest") / weight)
-        .drop("back", "shared"),
+        .drop("back"),
         "effects",
     )
-    lengths = F.max(F.abs("rest") / F.col("slack")), F.sum(F.col("rest") * F.col("rest") / weight)
-    error, scaled = state.agg(*lengths).first()
-    while (error or 0.0) > tolerance:
+    lengths = F.sum(F.col("rest") * F.col("rest")), F.sum(F.col("rest") * F.col("rest") / weight)
+    length, scaled = state.agg(*lengths).first()
+    while sqrt(length or 0.0) > shrinkage * tolerance:
         moved = stored(
             state.join(_through_users(cells, state, shrinkage), "movieId")
             .withColumn("change", weight * F.col("step") - F.col("back"))
@@ -121,7 +118,7 @@ def fair_ratings(
             "rest", F.col("rest") - F.lit(far) * F.col("change")
         )
         before = scaled
-        error, scaled = state.agg(*lengths).first()
+        length, scaled = state.agg(*lengths).first()
         state = state.withColumn("step", F.col("rest") / weight + F.lit(scaled / before) * F.col("step")).drop("change")
     cells.unpersist()
     return state.select(
