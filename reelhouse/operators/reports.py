@@ -25,17 +25,19 @@ def _sum_long(c: str):
     return F.coalesce(F.sum(c), F.lit(0)).cast("long")
 
 
-def popularity_by_genre_month(dim_movie: DataFrame, fact: DataFrame) -> DataFrame:
-    """Per primary genre and month: movies, ratings, tags, mean monthly mean."""
+def popularity_by_genre_month(dim_movie: DataFrame, fact: DataFrame, unique: bool = False) -> DataFrame:
+    """Per primary genre and month: movies, ratings, tags, mean monthly mean.
+
+    A fact from elsewhere may repeat (movie, month) rows. They are collapsed
+    first, so that each movie counts once. Facts made here are ``unique`` and need
+    no such step, which holds every row of the fact in memory.
+    """
     genres = dim_movie.select("movie_key", "primary_genre")
-    rows = fact.join(genres, "movie_key", "inner")
-    per_movie = rows.groupBy("primary_genre", "month_key", "movie_key").agg(
-        F.sum("rating_count").alias("r"),
-        F.sum("tag_count").alias("t"),
-        F.sum(scaled_rating("avg_rating")).alias("k"),
-        F.count("avg_rating").alias("n"),
-    )
-    return per_movie.groupBy("primary_genre", "month_key").agg(
+    sums = {"r": F.col("rating_count"), "t": F.col("tag_count"), "k": scaled_rating("avg_rating"), "n": F.col("avg_rating").isNotNull().cast("long")}
+    rows = fact.join(genres, "movie_key", "inner").select("primary_genre", "month_key", "movie_key", *[v.alias(c) for c, v in sums.items()])
+    if not unique:
+        rows = rows.groupBy("primary_genre", "month_key", "movie_key").agg(*[F.sum(c).alias(c) for c in sums])
+    return rows.groupBy("primary_genre", "month_key").agg(
         F.count("movie_key").cast("long").alias("movies"),
         _sum_long("r").alias("ratings"),
         _sum_long("t").alias("tags"),

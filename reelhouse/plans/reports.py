@@ -34,7 +34,7 @@ def _published(
 def popularity_by_genre_month(spark: SparkSession, root: str) -> DataFrame:
     """Monthly popularity per primary genre over the minimal warehouse."""
     dim, fact = _published(spark, root, with_imdb=False, with_tmdb=False)
-    return reports.popularity_by_genre_month(dim, fact)
+    return reports.popularity_by_genre_month(dim, fact, unique=True)
 
 
 def engagement_by_director(spark: SparkSession, root: str) -> DataFrame:

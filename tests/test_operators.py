@@ -243,3 +243,19 @@ def test_director_months_add_up_to_the_directors_totals(spark):
     summed = {r[0]: (r[1], r[2]) for r in months.groupBy("director_name").sum("ratings", "tags").collect()}
     assert summed == {r.director_name: (r.ratings, r.tags) for r in totals.collect()} and summed
     assert months.count() == months.select("director_name", "month_key").distinct().count()
+
+
+def test_popularity_counts_each_movie_once(spark):
+    from reelhouse.operators import reports
+
+    movies = spark.createDataFrame([(1, "Drama"), (2, "Drama"), (3, None)], "movie_key bigint, primary_genre string")
+    columns = "movie_key bigint, month_key bigint, rating_count bigint, avg_rating double, tag_count bigint"
+    fact = spark.createDataFrame([(1, 202401, 2, 3.5, 0), (2, 202401, 1, 4.0, 1), (2, 202402, 0, None, 3), (3, 202401, 1, 1.0, 0)], columns)
+    want = {("Drama", 202401, 2, 3, 1, 3.75), ("Drama", 202402, 1, 0, 3, None), (None, 202401, 1, 1, 0, 1.0)}
+    direct = reports.popularity_by_genre_month(movies, fact, unique=True)
+    assert {tuple(r) for r in direct.collect()} == want
+    assert {tuple(r) for r in reports.popularity_by_genre_month(movies, fact).collect()} == want
+    # Unique rows are added up per genre and month at once, never held per movie.
+    assert direct._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 1
+    repeated = reports.popularity_by_genre_month(movies, fact.union(fact)).where("month_key = 202401 and primary_genre = 'Drama'")
+    assert tuple(repeated.first())[2:] == (2, 6, 2, 3.75)
