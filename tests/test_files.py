@@ -112,3 +112,12 @@ def test_detail_folder_as_stored_versions(spark, tmp_path):
     rows = detail_files.read_detail_folder_as_cache_rows(spark, d).collect()
     assert [(r.file_name, r.payload) for r in rows] == [("5.json", '{"title": "Five"}')]
     assert rows[0].modified_at is not None
+
+
+def test_many_small_detail_files_are_read_by_few_tasks(spark, tmp_path):
+    d = str(tmp_path / "many")
+    for i in range(1000):
+        write(f"{d}/{i}.json", f'{{"id": {i}}}')
+    rows = detail_files.read_detail_folder_as_cache_rows(spark, d)
+    assert rows.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert {r.file_name: r.payload for r in rows.collect()} == {f"{i}.json": f'{{"id": {i}}}' for i in range(1000)}
