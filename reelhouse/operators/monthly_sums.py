@@ -60,8 +60,12 @@ def taken_away(sums: DataFrame) -> DataFrame:
 
 def add_up(sums: DataFrame) -> DataFrame:
     """One row of sums per movie and month from any number of them; months that cancel out are gone."""
-    added = sums.groupBy("movie_key", "month_key").agg(*[F.sum(c).alias(c) for c in SUMS])
-    return added.where("rating_rows <> 0 or tag_rows <> 0")
+    return with_events(sums.groupBy("movie_key", "month_key").agg(*[F.sum(c).alias(c) for c in SUMS]))
+
+
+def with_events(sums: DataFrame) -> DataFrame:
+    """The sums of months that have any event."""
+    return sums.where("rating_rows <> 0 or tag_rows <> 0")
 
 
 def fact_of_sums(sums: DataFrame) -> DataFrame:

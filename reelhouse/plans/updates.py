@@ -180,7 +180,8 @@ def forget_users(spark: SparkSession, root: str, users: DataFrame, thresholds: T
     """
     root = root.rstrip("/")
     old = _newest(spark, root)
-    asked = users.select(F.col("userId").cast("long")).where("userId is not null").distinct()
+    # Stored once: each of the joins below would find the users again, and could not tell that they are few.
+    asked = store.stored(users.select(F.col("userId").cast("long")).where("userId is not null").distinct(), "asked-users")
     history = {table: old.events(table) for table in ("ratings", "tags")}
     theirs = [events.join(asked, "userId", "left_semi") for events in history.values()]
     gone = store.stored(monthly_sums.event_sums(*theirs), "forgotten")

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.operators.monthly_sums import SUMS, add_up
+from reelhouse.operators.monthly_sums import SUMS, add_up, with_events
 from reelhouse.sources import warehouse as store
 
 #: So many runs of a level are merged into one of the next.
@@ -66,7 +66,7 @@ def _read(spark: SparkSession, path: str, runs: list[Run]) -> DataFrame:
 
 
 def append(sums: DataFrame, path: str, batch: int) -> None:
-    """Add one batch's sums to the log.
+    """Add one batch's sums, one row per movie and month, to the log.
 
     Earlier runs are merged first where enough of them have gathered. The batch
     itself is not, so it can still be replaced.
@@ -90,11 +90,13 @@ def current(spark: SparkSession, path: str, before: int | None = None, movies: D
 
     With ``movies`` (a ``movie_key`` column), only theirs, read from their buckets.
     """
-    rows = _read(spark, path, live_runs(spark, path, before))
+    runs = live_runs(spark, path, before)
+    rows = _read(spark, path, runs)
     if movies is not None:
         wanted = [b[0] for b in movies.select(_bucket("movie_key")).distinct().collect()]  # at most BUCKETS
         rows = rows.where(F.col("bucket").isin(wanted)).join(movies.select("movie_key").distinct(), "movie_key", "left_semi")
-    return add_up(rows)
+    # A run has one row per movie and month, so a single one is added up already.
+    return with_events(rows.select("movie_key", "month_key", *SUMS)) if len(runs) == 1 else add_up(rows)
 
 
 def rewrite(sums: DataFrame, path: str, last: int) -> None:

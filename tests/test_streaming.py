@@ -101,3 +101,12 @@ def test_refresh_reads_stored_sums_and_adds_months(spark, tmp_path):
     expected = activity.monthly_activity(ratings, tags)
     assert sorted(map(str, refreshed["fact_movie_month"].collect())) == sorted(map(str, activity.fact_from_activity(expected).collect()))
     assert sorted(refreshed["dim_date"].collect()) == sorted(activity.dim_date(expected).collect())
+
+
+def test_a_single_run_is_read_without_adding_it_up_again(spark, tmp_path):
+    log = str(tmp_path / "log")
+    sums = monthly_sums.event_sums(*events(spark))
+    sums_log.append(sums, log, 0)
+    read = sums_log.current(spark, log)
+    assert sorted(map(str, read.collect())) == sorted(map(str, sums.select(*read.columns).collect()))
+    assert "Exchange" not in read._jdf.queryExecution().executedPlan().toString()
