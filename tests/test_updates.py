@@ -27,6 +27,9 @@ def test_batches_add_up_to_a_full_build_and_count_once(spark, tmp_path):
     root = str(tmp_path / "warehouse")
     first = updates.publish_first(spark, root, "a", inputs(spark, ratings.where(early), tags.where("userId = 1")))
     assert {x.movie_key for x in first.tables["dim_movie"].collect()} == {1}
+    # The activity is read from the stored sums, not stored a second time.
+    base = f"{root}/versions/version=0/base"
+    assert sorted(os.listdir(base)) == ["dim_date", "dim_movie", "fact_movie_month", "monthly_staging"]
 
     def add():
         log = inputs(spark, ratings, tags).detail_fetches
